@@ -9,7 +9,7 @@ from cardsift.operators.features import add_time_features
 from cardsift.operators.segments import fraud_volume
 from cardsift.schemas import CSV_LINES, ROW_ID, TRANSACTIONS, SchemaError
 from cardsift.sources.csv_files import read_lines
-from cardsift.sources.filesystem import first_data_file
+from cardsift.sources.filesystem import first_data_file, is_parquet
 from cardsift.sources.screened import ScreenedTable
 from cardsift.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def load_transactions(spark: SparkSession, source: str, landing: str) -> DataFra
         SchemaError: if the table, or the header of the first file, doesn't describe transactions.
     """
     sample = first_data_file(spark, source)
-    if sample.endswith(".parquet"):
+    if is_parquet(spark, sample):
         return read_table(spark, source, TRANSACTIONS)
     header, expected = spark.read.csv(sample, header=True).columns[1:], TRANSACTIONS.names[1:]
     if header != expected:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.models.examples import predict
 from cardsift.operators.encoding import Dictionaries
-from cardsift.operators.features import add_features
+from cardsift.operators.features import with_reason
 from cardsift.schemas import SCORED
 from cardsift.sources.versions import Versions
 
@@ -26,7 +26,7 @@ class FraudModel:
         A payment that lacks a feature has no score and a ``reason`` instead. Labels are passed on
         and never affect a score.
         """
-        rows = add_features(payments, self.dictionaries)
+        rows = self.dictionaries.encode(with_reason(payments))
         return predict(self.classifier, rows, usable="reason IS NULL").selectExpr(*SCORED.names)
 
     def save(self, path: str) -> None:

@@ -28,10 +28,8 @@ def add_time_features(
     )
 
 
-def add_features(
-    payments: DataFrame, dictionaries: Dictionaries, *, require_label: bool = False
-) -> DataFrame:
-    """Add every feature to every payment, and a ``reason`` to those that a model can't use.
+def with_reason(payments: DataFrame, *, require_label: bool = False) -> DataFrame:
+    """Add the time features, and a ``reason`` that is null unless a model can't use the payment.
 
     A label other than 0 or 1 becomes null.
 
@@ -44,18 +42,17 @@ def add_features(
     if require_label:
         needed["missing or invalid label"] = label
     reasons = " ".join(f"WHEN {value} IS NULL THEN '{reason}'" for reason, value in needed.items())
-    checked = add_time_features(payments).withColumns(
+    return add_time_features(payments).withColumns(
         {LABEL: F.expr(label), "reason": F.expr(f"CASE {reasons} END")}
     )
-    return dictionaries.encode(checked)
 
 
 def feature_table(
     payments: DataFrame, dictionaries: Dictionaries, *, require_label: bool = False
 ) -> DataFrame:
     """The id, features and label of the usable payments. Names, addresses and raw text are gone."""
-    rows = add_features(payments, dictionaries, require_label=require_label)
-    return rows.where("reason IS NULL").selectExpr(*map(quoted, FEATURE_TABLE.names))
+    usable = with_reason(payments, require_label=require_label).where("reason IS NULL")
+    return dictionaries.encode(usable).selectExpr(*map(quoted, FEATURE_TABLE.names))
 
 
 def fit_features(payments: DataFrame) -> tuple[Dictionaries, DataFrame]:
@@ -76,7 +73,7 @@ def screen_features(
     given = ", ".join(
         f"_given_label AS {LABEL}" if name == LABEL else quoted(name) for name in payments.columns
     )
-    return add_features(kept, dictionaries, require_label=require_label).selectExpr(
+    return dictionaries.encode(with_reason(kept, require_label=require_label)).selectExpr(
         *map(quoted, FEATURE_TABLE.names),
         "reason",
         f"IF(reason IS NULL, NULL, to_json(struct({given}))) AS source",

@@ -74,17 +74,21 @@ class KdTree(NamedTuple):
             nodes[rows] = self.left[at] + (points[rows, self.axis[at]] > self.cut[at])
         return nodes
 
-    def within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the rows of ``points`` that are within their squared ``reach`` of its box.
+    def within(
+        self, points: np.ndarray, reach: np.ndarray, slack: float = 0.0
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the rows of ``points`` whose squared ``reach`` extends to its box.
 
-        The caller may lower ``reach`` in place while iterating.
+        The caller may lower ``reach`` in place while iterating. ``slack`` passes over boxes that
+        could only hold something less than ``1 + slack`` times closer.
         """
         pending = [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
             here = points[rows]
             closest = np.clip(here, self.low[node], self.high[node])
-            rows = rows[squared_distance(here, closest, self.weights) <= reach[rows]]
+            to_box = squared_distance(here, closest, self.weights)
+            rows = rows[to_box * (1 + slack) ** 2 <= reach[rows]]
             if len(rows) and self.left[node]:
                 pending += [(self.left[node], rows), (self.left[node] + 1, rows)]
             elif len(rows):
@@ -92,7 +96,12 @@ class KdTree(NamedTuple):
 
 
 def nearest(
-    queries: np.ndarray, members: np.ndarray, weights: np.ndarray, k: int, reach: np.ndarray | float
+    queries: np.ndarray,
+    members: np.ndarray,
+    weights: np.ndarray,
+    k: int,
+    reach: np.ndarray | float = np.inf,
+    slack: float = 0.0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's ``k`` nearest members within its squared ``reach``, ties to the earlier member.
 
@@ -125,7 +134,7 @@ def nearest(
     home = tree.locate(queries)
     for leaf, rows in _rows_by_value(home):
         compare(leaf, rows)
-    for leaf, rows in tree.within(queries, distances[:, -1]):
+    for leaf, rows in tree.within(queries, distances[:, -1], slack):
         compare(leaf, rows[home[rows] != leaf])
     return positions, distances
 

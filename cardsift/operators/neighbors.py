@@ -24,7 +24,7 @@ from cardsift.functions.numeric import is_finite_sql
 from cardsift.functions.sql_text import quoted
 from cardsift.operators import kdtree
 from cardsift.operators.kdtree import KdTree
-from cardsift.schemas import ROW_ID
+from cardsift.schemas import ROW_ID, SchemaError
 from cardsift.sources.workspace import checkpoint
 
 NEIGHBORS = 5
@@ -65,6 +65,9 @@ def nearest_neighbors(
 
     Returns:
         ``id_col``, ``neighbor_rank`` from 1, ``neighbor_id`` and ``distance``.
+
+    Raises:
+        SchemaError: if an id is null or repeated.
     """
     spark = df.sparkSession
     coordinates = ", ".join(f"double({quoted(name)})" for name in columns)
@@ -92,8 +95,7 @@ def nearest_neighbors(
     )
     visitors = at_home.select("id", "point", "reach", F.explode("cells").alias("cell"))
     abroad = _group_by_cell(visitors, candidates, cells, slice_rows).applyInArrow(
-        lambda guests, hosts: _search(guests, hosts, weights, k, guests["reach"].to_numpy())[0],
-        _FINDS,
+        lambda guests, hosts: _search(guests, hosts, weights, k, slack, guests["reach"])[0], _FINDS
     )
 
     rank = F.row_number().over(Window.partitionBy("id").orderBy("squared", "neighbor_id"))
@@ -111,7 +113,10 @@ def nearest_neighbors(
 def _measure(points: DataFrame, dimensions: int, scaled: bool) -> tuple[int, np.ndarray]:
     """The number of points and the weight of each axis. A constant axis adds nothing anyway."""
     units = [f"stddev_samp(point[{axis}])" if scaled else "1D" for axis in range(dimensions)]
-    [(rows, found)] = points.selectExpr("count(*)", f"array({', '.join(units)})").collect()
+    summary = points.selectExpr("count(*)", "count(DISTINCT id)", f"array({', '.join(units)})")
+    [(rows, ids, found)] = summary.collect()
+    if ids < rows:
+        raise SchemaError(f"neighbours are named by id, but {rows} rows have only {ids} ids")
     return rows, np.array([1 / unit if unit and math.isfinite(unit) else 1.0 for unit in found])
 
 
@@ -165,10 +170,10 @@ def _search_home(
 ) -> pa.Table:
     """Search the rows' own cell, and list the other ``cells`` that could hold a closer row."""
     # One extra place is for the row itself, which is a candidate unless it has many copies.
-    finds, reach = _search(searchers, candidates, tree.weights, k + 1, np.inf)
+    finds, reach = _search(searchers, candidates, tree.weights, k + 1, slack)
     points, home = _matrix(searchers, tree.weights), searchers["cell"].to_numpy()
     rows, cells = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
-    for cell, close in tree.within(points, reach / (1 + slack) ** 2):
+    for cell, close in tree.within(points, reach, slack):
         rows.append(close[home[close] != cell])
         cells.append(np.full(len(rows[-1]), cell, np.int32))
     rows, cells = np.concatenate(rows), np.concatenate(cells)
@@ -185,13 +190,13 @@ def _search(
     candidates: pa.Table,
     weights: np.ndarray,
     places: int,
-    reach: np.ndarray | float,
+    slack: float,
+    reach: pa.ChunkedArray | float = np.inf,
 ) -> tuple[pa.Table, np.ndarray]:
     """Each searcher's nearest candidates but itself, and the squared distance of its last place."""
     candidates = candidates.sort_by("id")
-    positions, squared = kdtree.nearest(
-        _matrix(searchers, weights), _matrix(candidates, weights), weights, places, reach
-    )
+    queries, members = _matrix(searchers, weights), _matrix(candidates, weights)
+    positions, squared = kdtree.nearest(queries, members, weights, places, np.asarray(reach), slack)
     own_ids = searchers["id"].to_numpy()
     ids = np.append(candidates["id"].to_numpy(), 0)[positions]
     found = (positions < len(candidates)) & (ids != own_ids[:, None])

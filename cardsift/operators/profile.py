@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.numeric import finite, is_binary, is_finite
 from cardsift.functions.sql_text import quoted
 from cardsift.operators.columns import column_name, finite_values, long_form, per_column
-from cardsift.operators.quantiles import (
-    exact_quantiles,
-    fences_sql,
-    quantile,
-    ranked_values,
-    snapped_to_fences,
-)
+from cardsift.operators.quantiles import fences_sql, quantile, ranked_values, snapped_to_fences
 from cardsift.schemas import LABEL
 from cardsift.sources.workspace import checkpoint
 
@@ -25,14 +19,6 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # An approximate quantile is off by at most one part in this many of the values, by rank.
 ACCURACY = 4_000
 
-# Merging partial moments leaves rounding noise in a constant column, hence the explicit zero.
-_MOMENTS = {
-    "n": "count({c})",
-    "mean": "avg({c})",
-    "stddev": "IF(count({c}) > 1 AND min({c}) = max({c}), 0D, stddev_samp({c}))",
-    "min_value": "min({c})",
-}
-
 
 def summarize(df: DataFrame, columns: Sequence[str], accuracy: int = ACCURACY) -> DataFrame:
     """Row count, moments, range and approximate quartiles of numeric columns, in one pass."""
@@ -41,7 +27,11 @@ def summarize(df: DataFrame, columns: Sequence[str], accuracy: int = ACCURACY) -
         finite_values(df, columns),
         columns,
         n_rows="count(*)",
-        **_MOMENTS,
+        n="count({c})",
+        mean="avg({c})",
+        # Merging partial moments leaves rounding noise in a constant column.
+        stddev="IF(count({c}) > 1 AND min({c}) = max({c}), 0D, stddev_samp({c}))",
+        min_value="min({c})",
         **{name: f"{sketch}[{position}]" for position, name in enumerate(QUARTILES)},
         max_value="max({c})",
     )
@@ -55,8 +45,9 @@ def summarize_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe(df: DataFrame, columns: Sequence[str], by_label: str | None = None) -> DataFrame:
     """Moments, range and exact, interpolated quartiles of numeric columns.
 
-    The first of two passes finds the moments and a narrow window around each quartile. The second
-    sorts only the values inside those windows.
+    The first of two passes finds the mean and a narrow window around each quartile. The second
+    sorts only the values inside those windows, and measures the spread from the mean, which keeps
+    it accurate even for 16-digit numbers that lie close together.
 
     Args:
         by_label: a 0/1 column; describe each of the two classes apart.
@@ -69,24 +60,34 @@ def describe(df: DataFrame, columns: Sequence[str], by_label: str | None = None)
             finite_values(df, columns, keys),
             columns,
             keys,
-            **_MOMENTS,
+            n="count({c})",
+            mean="avg({c})",
+            min_value="min({c})",
             max_value="max({c})",
             fences=fences_sql("{c}", list(QUARTILES.values())),
         )
     )
     position = F.array_position(F.lit(list(columns)), F.col("col_name")) - 1
-    fences = overview.select(*keys, position.cast("int").alias("col_index"), "fences")
+    guides = overview.select(*keys, position.cast("int").alias("col_index"), "mean", "fences")
+    group = [*keys, "col_index"]
     # Both broadcast tables have one row per column and class.
     narrowed = (
         long_form(df, columns, keys)
-        .join(F.broadcast(fences), [*keys, "col_index"])
-        .withColumn("value", snapped_to_fences(len(QUARTILES)))
+        .join(F.broadcast(guides), group)
+        .withColumns({"offset": F.expr("value - mean"), "value": snapped_to_fences(len(QUARTILES))})
     )
-    quartiles = exact_quantiles(narrowed, [*keys, "col_index"], QUARTILES).withColumn(
-        "col_name", column_name(columns, "col_index")
+    offsets = [F.expr("sum(offset) AS offsets"), F.expr("sum(offset * offset) AS squares")]
+    details = (
+        ranked_values(narrowed, group, offsets)
+        .groupBy(*keys, column_name(columns, "col_index").alias("col_name"))
+        .agg(
+            F.expr("greatest(sum(squares) - pow(sum(offsets), 2) / sum(n), 0) AS scatter"),
+            *(quantile(q).alias(name) for name, q in QUARTILES.items()),
+        )
     )
-    return overview.join(F.broadcast(quartiles), [*keys, "col_name"], "left").select(
-        *keys, "col_name", *_MOMENTS, *QUARTILES, "max_value"
+    stddev = F.expr("sqrt(try_divide(IF(min_value = max_value, 0D, scatter), n - 1)) AS stddev")
+    return overview.join(F.broadcast(details), [*keys, "col_name"], "left").select(
+        *keys, "col_name", "n", "mean", stddev, "min_value", *QUARTILES, "max_value"
     )
 
 

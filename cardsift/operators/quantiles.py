@@ -3,7 +3,7 @@
 Spark's own ``percentile`` gathers all of a group's distinct values in one task's memory.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,15 @@ _FENCE_MARGIN = 0.002
 _MIN_FENCED_VALUES = 2_000
 
 
-def ranked_values(values: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """Each group's distinct ``value``s with their count ``n``, ``running_n`` and ``total_n``."""
-    counts = values.groupBy(*group_by, "value").agg(F.expr("count(*) AS n"))
+def ranked_values(
+    values: DataFrame, group_by: Sequence[str], extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Each group's distinct ``value``s with their count ``n``, ``running_n`` and ``total_n``.
+
+    Args:
+        extra: further aggregates of the rows with that value.
+    """
+    counts = values.groupBy(*group_by, "value").agg(F.expr("count(*) AS n"), *extra)
     return running_totals(counts, ["value"], ["n"], group_by)
 
 
@@ -33,14 +39,6 @@ def quantile(q: float) -> Column:
     return F.expr(f"{below} + max({position} - floor({position})) * ({above} - {below})")
 
 
-def exact_quantiles(
-    values: DataFrame, group_by: Sequence[str], quantiles: Mapping[str, float]
-) -> DataFrame:
-    """One row per group with the named, linearly interpolated quantiles of a non-null ``value``."""
-    wanted = [quantile(q).alias(name) for name, q in quantiles.items()]
-    return ranked_values(values, group_by).groupBy(*group_by).agg(*wanted)
-
-
 def fences_sql(column: str, quantiles: Sequence[float]) -> str:
     """A SQL aggregate for a value just below and one just above each of the ascending quantiles.
 

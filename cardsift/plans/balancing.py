@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.jobs.balance import balance_features
-from cardsift.operators.features import fit_features
 from cardsift.operators.neighbors import nearest_neighbors
 from cardsift.operators.smote import balanced_profile, smote
-from cardsift.plans.features import PREPARE_TRAINING_FEATURES_SQL, training_features
+from cardsift.plans.features import PREPARE_TRAINING_FEATURES_SQL
+from cardsift.plans.steps import stored_training_features, training_features
 from cardsift.plans.tables import TRAIN, load
 from cardsift.schemas import FEATURES
 from cardsift.sources.workspace import new_folder
@@ -64,11 +64,11 @@ def smote_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_balanced_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training features plus enough synthetic frauds to equal the honest rows, as files."""
-    _, features = fit_features(load(spark, data_dir, TRAIN))
+    features = stored_training_features(spark, data_dir)
     return balance_features(features, new_folder(spark, "balanced"))
 
 
 def balanced_set_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature per class after balancing, to see that the synthetic rows distort nothing."""
-    _, features = fit_features(load(spark, data_dir, TRAIN))
+    features = stored_training_features(spark, data_dir)
     return balanced_profile(smote(features))

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.jobs.prepare import fit_dictionaries, prepare_like_training, prepare_training
-from cardsift.operators.drift import code_drift
-from cardsift.operators.encoding import Dictionaries, frequency_codes
-from cardsift.operators.features import add_time_features, feature_array, feature_table
+from cardsift.operators.drift import code_drift, side_by_side
+from cardsift.operators.encoding import frequency_codes
+from cardsift.operators.features import add_time_features, feature_array, with_reason
+from cardsift.operators.profile import summarize
 from cardsift.plans import sql_parts as sql
+from cardsift.plans.steps import train_and_test_features, training_features
 from cardsift.plans.tables import TEST, TRAIN, load
-from cardsift.schemas import MODEL_FEATURES
+from cardsift.schemas import FEATURES, LABEL, MODEL_FEATURES, RAW_FEATURES
 from cardsift.sources.workspace import new_folder
 
 
@@ -75,7 +77,31 @@ SELECT row_id, [{", ".join(f"{name}::DOUBLE" for name in MODEL_FEATURES)}] AS fe
 FROM ({PREPARE_TRAINING_FEATURES_SQL})"""
 
 
-def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training feature table without writing it, for queries that read it once."""
-    payments = load(spark, data_dir, TRAIN)
-    return feature_table(payments, Dictionaries.fit(payments), require_label=True)
+def rejected_rows_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payments of each file no model can use, why, and how many of them are frauds."""
+    train = with_reason(load(spark, data_dir, TRAIN), require_label=True)
+    both = side_by_side(train, with_reason(load(spark, data_dir, TEST)))
+    return (
+        both.where("reason IS NOT NULL")
+        .groupBy("dataset", "reason")
+        .agg(F.expr("count(*) AS n"), F.expr("count_if(is_fraud = 1) AS frauds"))
+    )
+
+
+_BAD_NUMBERS_SQL = " ".join(
+    f"WHEN isfinite({name}::DOUBLE) IS NOT TRUE THEN 'missing or non-finite {name}'"
+    for name in RAW_FEATURES
+)
+REJECTED_ROWS_BY_REASON_SQL = f"""
+SELECT dataset,
+       CASE WHEN newtime IS NULL THEN 'unreadable time' {_BAD_NUMBERS_SQL}
+            WHEN dataset = 'train' AND (is_fraud IN (0, 1)) IS NOT TRUE
+            THEN 'missing or invalid label' END AS reason,
+       count(*) AS n, count(*) FILTER (is_fraud = 1) AS frauds
+FROM {sql.with_times(sql.BOTH_FILES)} GROUP BY dataset, reason HAVING reason IS NOT NULL"""
+
+
+def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared training and test features side by side: does the model meet what it learnt?"""
+    tables = train_and_test_features(spark, data_dir)
+    return side_by_side(*(summarize(table, (*FEATURES, LABEL)) for table in tables))

@@ -14,8 +14,6 @@ _TEXT = [field.name for field in TRANSACTIONS if field.dataType.simpleString() =
 _NUMBERS = [name for name in TRANSACTIONS.names if name not in (*_TEXT, "dob")]
 _PLOTTED = (*MEASURES, LABEL)
 
-_MOMENTS_SQL = """count(x) AS n, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min_value"""
-
 
 def _finite_sql(table: str) -> str:
     return f"(SELECT *, {{c}}::DOUBLE AS x FROM {table} WHERE isfinite({{c}}::DOUBLE))"
@@ -58,9 +56,10 @@ def describe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DESCRIBE_EXACT_SQL = "SELECT * FROM " + sql.for_each(
     (*RAW_FEATURES, LABEL),
-    f"""SELECT '{{c}}' AS col_name, {_MOMENTS_SQL}, quantile_cont(x, 0.25) AS p25,
-               quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max_value
-        FROM {_finite_sql(TRAIN)}""",
+    f"""SELECT '{{c}}' AS col_name, count(x) AS n, avg(x) AS mean, stddev_samp(x - low) AS stddev,
+               min(x) AS min_value, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
+               quantile_cont(x, 0.75) AS p75, max(x) AS max_value
+        FROM (SELECT x, min(x) OVER () AS low FROM {_finite_sql(TRAIN)})""",
 )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.jobs.prepare import fit_dictionaries
 from cardsift.plans import sql_parts as sql
+from cardsift.plans.steps import trained_registry
 from cardsift.plans.tables import FEED, SCORE_LOG, TRAIN, load, location
-from cardsift.plans.training import trained_registry
 from cardsift.sources.workspace import new_folder
 from cardsift.streaming import monitors
 from cardsift.streaming.rows import FeatureFeed, Scorer

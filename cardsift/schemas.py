@@ -107,7 +107,7 @@ _WIDENS_FROM = {
 
 
 class SchemaError(ValueError):
-    """An input lacks a column that a job needs, or holds it with the wrong type."""
+    """An input lacks a column that a job needs, holds it with the wrong type, or repeats a key."""
 
 
 def conform(df: DataFrame, schema: StructType, what: str = "the input") -> DataFrame:

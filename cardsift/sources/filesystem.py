@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def is_parquet(spark: SparkSession, file: str) -> bool:
+    """Whether a file begins as Parquet files do, whatever its name."""
+    system, location = _locate(spark, file)
+    with closing(system.open(location)) as content:
+        return bytes(content.readNBytes(4)) == b"PAR1"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     system, location = _locate(spark, path)

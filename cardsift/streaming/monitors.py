@@ -6,15 +6,16 @@ None has a watermark: a row counts however late it arrives.
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cardsift.functions.numeric import is_binary
 from cardsift.jobs.prepare import prepared
 from cardsift.models.examples import predict
 from cardsift.models.fraud_model import FraudModel
 from cardsift.operators.decisions import all_cells, confusion_counts, daily_detection
 from cardsift.operators.features import add_time_features
 from cardsift.operators.score_sketch import area_bounds, score_histogram
-from cardsift.operators.segments import fraud_rates
 from cardsift.schemas import FEATURE_TABLE, FEED, LABEL, ROW_ID, SCORE_LOG
 from cardsift.sources.filesystem import exists
 from cardsift.sources.versions import Versions
@@ -26,6 +27,7 @@ class Monitor(StreamJob):
     """Running counts, published as one sorted file per batch under ``output/reports``."""
 
     state = State.BOUNDED
+    output_mode = "complete"
     sort_by: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -34,20 +36,20 @@ class Monitor(StreamJob):
 
     @abstractmethod
     def count(self, rows: DataFrame) -> DataFrame:
-        """The streaming aggregation. Its number of groups must not grow with the data."""
+        """The streaming aggregation."""
 
-    def report(self, counts: DataFrame) -> DataFrame:
-        """What to publish, given the counts since the start."""
+    def report(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        """What to publish, given a batch of counts. Its size must not grow with the data."""
         return counts
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return self.count(rows).writeStream.outputMode("complete").foreachBatch(self._publish)
+        return self.count(rows).writeStream.outputMode(self.output_mode).foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.reports.latest_folder())
 
     def _publish(self, counts: DataFrame, batch_id: int) -> None:
-        one_file = self.report(counts).repartition(1).sortWithinPartitions(*self.sort_by)
+        one_file = self.report(counts, batch_id).repartition(1).sortWithinPartitions(*self.sort_by)
         publish_batch(self.reports, one_file, batch_id)
 
 
@@ -78,7 +80,7 @@ class FraudMonitor(Monitor):
     def count(self, rows: DataFrame) -> DataFrame:
         return confusion_counts(FraudModel.load(self.spark, self._model).score(rows))
 
-    def report(self, counts: DataFrame) -> DataFrame:
+    def report(self, counts: DataFrame, batch_id: int) -> DataFrame:
         return all_cells(counts)
 
 
@@ -120,12 +122,28 @@ class PeriodMonitor(Monitor):
     input_schema = FEED
     state = State.GROWING
     files_per_batch = 1_000
+    output_mode = "update"
     sort_by = ("time_period",)
 
     def count(self, rows: DataFrame) -> DataFrame:
-        labelled = add_time_features(rows.where(f"{LABEL} IN (0, 1)"))
-        messages = labelled.select(ROW_ID, "time_period", LABEL).dropDuplicates([ROW_ID])
-        return fraud_rates(messages, "time_period").withColumnRenamed("frauds", "volume")
+        # Unlike dropDuplicates, an aggregation merges copies before the shuffle, so a storm of
+        # redeliveries can't swamp one task. In a stream, now() is the batch's own logged time.
+        return (
+            add_time_features(rows.where(is_binary(LABEL)))
+            .groupBy(ROW_ID, "time_period", LABEL)
+            .agg(F.expr("min(now()) = max(now()) AS is_new"))
+        )
+
+    def report(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        added = counts.where("is_new").selectExpr("time_period", "1L AS n", f"{LABEL} AS volume")
+        if batch_id:
+            previous = self.spark.read.parquet(self.reports.folder(batch_id - 1))
+            added = added.unionByName(previous.drop("rate"))
+        return added.groupBy("time_period").agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(volume) AS volume"),
+            F.expr("sum(volume) / sum(n) AS rate"),
+        )
 
 
 class RocMonitor(Monitor):
@@ -138,5 +156,5 @@ class RocMonitor(Monitor):
     def count(self, rows: DataFrame) -> DataFrame:
         return score_histogram(rows)
 
-    def report(self, counts: DataFrame) -> DataFrame:
+    def report(self, counts: DataFrame, batch_id: int) -> DataFrame:
         return area_bounds(counts)

@@ -48,7 +48,7 @@ class KeyedTable:
         self._versions, self._keys, self._recency = Versions(spark, path), keys, recency
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply one batch. Batches must come in order, from 0, as ``foreachBatch`` gives them."""
+        """Apply one batch, which has one row per key. Batches must come in order, from 0."""
         rows = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         absorbed = set(self._needed(batch_id - 1)) - set(self._needed(batch_id))
         if absorbed:
@@ -57,8 +57,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        last = self._versions.complete(required=True)[-1]
-        return self._newest(self._read(self._needed(last))).drop("_batch")
+        needed = self._needed(self._versions.complete(required=True)[-1])
+        rows = self._read(needed)
+        return (self._newest(rows) if len(needed) > 1 else rows).drop("_batch")
 
     def superseded(self) -> list[str]:
         """The folders that neither a new reader nor a replayed batch needs. None is deleted here."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardsift.operators.decisions import card_alerts
-from cardsift.operators.history import PAYMENT_KEY, RECENCY, with_key, without_key
+from cardsift.operators.history import PAYMENT_KEY, RECENCY, latest_per_key, with_key, without_key
 from cardsift.schemas import FEED, LABEL, SCORE_LOG
 from cardsift.sources.versions import Versions
 from cardsift.streaming.base import State, StreamJob
@@ -56,4 +56,4 @@ class LatestPayments(StreamJob):
     def _apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         publish_batch(self._quarantine, without_key(rows), batch_id)
         kept = with_key(rows).select(PAYMENT_KEY, "row_id", "sent_at", "cc_num", "amt", LABEL)
-        self.table.upsert(kept, batch_id)
+        self.table.upsert(latest_per_key(kept, [PAYMENT_KEY], RECENCY), batch_id)

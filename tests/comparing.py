@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,6 +47,13 @@ def rows_of(table: DataFrame | pa.Table | list) -> list[tuple]:
     return sorted(map(tuple, table), key=lambda row: [_sort_key(value) for value in row])
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _kind(arrow_type: pa.DataType) -> str:
     return f"list of {arrow_type.value_type}" if pa.types.is_list(arrow_type) else str(arrow_type)
 

@@ -205,5 +205,5 @@ def _add_stream_jobs(stream: ArgumentParser) -> None:
         job = jobs.add_parser(name, help=_headline(job_class), description=_headline(job_class))
         for location in ("source", "output", *needs):
             job.add_argument(location)
-        job.add_argument("--every", help="keep running, and look for files this often: '30 seconds'")
+        job.add_argument("--every", help="keep looking for files this often, as in '30 seconds'")
         job.add_argument("--files-per-batch", type=int)

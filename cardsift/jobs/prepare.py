@@ -1,18 +1,26 @@
 """Turn raw payments into a feature table, quarantining those that a model can't use."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cardsift.operators.encoding import Dictionaries
 from cardsift.operators.features import screen_features
-from cardsift.schemas import FEATURE_TABLE, ROW_ID, TRANSACTIONS, conform
+from cardsift.schemas import FEATURE_TABLE, RAW_FEATURES, ROW_ID, TRANSACTIONS, conform
 from cardsift.sources.screened import ScreenedTable
 
+# The quarantine shows every value that was checked, and copies no names or addresses.
+_EVIDENCE = StructType(
+    [
+        *(FEATURE_TABLE[name] for name in (ROW_ID, *RAW_FEATURES)),
+        StructField("given_time", StringType()),
+        StructField("given_label", IntegerType()),
+    ]
+)
+
 
 def prepared(spark: SparkSession, path: str) -> ScreenedTable:
     """The feature table in the output of either job here, with its quarantine."""
-    evidence = StructType([FEATURE_TABLE[ROW_ID], StructField("source", StringType())])
-    return ScreenedTable(spark, f"{path}/features", FEATURE_TABLE, evidence)
+    return ScreenedTable(spark, f"{path}/features", FEATURE_TABLE, _EVIDENCE)
 
 
 def saved_dictionaries(spark: SparkSession, path: str) -> Dictionaries:
@@ -42,7 +50,7 @@ def prepare_like_training(payments: DataFrame, training: str, output: str) -> Sc
     Args:
         training: the output of :func:`prepare_training`.
     """
-    spark = payments.sparkSession
+    spark, payments = payments.sparkSession, conform(payments, TRANSACTIONS)
     table = prepared(spark, output)
-    table.write(screen_features(conform(payments, TRANSACTIONS), saved_dictionaries(spark, training)))
+    table.write(screen_features(payments, saved_dictionaries(spark, training)))
     return table

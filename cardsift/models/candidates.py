@@ -40,7 +40,9 @@ class Candidate:
             return RandomForestClassifier(numTrees=50, maxDepth=5, seed=seed)
         if self.family == "boosting":
             # Every task carries the trees grown since the last checkpoint, so those are frequent.
-            return GBTClassifier(maxIter=15, maxDepth=10, maxBins=32, checkpointInterval=2, seed=seed)
+            return GBTClassifier(
+                maxIter=15, maxDepth=10, maxBins=32, checkpointInterval=2, seed=seed
+            )
         raise ValueError(f"unknown model family {self.family!r}")
 
 

@@ -43,8 +43,7 @@ def training_examples(rows: DataFrame, count: int | None = None) -> DataFrame:
     """
     partitions = _partition_count(rows.count() if count is None else count)
     place = row_hash(seed=0)
-    needed = rows.select(ROW_ID, *MODEL_FEATURES, LABEL)
-    return checkpoint(as_examples(needed.repartition(partitions, place).sortWithinPartitions(place)))
+    return checkpoint(as_examples(rows.repartition(partitions, place).sortWithinPartitions(place)))
 
 
 def predict(classifier: Transformer, rows: DataFrame, usable: str = "true") -> DataFrame:

@@ -30,7 +30,7 @@ class FraudModel:
         return predict(self.classifier, rows, usable="reason IS NULL").selectExpr(*SCORED.names)
 
     def save(self, path: str) -> None:
-        """Write the model to a folder. Write inside ``Versions.publish`` if others may be reading."""
+        """Write the model to a folder; inside ``Versions.publish`` if others may be reading."""
         self.dictionaries.save(f"{path}/dictionaries")
         PipelineModel([self.classifier]).write().overwrite().save(f"{path}/classifier")
 

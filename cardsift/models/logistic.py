@@ -49,7 +49,7 @@ class LogisticFit:
 
 
 def fit_to_convergence(rows: DataFrame, candidates: Sequence[Candidate]) -> list[LogisticFit]:
-    """Fit each logistic candidate. There is no minimum, and so no fit, unless both classes occur."""
+    """Fit each logistic candidate. Unless both classes occur there is no minimum, and no fit."""
     means = (f"avg(double({name}))" for name in MODEL_FEATURES)
     [(n, frauds, *centre)] = rows.selectExpr("count(*)", f"count_if({LABEL} = 1)", *means).collect()
     if not 0 < frauds < n:
@@ -63,7 +63,9 @@ def fit_to_convergence(rows: DataFrame, candidates: Sequence[Candidate]) -> list
     return in_parallel(rows.sparkSession, fit, candidates)
 
 
-def coefficient_table(rows: DataFrame, candidates: Sequence[Candidate] = LOGISTIC_GRID) -> DataFrame:
+def coefficient_table(
+    rows: DataFrame, candidates: Sequence[Candidate] = LOGISTIC_GRID
+) -> DataFrame:
     """Each logistic candidate's settings, objective, intercept and coefficients."""
     fits = zip(candidates, fit_to_convergence(rows, candidates))
     return small_table(

@@ -87,9 +87,9 @@ def cross_validate(
 
     Args:
         rows: labelled feature rows.
-        balance_folds: balance the rows of each fit with SMOTE, from those rows alone. Pass real rows
-            with this. Rows balanced beforehand flatter every candidate, because a held-out fraud is
-            then a parent of rows that were learnt.
+        balance_folds: balance the real ``rows`` of each fit with SMOTE, from those rows alone. Rows
+            balanced beforehand flatter every candidate, because a held-out fraud is then a parent
+            of rows that were learnt.
 
     Raises:
         TooFewExamples: if a fold would lack a class, or the two rows of it that balancing needs.
@@ -102,7 +102,8 @@ def cross_validate(
             f"each of {folds} folds needs at least {per_fold} row(s) of both classes, "
             f"but there are {sizes[0]} honest and {sizes[1]} fraud rows"
         )
-    folded = materialize(assign_folds(rows.select(FEATURE_TABLE.names), sizes, folds, seed), "folds")
+    without_lineage = rows.select(FEATURE_TABLE.names)
+    folded = materialize(assign_folds(without_lineage, sizes, folds, seed), "folds")
 
     def split(fold: int) -> _Split:
         held_out, others = folded.where(f"fold = {fold}"), folded.where(f"fold != {fold}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.csv_text import TYPE_PATTERNS, field_value_sql, split_fields
+from cardsift.functions.evaluation_order import once
 from cardsift.functions.sql_text import quoted
 from cardsift.schemas import LABEL, PAYMENT_TIME, TRANSACTIONS
 
@@ -37,25 +38,21 @@ def parse_lines(lines: DataFrame, *, keep_skipped: bool = True) -> DataFrame:
             misfits.append(
                 f"WHEN {quoted(column.name)} IS NULL AND {field} != '' THEN 'invalid {column.name}'"
             )
-    checked = (
+    typed = (
         _with_fields(lines)
         .selectExpr("file_name", "line", "fields", *values)
-        .selectExpr(
-            "* EXCEPT (fields)",
-            f"{_IS_SKIPPED} AS skipped",
-            f"""CASE WHEN fields IS NULL THEN 'stray quote'
-                     WHEN size(fields) != {_WIDTH}
-                     THEN size(fields) || ' fields instead of {_WIDTH}' END AS bad_shape""",
-            f"CASE {' '.join(misfits)} END AS bad_value",
-        )
+        .withColumn("misfit", once(F.expr(f"CASE {' '.join(misfits)} END")))
     )
-    return checked.selectExpr(
-        "* EXCEPT (skipped, bad_shape, bad_value)",
-        """CASE WHEN skipped THEN 'skipped'
-                WHEN bad_shape IS NOT NULL THEN 'bad_shape'
-                WHEN bad_value IS NOT NULL THEN 'bad_value'
-                ELSE 'accepted' END AS status""",
-        "IF(skipped, NULL, coalesce(bad_shape, bad_value)) AS reason",
+    return typed.selectExpr(
+        "* EXCEPT (fields, misfit)",
+        f"""CASE WHEN {_IS_SKIPPED} THEN 'skipped'
+                 WHEN fields IS NULL OR size(fields) != {_WIDTH} THEN 'bad_shape'
+                 WHEN misfit IS NOT NULL THEN 'bad_value'
+                 ELSE 'accepted' END AS status""",
+        f"""CASE WHEN {_IS_SKIPPED} THEN NULL
+                 WHEN fields IS NULL THEN 'stray quote'
+                 WHEN size(fields) != {_WIDTH} THEN size(fields) || ' fields instead of {_WIDTH}'
+                 ELSE misfit END AS reason""",
     )
 
 
@@ -78,21 +75,25 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     """
     # One bit per type. The bits that survive AND over a column are the types that fit all of it.
     bits = {kind: 1 << position for position, kind in enumerate(TYPE_PATTERNS)}
-    wider = {"int": bits["bigint"] | bits["double"], "bigint": bits["double"]}
-    fitting = " ".join(
-        f"WHEN {field_value_sql('field', kind)} IS NOT NULL THEN {bit | wider.get(kind, 0)}"
-        for kind, bit in bits.items()
+    as_bigint = bits["bigint"] | bits["double"]
+    other_types = " ".join(
+        f"WHEN {field_value_sql('field', kind)} IS NOT NULL THEN {bits[kind]}"
+        for kind in ("double", "date", "timestamp")
     )
+    # A failing cast is slow, so the int range is compared, and text is ruled out by its first sign.
+    fitting = f"""CASE WHEN field = '' THEN NULL
+                       WHEN whole BETWEEN {-(2**31)} AND {2**31 - 1} THEN {bits["int"] | as_bigint}
+                       WHEN whole IS NOT NULL THEN {as_bigint}
+                       WHEN field >= ':' AND field != 'NaN' THEN 0
+                       {other_types} ELSE 0 END"""
     narrowest = " ".join(f"WHEN (fits & {bit}) != 0 THEN '{kind}'" for kind, bit in bits.items())
     columns = (
         _with_fields(lines)
         .where(f"NOT {_IS_HEADER} AND size(fields) = {_WIDTH}")
         .selectExpr("file_name", "posexplode(fields) AS (col_index, field)")
+        .withColumn("whole", F.expr(field_value_sql("field", "bigint")))
         .groupBy("file_name", "col_index")
-        .agg(
-            F.expr(f"bit_and(CASE WHEN field = '' THEN NULL {fitting} ELSE 0 END) AS fits"),
-            F.expr("count_if(field != '') AS n"),
-        )
+        .agg(F.expr(f"bit_and({fitting}) AS fits"), F.expr("count_if(field != '') AS n"))
     )
     headers = (
         lines.where(_IS_HEADER)
@@ -111,6 +112,4 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    # Exploding a one-element array splits each line once. With a plain projection, a later filter
-    # would be pushed below it and repeat the split for every field that it looks at.
-    return lines.withColumn("fields", F.explode(F.array(split_fields("line"))))
+    return lines.withColumn("fields", once(split_fields("line")))

@@ -37,7 +37,7 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
 
 def all_cells(counts: DataFrame) -> DataFrame:
     """Complete :func:`confusion_counts` to four sorted rows, each with its ``label_total``."""
-    sums = (f"coalesce(sum(IF({condition}, n, 0)), 0) AS {cell}" for cell, condition in CELLS.items())
+    sums = (f"coalesce(sum(IF({holds}, n, 0)), 0) AS {cell}" for cell, holds in CELLS.items())
     return counts.selectExpr(*sums).selectExpr(
         """stack(4, 0D, 0D, tn, tn + fp,
                     0D, 1D, fp, tn + fp,
@@ -134,7 +134,7 @@ def money_at_stake(scored: DataFrame) -> DataFrame:
 
 
 def threshold_savings(scored: DataFrame) -> DataFrame:
-    """Frauds and money caught, missed and wrongly blocked when flagging above each whole percent."""
+    """Frauds and money caught, missed and wrongly blocked when flagging above each percentage."""
     # ``reach`` is the highest percentage that a score exceeds, or -1. Multiplying by 100 rounds, so
     # the nearest percentage is only a guess that the exact comparison then settles.
     bands = (

@@ -40,8 +40,9 @@ def frequency_codes(
     Codes count from 0 by falling frequency, ties in code point order, apart for each group.
     """
     named = ", ".join(f"{text_literal(name)}, {quoted(name)}" for name in columns)
+    stacked = f"stack({len(columns)}, {named}) AS (col_name, value)"
     counts = (
-        df.selectExpr(*map(quoted, group_by), f"stack({len(columns)}, {named}) AS (col_name, value)")
+        df.selectExpr(*map(quoted, group_by), stacked)
         .where("value IS NOT NULL")
         .groupBy(*group_by, "col_name", "value")
         .agg(F.expr("count(*) AS n"), F.expr("1 AS entries"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import DAY_PERIODS, HourRange, parse_time, time_period, weekend_flag
+from cardsift.functions.evaluation_order import once
 from cardsift.functions.numeric import finite_sql
 from cardsift.functions.sql_text import quoted
 from cardsift.operators.encoding import Dictionaries
@@ -20,9 +21,8 @@ def add_time_features(
 
     An unreadable time gives nulls and the catch-all period.
     """
-    # Exploding a one-element array parses each time once, however many filters look at it later.
     return (
-        df.withColumn("newtime", F.explode(F.array(parse_time(column))))
+        df.withColumn("newtime", once(parse_time(column)))
         .withColumns({"is_weekend": weekend_flag("newtime"), "hours": F.hour("newtime")})
         .withColumn("time_period", time_period("hours", periods))
     )
@@ -65,18 +65,18 @@ def fit_features(payments: DataFrame) -> tuple[Dictionaries, DataFrame]:
 def screen_features(
     payments: DataFrame, dictionaries: Dictionaries, *, require_label: bool = False
 ) -> DataFrame:
-    """The feature table plus the unusable payments, which carry a ``reason`` and their ``source``.
+    """The feature table plus the unusable payments, which carry a ``reason``.
 
-    ``source`` is the payment as it came in, as JSON, so that it can be repaired and sent again.
+    Those also keep their time and label as they came in, as ``given_time`` and ``given_label``.
     """
-    kept = payments.selectExpr("*", f"{LABEL} AS _given_label")
-    given = ", ".join(
-        f"_given_label AS {LABEL}" if name == LABEL else quoted(name) for name in payments.columns
+    checked = with_reason(
+        payments.withColumn("given_label", F.col(LABEL)), require_label=require_label
     )
-    return dictionaries.encode(with_reason(kept, require_label=require_label)).selectExpr(
+    return dictionaries.encode(checked).selectExpr(
         *map(quoted, FEATURE_TABLE.names),
         "reason",
-        f"IF(reason IS NULL, NULL, to_json(struct({given}))) AS source",
+        f"IF(reason IS NULL, NULL, {PAYMENT_TIME}) AS given_time",
+        "IF(reason IS NULL, NULL, given_label) AS given_label",
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsift.functions.sql_text import quoted
+
 PAYMENT_KEY = "trans_num"
 # The later message wins, then the higher number. History rows have no sent_at and so come last.
 RECENCY = ("sent_at", "row_id")
@@ -24,22 +26,26 @@ def merge_payments(current: DataFrame, feed: DataFrame) -> DataFrame:
     """The newest row of each payment in either input, with the merge's ``outcome`` for it.
 
     The outcome is 'inserted' if only the feed has the payment, 'kept' if only the current table
-    does, and otherwise 'updated'. Both inputs have the feed's columns and no null keys. Winners
-    keep their ``sent_at`` and ``row_id``, so a stale message can't undo them in a later merge.
+    does, and otherwise 'updated'. Winners keep their ``sent_at`` and ``row_id``, so a stale message
+    can't undo them in a later merge.
+
+    Args:
+        current: one row per payment, with the feed's columns.
+        feed: messages that all have a key.
     """
-    both = current.selectExpr("*", "false AS from_feed").unionByName(
-        feed.selectExpr("*", "true AS from_feed")
+    newest = latest_per_key(feed, [PAYMENT_KEY], RECENCY)
+    old, new = (", ".join(f"{side}.{name}" for name in RECENCY) for side in ("old", "new"))
+    paired = (
+        current.alias("old")
+        .join(newest.alias("new"), F.expr(f"old.{PAYMENT_KEY} = new.{PAYMENT_KEY}"), "full")
+        .withColumn("feed_wins", F.expr(f"struct({new}) > struct({old})"))
     )
-    others = [name for name in current.columns if name != PAYMENT_KEY]
-    merged = both.groupBy(PAYMENT_KEY).agg(
-        F.max_by(F.struct(*others), F.struct(*RECENCY)).alias("winner"),
-        F.expr(
-            """CASE WHEN bool_and(from_feed) THEN 'inserted'
-                    WHEN bool_or(from_feed) THEN 'updated'
-                    ELSE 'kept' END AS outcome"""
-        ),
+    return paired.selectExpr(
+        *(f"IF(feed_wins, new.{c}, old.{c}) AS {c}" for c in map(quoted, current.columns)),
+        f"""CASE WHEN old.{PAYMENT_KEY} IS NULL THEN 'inserted'
+                 WHEN new.{PAYMENT_KEY} IS NULL THEN 'kept'
+                 ELSE 'updated' END AS outcome""",
     )
-    return merged.select(PAYMENT_KEY, "winner.*", "outcome").select(*current.columns, "outcome")
 
 
 def without_key(payments: DataFrame) -> DataFrame:
@@ -59,12 +65,12 @@ def as_messages(history: DataFrame) -> DataFrame:
 
 
 def amended_history(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """Transactions to train on: the feed's newest version of a payment, else the history's rows.
+    """Transactions to train on: each payment's newest row, and the history's rows without a key.
 
     The two inputs number their rows independently, so history ids become even and feed ids odd.
     """
-    newest = latest_per_key(with_key(feed), [PAYMENT_KEY], RECENCY).select(history.columns)
-    untouched = history.join(newest.select(PAYMENT_KEY), PAYMENT_KEY, "left_anti")
-    return untouched.withColumn("row_id", F.expr("2 * row_id")).unionByName(
-        newest.withColumn("row_id", F.expr("2 * row_id + 1"))
-    )
+    both = as_messages(history).unionByName(feed)
+    newest = latest_per_key(with_key(both), [PAYMENT_KEY], RECENCY)
+    rows = newest.unionByName(without_key(as_messages(history)).drop("reason"))
+    renumbered = rows.withColumn("row_id", F.expr("2 * row_id + int(sent_at IS NOT NULL)"))
+    return renumbered.drop("sent_at")

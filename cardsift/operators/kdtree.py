@@ -28,8 +28,8 @@ def squared_distance(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> np.nd
 class KdTree(NamedTuple):
     """Nodes as parallel arrays. A node's children are ``left`` and ``left + 1``; a leaf has 0.
 
-    Points with ``point[axis] <= cut`` belong to the left child. ``low`` and ``high`` are the corners
-    of a box around everything that the node holds.
+    Points with ``point[axis] <= cut`` belong to the left child. ``low`` and ``high`` are the
+    corners of a box around everything that the node holds.
     """
 
     left: np.ndarray

@@ -83,9 +83,10 @@ def nearest_neighbors(
     placed = checkpoint(
         points.mapInArrow(lambda batches: _place(batches, KdTree(*tree.value)), _PLACED)
     )
-    copy_number = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-    candidates = placed.withColumn("copy", copy_number).where(f"copy <= {k + 1}")
-    slice_rows = 2 * cell_rows if rows > 2 * cell_rows else None
+    # The hash adds nothing to the grouping, but sorts much faster than an array.
+    copy_number = F.row_number().over(Window.partitionBy(F.hash("point"), "point").orderBy("id"))
+    candidates = checkpoint(placed.withColumn("copy", copy_number).where(f"copy <= {k + 1}"))
+    slice_rows = 3 * rows // (2 * cells) + 1
 
     at_home = checkpoint(
         _group_by_cell(placed, candidates, cells, slice_rows).applyInArrow(
@@ -134,27 +135,25 @@ def _fit_cells(points: DataFrame, rows: int, cells: int, weights: np.ndarray) ->
 
 
 def _group_by_cell(
-    searchers: DataFrame, candidates: DataFrame, tasks: int, slice_rows: int | None
+    searchers: DataFrame, candidates: DataFrame, cells: int, slice_rows: int
 ) -> PandasCogroupedOps:
-    """Pair each cell's searchers with its candidates, in slices of about ``slice_rows`` searchers."""
-    candidates = candidates.selectExpr("id AS id", "point AS point", "cell AS cell")
-    keys = ["cell"]
-    if slice_rows:
-        keys.append("slice")
-        # One row per cell.
-        slices = F.broadcast(
-            searchers.groupBy("cell").agg(F.expr(f"count(*) DIV {slice_rows} + 1 AS slices"))
-        )
-        searchers = searchers.join(slices, "cell").withColumn(
-            "slice", F.expr("pmod(xxhash64(id), slices)")
-        )
-        candidates = candidates.join(slices, "cell").withColumn(
-            "slice", F.expr("explode(sequence(0L, slices - 1))")
-        )
-    # A stated task count keeps Spark from merging these small but CPU-heavy partitions.
+    """Pair each cell's candidates with its searchers, in slices of at most about ``slice_rows``."""
+    # One row per cell.
+    slices = F.broadcast(
+        searchers.groupBy("cell").agg(F.expr(f"count(*) DIV {slice_rows} + 1 AS slices"))
+    )
+    in_one_slice = searchers.join(slices, "cell").selectExpr(
+        *searchers.columns, "pmod(xxhash64(id), slices) AS slice"
+    )
+    in_every_slice = candidates.join(slices, "cell").selectExpr(
+        "id AS id", "point AS point", "cell AS cell", "explode(sequence(0, slices - 1)) AS slice"
+    )
+    # A stated task count keeps Spark from merging these small but CPU-heavy partitions, and a
+    # generous one makes it rare for two cells to hash to the same task.
+    tasks = 4 * cells if cells > 1 else 1
     left, right = (
-        side.drop("slices").repartition(tasks, *keys).groupBy(*keys)
-        for side in (searchers, candidates)
+        side.repartition(tasks, "cell", "slice").groupBy("cell", "slice")
+        for side in (in_one_slice, in_every_slice)
     )
     return left.cogroup(right)
 

@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.numeric import finite, is_binary, is_finite
 from cardsift.functions.sql_text import quoted
-from cardsift.operators.columns import column_name, finite_values, long_form, per_column
-from cardsift.operators.quantiles import fences_sql, quantile, ranked_values, snapped_to_fences
-from cardsift.schemas import LABEL
-from cardsift.sources.workspace import checkpoint
+from cardsift.operators.columns import (
+    column_name,
+    finite_values,
+    long_form,
+    name_columns,
+    per_column,
+)
+from cardsift.operators.quantiles import quantile, quantile_fences, ranked_values, snapped_to_fences
+from cardsift.schemas import LABEL, ROW_ID
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # An approximate quantile is off by at most one part in this many of the values, by rank.
@@ -55,40 +60,48 @@ def describe(df: DataFrame, columns: Sequence[str], by_label: str | None = None)
     keys = [by_label] if by_label else []
     if by_label:
         df = df.where(is_binary(by_label))
-    overview = checkpoint(
-        per_column(
-            finite_values(df, columns, keys),
-            columns,
-            keys,
-            n="count({c})",
-            mean="avg({c})",
-            min_value="min({c})",
-            max_value="max({c})",
-            fences=fences_sql("{c}", list(QUARTILES.values())),
-        )
-    )
-    position = F.array_position(F.lit(list(columns)), F.col("col_name")) - 1
-    guides = overview.select(*keys, position.cast("int").alias("col_index"), "mean", "fences")
-    group = [*keys, "col_index"]
-    # Both broadcast tables have one row per column and class.
-    narrowed = (
-        long_form(df, columns, keys)
-        .join(F.broadcast(guides), group)
-        .withColumns({"offset": F.expr("value - mean"), "value": snapped_to_fences(len(QUARTILES))})
+    values, group = long_form(df, columns, keys), [*keys, "col_index"]
+    # One row per column and class.
+    guides = F.broadcast(quantile_fences(values, group, list(QUARTILES.values())))
+    narrowed = values.join(guides, group).select(
+        *group,
+        F.expr("value AS exact"),
+        F.expr("value - mean AS offset"),
+        snapped_to_fences(len(QUARTILES)).alias("value"),
     )
-    offsets = [F.expr("sum(offset) AS offsets"), F.expr("sum(offset * offset) AS squares")]
-    details = (
-        ranked_values(narrowed, group, offsets)
-        .groupBy(*keys, column_name(columns, "col_index").alias("col_name"))
+    sums = [
+        F.expr("min(exact) AS low"),
+        F.expr("max(exact) AS high"),
+        F.expr("sum(exact) AS total"),
+        F.expr("sum(offset) AS offsets"),
+        F.expr("sum(offset * offset) AS squares"),
+    ]
+    scatter = "IF(min(low) = max(high), 0D, abs(sum(squares) - pow(sum(offsets), 2) / sum(n)))"
+    described = (
+        ranked_values(narrowed, group, sums)
+        .groupBy(*group)
         .agg(
-            F.expr("greatest(sum(squares) - pow(sum(offsets), 2) / sum(n), 0) AS scatter"),
+            F.expr("sum(n) AS n"),
+            F.expr("sum(total) / sum(n) AS mean"),
+            F.expr(f"sqrt(try_divide({scatter}, sum(n) - 1)) AS stddev"),
+            F.expr("min(low) AS min_value"),
             *(quantile(q).alias(name) for name, q in QUARTILES.items()),
+            F.expr("max(high) AS max_value"),
         )
     )
-    stddev = F.expr("sqrt(try_divide(IF(min_value = max_value, 0D, scatter), n - 1)) AS stddev")
-    return overview.join(F.broadcast(details), [*keys, "col_name"], "left").select(
-        *keys, "col_name", "n", "mean", stddev, "min_value", *QUARTILES, "max_value"
-    )
+    if not by_label:
+        return name_columns(described, columns).fillna(0, ["n"])
+    named = described.withColumn("col_index", column_name(columns, "col_index"))
+    return named.withColumnRenamed("col_index", "col_name")
+
+
+def first_rows(df: DataFrame, count: int, id_col: str = ROW_ID) -> DataFrame:
+    """The ``count`` rows with the lowest unique ids.
+
+    The ids are found first, so the other columns are read only from the files that hold them.
+    """
+    lowest = df.select(id_col).orderBy(id_col).take(count)
+    return df.where(F.col(id_col) <= lowest[-1][0]) if lowest else df.limit(0)
 
 
 def missing_counts(df: DataFrame) -> DataFrame:

@@ -5,18 +5,15 @@ Spark's own ``percentile`` gathers all of a group's distinct values in one task'
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.sql_text import double_literal
 from cardsift.operators.running import running_totals
 
-# A sketch of this accuracy misplaces a rank by at most 0.05% of the values. Fences stand 0.2% to
-# either side of a quantile, so from 2,000 values on they are sure to enclose both of the values
-# that it is interpolated from.
-_SKETCH_ACCURACY = 2_000
-_FENCE_MARGIN = 0.002
-_MIN_FENCED_VALUES = 2_000
+# An ascending number for each band of values that is about 0.1% wide. The offset makes the
+# logarithm of any double positive. All doubles fill three million bands, real data a few thousand.
+_BAND = "IF(value = 0, 0, int(signum(value) * (ln(abs(value)) + 750) * 1024))"
 
 
 def ranked_values(
@@ -33,35 +30,54 @@ def ranked_values(
 
 def quantile(q: float) -> Column:
     """Aggregate :func:`ranked_values` to the value at position ``q * (n - 1)``, interpolated."""
-    position = f"{double_literal(q)} * (total_n - 1)"
-    below = f"min(IF(running_n > floor({position}), value, NULL))"
-    above = f"min(IF(running_n > ceil({position}), value, NULL))"
-    return F.expr(f"{below} + max({position} - floor({position})) * ({above} - {below})")
+    below, above = _either_side(q, "value", "value")
+    return F.expr(f"{below} + max({_position(q)} - floor({_position(q)})) * ({above} - {below})")
 
 
-def fences_sql(column: str, quantiles: Sequence[float]) -> str:
-    """A SQL aggregate for a value just below and one just above each of the ascending quantiles.
+def quantile_fences(
+    values: DataFrame, group_by: Sequence[str], quantiles: Sequence[float]
+) -> DataFrame:
+    """Each group's ``mean``, and ``fences``: a low and a high one for each ascending quantile.
 
-    It is null where there are too few values to be sure of that.
+    Counting the values per band shows, without sorting them, which bands a quantile lies in.
     """
-    shares = ", ".join(
-        double_literal(min(max(q + side, 0), 1))
-        for q in quantiles
-        for side in (-_FENCE_MARGIN, _FENCE_MARGIN)
+    bands = values.groupBy(*group_by, F.expr(f"{_BAND} AS band")).agg(
+        F.expr("count(*) AS n"),
+        F.expr("sum(value) AS total"),
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+    )
+    group = Window.partitionBy(*group_by)
+    ranked = bands.withColumns(
+        {"running_n": F.sum("n").over(group.orderBy("band")), "total_n": F.sum("n").over(group)}
+    )
+    fences = ", ".join(fence for q in quantiles for fence in _either_side(q, "low", "high"))
+    return ranked.groupBy(*group_by).agg(
+        F.expr("sum(total) / sum(n) AS mean"), F.expr(f"array({fences}) AS fences")
     )
-    fences = f"percentile_approx({column}, array({shares}), {_SKETCH_ACCURACY})"
-    return f"IF(count({column}) >= {_MIN_FENCED_VALUES}, {fences}, NULL)"
 
 
 def snapped_to_fences(quantile_count: int) -> Column:
     """``value`` where it lies between a pair of its ``fences``, otherwise an adjacent fence.
 
     This keeps the order of all values and changes none that a quantile depends on, so the
-    quantiles stay exact while only about one value in a hundred remains to be sorted.
+    quantiles stay exact while few distinct values remain to be sorted.
     """
     last = 2 * quantile_count - 1
     branches = " ".join(
         f"WHEN value <= fences[{low + 1}] THEN greatest(value, fences[{low}])"
         for low in range(0, last, 2)
     )
-    return F.expr(f"CASE WHEN fences IS NULL THEN value {branches} ELSE fences[{last}] END")
+    return F.expr(f"CASE {branches} ELSE fences[{last}] END")
+
+
+def _position(q: float) -> str:
+    return f"{double_literal(q)} * (total_n - 1)"
+
+
+def _either_side(q: float, below: str, above: str) -> tuple[str, str]:
+    """SQL aggregates: ``below`` at the rank just under a quantile, ``above`` at the one over it."""
+    return (
+        f"min(IF(running_n > floor({_position(q)}), {below}, NULL))",
+        f"min(IF(running_n > ceil({_position(q)}), {above}, NULL))",
+    )

@@ -31,19 +31,21 @@ def running_totals(
         amounts: numeric columns without nulls.
         group_by: columns whose values restart the totals. Null is a value like any other.
     """
+    keys = [*group_by, *order_by]
+    in_order = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Range bounds come from a sample, so they are fixed once for both readers below.
-    ranged = checkpoint(
-        df.repartitionByRange(*group_by, *order_by).withColumn(_RANGE, F.spark_partition_id())
-    )
+    ranged = checkpoint(in_order.withColumn(_RANGE, F.spark_partition_id()))
+    ranges = max(ranged.rdd.getNumPartitions(), 1)
     piece = Window.partitionBy(_RANGE, *group_by).orderBy(*order_by)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = ranged.select(
+    # Left to itself the window would hash ranges to tasks, and give some tasks several.
+    totals = ranged.repartitionById(ranges, _RANGE).select(
         "*",
         *(F.sum(name).over(so_far).alias(f"running_{name}") for name in amounts),
         *(F.sum(name).over(whole).alias(f"total_{name}") for name in amounts),
     )
-    if ranged.rdd.getNumPartitions() > 1:
+    if ranges > 1:
         totals = _across_ranges(totals, ranged, amounts, group_by)
     return totals.drop(_RANGE)
 

@@ -66,7 +66,7 @@ def hourly_rates(payments: DataFrame) -> DataFrame:
     return (
         week.join(F.broadcast(rates), ["is_weekend", "hours"], "left")
         .fillna(0, ["n", "frauds"])
-        .selectExpr("*", "try_divide(rate, try_divide(sum(frauds) OVER (), sum(n) OVER ())) AS lift")
+        .selectExpr("*", "try_divide(rate * sum(n) OVER (), sum(frauds) OVER ()) AS lift")
     )
 
 

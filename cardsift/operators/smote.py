@@ -165,9 +165,11 @@ def _new_ids(lines: DataFrame, line_count: int, missing: int) -> DataFrame:
 def _between_parents(name: str, kind: str) -> str:
     """SQL for a feature at ``gap`` of the way from base to neighbour, in the column's own type.
 
-    The cast truncates integers. Card numbers are too long for a double, so the result is clamped.
+    The cast truncates integers.
     """
     base, neighbor = f"base.{quoted(name)}", f"neighbor.{quoted(name)}"
     value = f"CAST(double({base}) + gap * (double({neighbor}) - double({base})) AS {kind})"
-    low, high = f"least({base}, {neighbor})", f"greatest({base}, {neighbor})"
-    return f"least(greatest({value}, {low}), {high}) AS {quoted(name)}"
+    if kind not in ("int", "float", "double"):
+        # A double can't hold every card number, so rounding could step outside the parents' range.
+        value = f"least(greatest({value}, least({base}, {neighbor})), greatest({base}, {neighbor}))"
+    return f"{value} AS {quoted(name)}"

@@ -6,6 +6,7 @@ from cardsift.functions.csv_text import TYPE_PATTERNS
 from cardsift.jobs.merge import PaymentTable
 from cardsift.operators.csv_lines import audit_lines, infer_columns
 from cardsift.operators.drift import repeated_payments, side_by_side
+from cardsift.operators.profile import first_rows
 from cardsift.plans import sql_parts as sql
 from cardsift.plans.tables import CSV_LINES, FEED, TEST, TRAIN, load
 from cardsift.sources.tables import MAX_FILES, write_table
@@ -61,8 +62,7 @@ PARQUET_SINK_SQL = "SELECT * FROM train_transactions"
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five lowest-numbered rows of the training and the test file: the same on every run."""
-    heads = (load(spark, data_dir, table).orderBy("row_id").limit(5) for table in (TRAIN, TEST))
-    return side_by_side(*heads)
+    return side_by_side(*(first_rows(load(spark, data_dir, table), 5) for table in (TRAIN, TEST)))
 
 
 PREVIEW_ROWS_SQL = f"""

@@ -115,7 +115,7 @@ def features(table: str) -> str:
 
 
 def with_ordered_pairs(rows: str, score: str, label: str, key: str = "NULL") -> str:
-    """Rows with ``ordered_pairs``: for a fraud, the honest rows it outscores, ties counting half."""
+    """Rows with ``ordered_pairs``: the honest rows that a fraud outscores, ties counting half."""
     honest = f"count(*) FILTER ({label} = 0)"
     return f"""(
     SELECT *, IF({label} = 1, {honest} OVER (PARTITION BY {key} ORDER BY {score})

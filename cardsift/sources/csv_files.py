@@ -10,9 +10,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines end with LF or CRLF. Large uncompressed files are split among tasks.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    shortened = "string(substr(binary(value), 1, octet_length(value) - 1))"
     return text.selectExpr(
         "_metadata.file_path AS file_name",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        rf"IF(endswith(value, '\r'), {shortened}, value) AS line",
     )
 
 

@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cardsift.schemas import REASON
 
-_PARTITION = StructField("screening", StringType())
+# Writing sorts each task's rows by this column. Being an integer, it gets the fast radix sort.
+_PARTITION = StructField("quarantined", IntegerType())
 
 
 @dataclass(frozen=True)
@@ -41,26 +42,28 @@ class ScreenedTable:
 
     def accepted(self) -> DataFrame:
         """The rows that passed."""
-        return self._read(self.spark.read, "accepted", self.columns)
+        return self._read(self.spark.read, 0, self.columns)
 
     def accepted_stream(self, files_per_batch: int = 1) -> DataFrame:
         """The rows that passed, as a stream that follows the table while it grows."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return self._read(reader, "accepted", self.columns)
+        return self._read(reader, 0, self.columns)
 
     def quarantined(self) -> DataFrame:
         """The rows that were set aside, each with its reason."""
-        return self._read(self.spark.read, "quarantined", StructType([*self.evidence, REASON]))
+        return self._read(self.spark.read, 1, StructType([*self.evidence, REASON]))
 
-    def _read(self, reader, partition: str, schema: StructType) -> DataFrame:
+    def _read(
+        self, reader: DataFrameReader | DataStreamReader, partition: int, schema: StructType
+    ) -> DataFrame:
         rows = reader.schema(StructType([*schema, _PARTITION])).parquet(self.path)
-        return rows.where(f"{_PARTITION.name} = '{partition}'").drop(_PARTITION.name)
+        return rows.where(f"{_PARTITION.name} = {partition}").drop(_PARTITION.name)
 
 
 def without_quarantine(df: DataFrame) -> DataFrame:
     """Leave out the quarantined rows if ``df`` was read from a screened table."""
-    return df.where(f"{_PARTITION.name} = 'accepted'") if _PARTITION.name in df.columns else df
+    return df.where(f"{_PARTITION.name} = 0") if _PARTITION.name in df.columns else df
 
 
 def _with_partition(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_PARTITION.name, F.expr("IF(reason IS NULL, 'accepted', 'quarantined')"))
+    return rows.withColumn(_PARTITION.name, F.expr("int(reason IS NOT NULL)"))

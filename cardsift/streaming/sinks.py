@@ -32,9 +32,8 @@ class KeyedTable:
     """A table with one row per key, which a stream upserts into.
 
     A batch writes only its own rows, and readers pick each key's newest. To keep the number of
-    folders to read small, every ``fan_in``-th batch also absorbs the ``fan_in - 1`` before it, every
-    ``fan_in ** 2``-th the ``fan_in ** 2 - 1`` before it, and so on. A row is thus rewritten a
-    logarithmic number of times, not once per batch.
+    folders to read small, every eighth batch also absorbs the 7 before it, every 64th the 63 before
+    it, and so on. A row is thus rewritten a logarithmic number of times, not once per batch.
 
     Args:
         recency: columns that decide which of a key's rows is newest. The later batch wins a tie.
@@ -62,7 +61,7 @@ class KeyedTable:
         return (self._newest(rows) if len(needed) > 1 else rows).drop("_batch")
 
     def superseded(self) -> list[str]:
-        """The folders that neither a new reader nor a replayed batch needs. None is deleted here."""
+        """The folders that no new reader or replayed batch needs, for a retention job to remove."""
         complete = self._versions.complete()
         last = max(complete, default=-1)
         needed = {*self._needed(last), *self._needed(last - 1)}

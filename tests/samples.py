@@ -115,7 +115,9 @@ def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType = TRANSACTIONS) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[dict], schema: StructType = TRANSACTIONS
+) -> DataFrame:
     """Rows as a DataFrame."""
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
@@ -212,7 +214,7 @@ def _odd_payment(draw: random.Random, row_id: int) -> dict:
 
 
 def _spoil(draw: random.Random, row: dict, oddities: Mapping[str, list], chance: float) -> dict:
-    return row | {name: draw.choice(odd) for name, odd in oddities.items() if draw.random() < chance}
+    return row | {key: draw.choice(odd) for key, odd in oddities.items() if draw.random() < chance}
 
 
 def _odd_csv_lines() -> list[dict]:
@@ -228,7 +230,7 @@ def _odd_csv_lines() -> list[dict]:
             *(csv_line(amt=text) for text in ["$12.5", "12.", ".5", "+1", " 1", "nan", "1d"]),
             *(csv_line(zip=text) for text in ["2147483647", "2147483648", "007", "1.0", "١"]),
             *(csv_line(cc_num=text) for text in ["-9223372036854775808", "9223372036854775808"]),
-            *(csv_line(dob=text) for text in ["2019-02-29", "2020-02-29", "1980-1-2", "0000-01-01"]),
+            *(csv_line(dob=day) for day in ["2019-02-29", "2020-02-29", "1980-1-2", "0000-01-01"]),
             *(csv_line(is_fraud=text) for text in ["1", "1", "2", "yes", "", "1\r"]),
             *(csv_line(trans_date_trans_time=text, is_fraud="1") for text in ODD_TIMES[1:9]),
             csv_line()[:50],

@@ -18,7 +18,8 @@ def words(spark, values):
 
 def test_frequent_first_ties_by_code_point_and_one_code_for_the_unknown(spark, tmp_path):
     # In UTF-16 order the emoji would come before the full-width tilde.
-    Dictionaries.fit(words(spark, ["b", "😀", "～", "", "c", "c", None]), ["k"]).save(str(tmp_path))
+    seen = words(spark, ["b", "😀", "～", "", "c", "c", None])
+    Dictionaries.fit(seen, ["k"]).save(str(tmp_path))
     loaded = Dictionaries.load(spark, str(tmp_path), ["k"])
 
     encoded = loaded.encode(words(spark, ["c", "", "b", "～", "😀", "B", None]))

@@ -1,7 +1,5 @@
 """Batch jobs check their input, account for every row, and can be stopped and run again."""
 
-import json
-
 import pytest
 
 from cardsift.jobs import workflow
@@ -41,9 +39,10 @@ def test_preparing_quarantines_with_a_reason_and_replaces_earlier_output(spark,
 
     assert table.accepted().schema == FEATURE_TABLE
     assert rows_of(table.accepted().select("row_id", "is_fraud")) == [(0, 0), (3, 1)]
-    (_, source, first), (_, _, second) = rows_of(table.quarantined())
-    assert (first, second) == ("missing or invalid label", "missing or non-finite zip")
-    assert json.loads(source)["is_fraud"] == 2
+    assert rows_of(table.quarantined().select("row_id", "zip", "given_label", "reason")) == [
+        (1, 12345, 2, "missing or invalid label"),
+        (2, None, 0, "missing or non-finite zip"),
+    ]
 
 
 def test_later_payments_get_the_training_codes_and_need_no_label(spark, tmp_path):
@@ -53,7 +52,7 @@ def test_later_payments_get_the_training_codes_and_need_no_label(spark, tmp_path
 
     table = prepare_like_training(frame(spark, later), f"{tmp_path}/train", f"{tmp_path}/later")
 
-    assert [code for _, code in rows_of(table.accepted().select("row_id", "job_ix"))] == [1, 1, 1, 0, 2]
+    assert [row.job_ix for row in table.accepted().orderBy("row_id").collect()] == [1, 1, 1, 0, 2]
     assert table.quarantined().isEmpty()
 
 
@@ -81,7 +80,11 @@ def test_merging_again_or_out_of_order_changes_no_payment(spark, payment_table):
     assert rows_of(payment_table.quarantined().select("row_id")) == [(3,)]
 
     payment_table.merge(frame(spark, newer, FEED))
-    assert amounts(payment_table) == [("new", 8, "inserted"), ("t1", None, "updated"), ("t2", 12.5, "kept")]
+    assert amounts(payment_table) == [
+        ("new", 8, "inserted"),
+        ("t1", None, "updated"),
+        ("t2", 12.5, "kept"),
+    ]
     before = rows_of(payment_table.payments().drop("outcome"))
 
     for feed in (newer, stale):

@@ -79,7 +79,8 @@ def test_no_held_out_row_is_a_parent_of_a_row_that_was_learnt(rows, monkeypatch)
     fold_of = dict(assign_folds(rows, (369, 41), 2, seed=12).select("row_id", "fold").collect())
     parent_folds = [{fold_of[parent] for pair in pairs for parent in pair} for pairs in learnt]
     assert sorted(map(sorted, parent_folds)) == [[0], [1]]
-    assert [(s.n_fit, s.n_valid, s.valid_frauds) for s in scores] == [(368, 206, 21), (370, 204, 20)]
+    sizes = [(score.n_fit, score.n_valid, score.valid_frauds) for score in scores]
+    assert sizes == [(368, 206, 21), (370, 204, 20)]
     assert min(score.auc_roc for score in scores) > 0.85
 
 

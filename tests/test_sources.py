@@ -42,7 +42,9 @@ def test_a_local_session_without_a_folder_gets_one(tmp_path, monkeypatch):
     assert [workspace.shared_folder(session)] == chosen == [str(next(tmp_path.iterdir()))]
 
 
-@pytest.mark.parametrize(("partitions", "spread", "files"), [(9, False, 4), (2, False, 2), (2, True, 4)])
+@pytest.mark.parametrize(
+    ("partitions", "spread", "files"), [(9, False, 4), (2, False, 2), (2, True, 4)]
+)
 def test_number_of_files(spark, tmp_path, partitions, spread, files):
     write_table(spark.range(5), str(tmp_path))
 

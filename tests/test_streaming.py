@@ -128,7 +128,7 @@ def test_fraud_monitor_publishes_sorted_growing_counts(spark, tmp_path, registry
     assert all(list(cell) == sorted(cell) for cell in zip(*reports))
 
 
-def test_roc_monitor_after_a_batch_that_died_before_publishing(spark, odd_dir, tmp_path, monkeypatch):
+def test_roc_monitor_after_a_batch_died_unpublished(spark, odd_dir, tmp_path, monkeypatch):
     job, source = monitors.RocMonitor(spark, str(tmp_path)), location(odd_dir, SCORE_LOG)
     exact = areas(load(spark, odd_dir, SCORE_LOG).where("score BETWEEN 0 AND 1")).first()
 

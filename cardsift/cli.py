@@ -13,8 +13,8 @@ from cardsift.jobs.prepare import prepare_like_training, prepare_training, prepa
 from cardsift.jobs.score import score_payments
 from cardsift.jobs.train import refresh_model, train_model
 from cardsift.jobs.workflow import run_workflow
-from cardsift.models.candidates import BOOSTING, CANDIDATES, FOREST, RIDGE, Candidate
-from cardsift.models.selection import TooFewExamples
+from cardsift.models.candidates import BOOSTING, CANDIDATES, FOREST, RIDGE
+from cardsift.models.selection import Search, TooFewExamples
 from cardsift.operators.decisions import decision_quality
 from cardsift.operators.smote import SEED
 from cardsift.plans.catalog import QUERIES
@@ -83,13 +83,7 @@ def _balance(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Cross-validate the candidates and publish the best to a model registry."""
-    selection = train_model(
-        _payments(spark, args.source),
-        args.registry,
-        _candidates(args),
-        balance_folds=args.balance_folds,
-        seed=args.seed,
-    )
+    selection = train_model(_payments(spark, args.source), args.registry, _search(args))
     selection.leaderboard.show(truncate=False)
 
 
@@ -115,10 +109,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Prepare, balance, train, score and report, in one go."""
-    summary = run_workflow(
-        spark, args.train, args.test, args.output, _candidates(args), seed=args.seed
-    )
-    summary.show(vertical=True)
+    run_workflow(spark, args.train, args.test, args.output, _search(args)).show(vertical=True)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -133,6 +124,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a streaming job on a folder of Parquet files."""
     job_class, needs = _STREAMS[args.job]
     job = job_class(spark, args.output, *(getattr(args, name) for name in needs))
+    job.state_partitions = args.state_partitions
     stream = job.start(args.source, every=args.every, files_per_batch=args.files_per_batch)
     stream.awaitTermination()
     job.result().show(truncate=40)
@@ -142,8 +134,9 @@ def _payments(spark: SparkSession, source: str) -> DataFrame:
     return load_transactions(spark, source, new_folder(spark, "landed"))
 
 
-def _candidates(args: Namespace) -> list[Candidate]:
-    return [candidate for candidate in CANDIDATES if candidate.family in args.families]
+def _search(args: Namespace) -> Search:
+    candidates = [candidate for candidate in CANDIDATES if candidate.family in args.families]
+    return Search(candidates, args.balance_folds, args.folds, args.seed, args.parallel_fits)
 
 
 def _show_quarantine(table: ScreenedTable) -> None:
@@ -177,15 +170,14 @@ def _parser() -> ArgumentParser:
     balance = command(_balance, "prepared", "output")
     balance.add_argument("--max-files", type=int, default=MAX_FILES, help="0 sets no limit")
     train = command(_train, "source", "registry")
-    train.add_argument("--balance-folds", action="store_true", help="balance inside each fold")
     refresh = command(_refresh, "history", "feed", "registry")
     refresh.add_argument("--family", choices=_FAMILIES, default=BOOSTING.family)
     command(_score, "source", "model", "output")
     command(_merge, "feed", "table").add_argument(
         "--history", help="first start the table afresh from these transactions"
     )
-    for choosing in (run, train):
-        choosing.add_argument("--families", nargs="+", choices=_FAMILIES, default=list(_FAMILIES))
+    _add_search_options(run)
+    _add_search_options(train)
     for seeded in (run, balance, train, refresh):
         seeded.add_argument("--seed", type=int, default=SEED)
 
@@ -199,6 +191,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_search_options(command: ArgumentParser) -> None:
+    command.add_argument("--families", nargs="+", choices=_FAMILIES, default=list(_FAMILIES))
+    command.add_argument("--balance-folds", action="store_true", help="balance inside each fold")
+    command.add_argument("--folds", type=int, default=Search.folds)
+    command.add_argument("--parallel-fits", type=int, default=Search.parallel_fits)
+
+
 def _add_stream_jobs(stream: ArgumentParser) -> None:
     jobs = stream.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, (job_class, needs) in _STREAMS.items():
@@ -206,4 +205,5 @@ def _add_stream_jobs(stream: ArgumentParser) -> None:
         for location in ("source", "output", *needs):
             job.add_argument(location)
         job.add_argument("--every", help="keep looking for files this often, as in '30 seconds'")
-        job.add_argument("--files-per-batch", type=int)
+        job.add_argument("--files-per-batch", type=int, help="the most files in one batch")
+        job.add_argument("--state-partitions", type=int, help="tasks that share a growing state")

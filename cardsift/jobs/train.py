@@ -1,13 +1,11 @@
 """Train a fraud model and publish it to a registry: a folder of numbered model versions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.models.candidates import CANDIDATES, PARALLEL_FITS, Candidate
+from cardsift.models.candidates import Candidate
 from cardsift.models.examples import training_examples
 from cardsift.models.fraud_model import FraudModel
-from cardsift.models.selection import Selection, select_model
+from cardsift.models.selection import Search, Selection
 from cardsift.operators.encoding import Dictionaries
 from cardsift.operators.features import fit_features
 from cardsift.operators.history import amended_history
@@ -17,29 +15,10 @@ from cardsift.sources.tables import write_table
 from cardsift.sources.versions import Versions
 
 
-def train_model(
-    payments: DataFrame,
-    registry: str,
-    candidates: Sequence[Candidate] = CANDIDATES,
-    *,
-    balance_folds: bool = False,
-    seed: int = SEED,
-    parallel_fits: int = PARALLEL_FITS,
-) -> Selection:
-    """Prepare and balance the payments, pick the best candidate, and publish it as a new version.
-
-    Args:
-        balance_folds: balance inside each fold rather than before the folds are cut. It costs more,
-            but the leaderboard then shows what to expect on new data.
-    """
+def train_model(payments: DataFrame, registry: str, search: Search = Search()) -> Selection:
+    """Prepare and balance the payments, pick the best candidate and publish it as a new version."""
     dictionaries, features = fit_features(conform(payments, TRANSACTIONS, "the training input"))
-    selection = select_model(
-        features if balance_folds else smote(features, seed=seed),
-        candidates,
-        balance_folds=balance_folds,
-        seed=seed,
-        parallel_fits=parallel_fits,
-    )
+    selection = search.select(features)
     with Versions(payments.sparkSession, registry).publish() as folder:
         save_selection(selection, dictionaries, folder)
     return selection

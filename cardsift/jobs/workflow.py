@@ -18,30 +18,23 @@ version and replaces what it holds.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.concurrency import in_parallel
 from cardsift.jobs.balance import balance_features
 from cardsift.jobs.ingest import load_transactions
 from cardsift.jobs.prepare import prepare_like_training, prepare_training, saved_dictionaries
 from cardsift.jobs.train import save_selection
-from cardsift.models.candidates import CANDIDATES, Candidate, in_parallel
-from cardsift.models.selection import select_model
+from cardsift.models.selection import Search
 from cardsift.operators.curves import roc_points
 from cardsift.operators.decisions import decision_quality, held_out_summary, reconcile
-from cardsift.operators.smote import SEED
 from cardsift.sources.tables import write_table
 from cardsift.sources.versions import Versions
 
 
 def run_workflow(
-    spark: SparkSession,
-    train: str,
-    test: str,
-    output: str,
-    candidates: Sequence[Candidate] = CANDIDATES,
-    *,
-    seed: int = SEED,
+    spark: SparkSession, train: str, test: str, output: str, search: Search = Search()
 ) -> DataFrame:
     """Run every step on a training and a test location, each CSV or Parquet.
 
@@ -54,27 +47,30 @@ def run_workflow(
 
         features = prepare_training(training, f"{run}/train").accepted()
         prepare_like_training(held_out, f"{run}/train", f"{run}/test")
-        balanced = balance_features(features, f"{run}/balanced", max_files=None, seed=seed)
+        balanced = balance_features(features, f"{run}/balanced", max_files=None, seed=search.seed)
 
-        selection = select_model(balanced, candidates, seed=seed)
+        selection = search.select(features, balanced)
         model = save_selection(selection, saved_dictionaries(spark, f"{run}/train"), f"{run}/model")
         scored = write_table(model.score(held_out), f"{run}/scored")
 
-        def summary(rows: DataFrame) -> DataFrame:
-            return held_out_summary(rows).select(
-                F.lit(features.count()).cast("bigint").alias("train_rows"),
-                F.lit(balanced.count()).cast("bigint").alias("balanced_rows"),
-                F.lit(selection.winner.family).alias("best_family"),
-                "*",
-            )
-
-        reports = {
-            "summary": summary,
-            "money": reconcile,
-            "confusion": decision_quality,
-            "roc": roc_points,
-        }
-        written = in_parallel(
-            spark, lambda name: write_table(reports[name](scored), f"{run}/reports/{name}"), reports
-        )
-    return written[0]
+        facts = [
+            F.lit(features.count()).cast("bigint").alias("train_rows"),
+            F.lit(balanced.count()).cast("bigint").alias("balanced_rows"),
+            F.lit(selection.winner.family).alias("best_family"),
+        ]
+        return _write_reports(scored, facts, f"{run}/reports")
+
+
+def _write_reports(scored: DataFrame, facts: Sequence[Column], folder: str) -> DataFrame:
+    """Write all reports side by side, and return the summary, which starts with ``facts``."""
+    reports = {
+        "summary": lambda rows: held_out_summary(rows).select(*facts, "*"),
+        "money": reconcile,
+        "confusion": decision_quality,
+        "roc": roc_points,
+    }
+
+    def write(name: str) -> DataFrame:
+        return write_table(reports[name](scored), f"{folder}/{name}")
+
+    return in_parallel(scored.sparkSession, write, reports, len(reports))[0]

@@ -1,15 +1,10 @@
 """The classifiers that compete to become the fraud model."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.sql import SparkSession
 
 from cardsift.operators.smote import SEED
 
@@ -20,9 +15,6 @@ PARALLEL_FITS = 6
 REG_PARAMS = (0.01, 0.5, 1.5)
 ELASTIC_NETS = (0.0, 0.09, 1.0)
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 @dataclass(frozen=True)
 class Candidate:
@@ -52,19 +44,3 @@ FOREST = Candidate("forest")
 BOOSTING = Candidate("boosting")
 # A candidate's id is its position here.
 CANDIDATES = (*LOGISTIC_GRID, FOREST, BOOSTING)
-
-
-def in_parallel(
-    spark: SparkSession,
-    work: Callable[[Item], Result],
-    items: Iterable[Item],
-    at_once: int = PARALLEL_FITS,
-) -> list[Result]:
-    """Do ``work`` for each item with several Spark jobs in flight, and keep the items' order.
-
-    A fit is a long chain of short jobs that leaves executors idle in between; others fill the gaps.
-    """
-    with ThreadPoolExecutor(at_once) as pool:
-        # Wrapping each call apart gives each its own copy of the caller's job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]

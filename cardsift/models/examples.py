@@ -41,7 +41,7 @@ def training_examples(rows: DataFrame, count: int | None = None) -> DataFrame:
     Args:
         count: the number of rows, if it is known.
     """
-    partitions = _partition_count(rows.count() if count is None else count)
+    partitions = tasks_for(rows.count() if count is None else count)
     place = row_hash(seed=0)
     return checkpoint(as_examples(rows.repartition(partitions, place).sortWithinPartitions(place)))
 
@@ -66,7 +66,7 @@ def predict(classifier: Transformer, rows: DataFrame, usable: str = "true") -> D
     )
 
 
-def _partition_count(rows: int) -> int:
-    """A fit runs hundreds of short jobs, so small sets get few tasks and large sets full ones."""
+def tasks_for(rows: int) -> int:
+    """The tasks per job of a fit. It runs hundreds of jobs, so a small set gets only a few."""
     modest = 2 ** round(math.log2(max(math.sqrt(rows) / 128, 1)))
     return max(modest, math.ceil(rows / _MAX_ROWS_PER_TASK))

@@ -10,6 +10,7 @@ from cardsift.models.examples import predict
 from cardsift.operators.encoding import Dictionaries
 from cardsift.operators.features import with_reason
 from cardsift.schemas import SCORED
+from cardsift.sources.filesystem import exists
 from cardsift.sources.versions import Versions
 
 
@@ -36,9 +37,12 @@ class FraudModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """Open a saved model. If ``path`` is a registry of versions, open its newest."""
-        versions = Versions(spark, path)
-        if (newest := versions.latest()) is not None:
-            path = versions.folder(newest)
+        """Open a saved model. If ``path`` is a registry of versions, open its newest.
+
+        Raises:
+            FileNotFoundError: if it is neither.
+        """
+        if not exists(spark, f"{path}/classifier"):
+            path = Versions(spark, path).latest_folder()
         [classifier] = PipelineModel.load(f"{path}/classifier").stages
         return cls(Dictionaries.load(spark, f"{path}/dictionaries"), classifier)

@@ -12,8 +12,9 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.concurrency import in_parallel
 from cardsift.functions.sql_text import double_literal
-from cardsift.models.candidates import LOGISTIC_GRID, Candidate, in_parallel
+from cardsift.models.candidates import LOGISTIC_GRID, PARALLEL_FITS, Candidate
 from cardsift.models.examples import predict, training_examples
 from cardsift.schemas import LABEL, MODEL_FEATURES
 from cardsift.sources.tables import small_table
@@ -60,7 +61,7 @@ def fit_to_convergence(rows: DataFrame, candidates: Sequence[Candidate]) -> list
         estimator = candidate.estimator().setTol(1e-10).setMaxIter(1_000)
         return LogisticFit(n, centre, estimator.fit(examples))
 
-    return in_parallel(rows.sparkSession, fit, candidates)
+    return in_parallel(rows.sparkSession, fit, candidates, PARALLEL_FITS)
 
 
 def coefficient_table(

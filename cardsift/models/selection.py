@@ -5,8 +5,10 @@ draws folds that depend on the partitioning, and runs its folds one after anothe
 """
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -16,16 +18,15 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsift.models.candidates import CANDIDATES, PARALLEL_FITS, Candidate, in_parallel
-from cardsift.models.examples import as_examples, row_hash, training_examples
+from cardsift.concurrency import in_parallel
+from cardsift.models.candidates import BOOSTING, CANDIDATES, PARALLEL_FITS, Candidate
+from cardsift.models.examples import as_examples, row_hash, tasks_for, training_examples
 from cardsift.operators.profile import class_sizes
 from cardsift.operators.smote import SEED, smote
 from cardsift.schemas import FEATURE_TABLE, LABEL
 from cardsift.sources.tables import small_table
 from cardsift.sources.workspace import materialize
 
-FOLDS = 2
-
 _ROWS_PER_DECK = 500_000
 
 
@@ -33,7 +34,7 @@ class TooFewExamples(ValueError):
     """A class has too few rows to be present in every fold."""
 
 
-class FoldScore(NamedTuple):
+class _FoldScore(NamedTuple):
     """How one candidate, fitted on ``n_fit`` rows of the other folds, did on one fold."""
 
     candidate_id: int
@@ -74,102 +75,114 @@ def assign_folds(rows: DataFrame, sizes: Sequence[int], folds: int, seed: int) -
     return rows.withColumn("fold", (F.row_number().over(deck) - 1) % folds)
 
 
-def cross_validate(
-    rows: DataFrame,
-    candidates: Sequence[Candidate] = CANDIDATES,
-    *,
-    balance_folds: bool = False,
-    folds: int = FOLDS,
-    seed: int = SEED,
-    parallel_fits: int = PARALLEL_FITS,
-) -> list[FoldScore]:
-    """Fit each candidate with each fold held out, and measure its exact ROC area on that fold.
-
-    Args:
-        rows: labelled feature rows.
-        balance_folds: balance the real ``rows`` of each fit with SMOTE, from those rows alone. Rows
-            balanced beforehand flatter every candidate, because a held-out fraud is then a parent
-            of rows that were learnt.
-
-    Raises:
-        TooFewExamples: if a fold would lack a class, or the two rows of it that balancing needs.
+@dataclass(frozen=True)
+class Search:
+    """How candidates are compared. Its methods take the real, unbalanced feature rows.
+
+    Attributes:
+        balance_folds: balance the rows of each fit from those rows alone, instead of balancing
+            first and cutting the folds afterwards. It costs more, but the figures then hold up on
+            new data, because no held-out fraud is a parent of rows that were learnt.
     """
-    spark = rows.sparkSession
-    sizes = class_sizes(rows)
-    per_fold = 2 if balance_folds else 1
-    if min(sizes) < folds * per_fold:
-        raise TooFewExamples(
-            f"each of {folds} folds needs at least {per_fold} row(s) of both classes, "
-            f"but there are {sizes[0]} honest and {sizes[1]} fraud rows"
+
+    candidates: Sequence[Candidate] = CANDIDATES
+    balance_folds: bool = False
+    folds: int = 2
+    seed: int = SEED
+    parallel_fits: int = PARALLEL_FITS
+
+    def cross_validate(self, rows: DataFrame) -> DataFrame:
+        """Each candidate's exact ROC area on each fold, when fitted on the other folds.
+
+        Raises:
+            TooFewExamples: if a fold would lack a class, or the two rows of it that SMOTE needs.
+        """
+        if not self.balance_folds:
+            rows = smote(rows, seed=self.seed)
+        return small_table(
+            rows.sparkSession,
+            self._fold_scores(rows, self._checked_sizes(rows)),
+            "candidate_id int, fold int, family string, n_fit bigint, n_valid bigint, "
+            "valid_frauds bigint, auc_roc double",
         )
-    without_lineage = rows.select(FEATURE_TABLE.names)
-    folded = materialize(assign_folds(without_lineage, sizes, folds, seed), "folds")
 
-    def split(fold: int) -> _Split:
+    def select(self, rows: DataFrame, balanced: DataFrame | None = None) -> Selection:
+        """Cross-validate, and refit the candidate with the best mean area on all balanced rows.
+
+        The earlier candidate wins a tie.
+
+        Args:
+            balanced: ``rows`` after SMOTE, if the caller has them already.
+        """
+        spark = rows.sparkSession
+        if balanced is None:
+            balanced = smote(rows, seed=self.seed)
+        to_fold = rows if self.balance_folds else balanced
+        sizes = self._checked_sizes(to_fold)
+        count = 2 * max(sizes)
+        examples = cache(lambda: training_examples(balanced, count))
+        refit = cache(lambda candidate: candidate.estimator(self.seed).fit(examples()))
+
+        steps = [lambda: self._fold_scores(to_fold, sizes)]
+        # Boosting usually wins and is by far the longest chain of jobs. While those jobs are too
+        # small to fill the cluster, refitting it in advance takes next to no extra time.
+        cores = spark.sparkContext.defaultParallelism
+        if BOOSTING in self.candidates and self.parallel_fits > 1 and tasks_for(count) <= cores:
+            steps.append(lambda: refit(BOOSTING))
+        scores = in_parallel(spark, operator.call, steps, len(steps))[0]
+
+        means = [
+            fmean(score.auc_roc for score in scores if score.candidate_id == number)
+            for number in range(len(self.candidates))
+        ]
+        winner = self.candidates[means.index(max(means))]
+        return Selection(winner, refit(winner), self._leaderboard(spark, means))
+
+    def _checked_sizes(self, rows: DataFrame) -> tuple[int, int]:
+        honest, frauds = class_sizes(rows)
+        per_fold = 2 if self.balance_folds else 1
+        if min(honest, frauds) < self.folds * per_fold:
+            raise TooFewExamples(
+                f"each of {self.folds} folds needs at least {per_fold} row(s) of both classes, "
+                f"but there are {honest} honest and {frauds} fraud rows"
+            )
+        return honest, frauds
+
+    def _fold_scores(self, rows: DataFrame, sizes: tuple[int, int]) -> list[_FoldScore]:
+        spark, folds = rows.sparkSession, range(self.folds)
+        without_lineage = rows.select(FEATURE_TABLE.names)
+        folded = materialize(assign_folds(without_lineage, sizes, self.folds, self.seed), "folds")
+        splits = in_parallel(spark, partial(self._split, folded, sizes), folds, self.parallel_fits)
+
+        def fit_and_measure(trial: tuple[int, int]) -> _FoldScore:
+            number, fold = trial
+            candidate, (fit, valid, *counts) = self.candidates[number], splits[fold]
+            scored = candidate.estimator(self.seed).fit(fit).transform(valid)
+            area = BinaryClassificationEvaluator(numBins=0).evaluate(scored)
+            return _FoldScore(number, fold, candidate.family, *counts, area)
+
+        # The trees stand last and take longest, so they start first.
+        trials = product(reversed(range(len(self.candidates))), folds)
+        return sorted(in_parallel(spark, fit_and_measure, trials, self.parallel_fits))
+
+    def _split(self, folded: DataFrame, sizes: tuple[int, int], fold: int) -> _Split:
         held_out, others = folded.where(f"fold = {fold}"), folded.where(f"fold != {fold}")
         honest, frauds = class_sizes(held_out)
-        left = (sizes[0] - honest, sizes[1] - frauds)
-        n_fit = 2 * max(left) if balance_folds else sum(left)
-        fit = training_examples(smote(others, seed=seed) if balance_folds else others, n_fit)
+        n_fit = sum(sizes) - honest - frauds
+        if self.balance_folds:
+            others = smote(others, seed=self.seed)
+            n_fit = 2 * max(sizes[0] - honest, sizes[1] - frauds)
+        fit = training_examples(others, n_fit)
         return _Split(fit, as_examples(held_out), n_fit, honest + frauds, frauds)
 
-    splits = in_parallel(spark, split, range(folds), parallel_fits)
-
-    def judge(trial: tuple[int, int]) -> FoldScore:
-        candidate, (fit, valid, *counts) = candidates[trial[0]], splits[trial[1]]
-        scored = candidate.estimator(seed).fit(fit).transform(valid)
-        area = BinaryClassificationEvaluator(numBins=0).evaluate(scored)
-        return FoldScore(*trial, candidate.family, *counts, area)
-
-    # The trees stand last and take longest, so they start first.
-    trials = product(reversed(range(len(candidates))), range(folds))
-    return sorted(in_parallel(spark, judge, trials, parallel_fits))
-
-
-def fold_table(spark: SparkSession, scores: Sequence[FoldScore]) -> DataFrame:
-    """The result of :func:`cross_validate` as a table."""
-    return small_table(
-        spark,
-        scores,
-        "candidate_id int, fold int, family string, n_fit bigint, n_valid bigint, "
-        "valid_frauds bigint, auc_roc double",
-    )
-
-
-def select_model(
-    rows: DataFrame,
-    candidates: Sequence[Candidate] = CANDIDATES,
-    *,
-    balance_folds: bool = False,
-    folds: int = FOLDS,
-    seed: int = SEED,
-    parallel_fits: int = PARALLEL_FITS,
-) -> Selection:
-    """Run :func:`cross_validate` and refit the candidate with the best mean area on all rows.
-
-    The earlier candidate wins a tie.
-    """
-    scores = cross_validate(
-        rows,
-        candidates,
-        balance_folds=balance_folds,
-        folds=folds,
-        seed=seed,
-        parallel_fits=parallel_fits,
-    )
-    means = [
-        fmean(score.auc_roc for score in scores if score.candidate_id == number)
-        for number in range(len(candidates))
-    ]
-    best, worst = means.index(max(means)), means.index(min(means))
-    leaderboard = small_table(
-        rows.sparkSession,
-        [
-            (number, c.family, c.reg_param, c.elastic_net, mean, number == best, number == worst)
-            for number, (c, mean) in enumerate(zip(candidates, means))
-        ],
-        "candidate_id int, family string, reg_param double, elastic_net double, mean_auc double, "
-        "is_best boolean, is_worst boolean",
-    )
-    examples = training_examples(smote(rows, seed=seed) if balance_folds else rows)
-    return Selection(candidates[best], candidates[best].estimator(seed).fit(examples), leaderboard)
+    def _leaderboard(self, spark: SparkSession, means: list[float]) -> DataFrame:
+        best, worst = means.index(max(means)), means.index(min(means))
+        return small_table(
+            spark,
+            [
+                (at, c.family, c.reg_param, c.elastic_net, mean, at == best, at == worst)
+                for at, (c, mean) in enumerate(zip(self.candidates, means))
+            ],
+            "candidate_id int, family string, reg_param double, elastic_net double, "
+            "mean_auc double, is_best boolean, is_worst boolean",
+        )

@@ -66,7 +66,7 @@ def code_drift(
 
 
 def repeated_payments(train: DataFrame, test: DataFrame) -> DataFrame:
-    """The payment references that occur more than once, within one table or across both."""
+    """The ``trans_num`` values that occur more than once, within one table or across both."""
     return (
         side_by_side(train, test)
         .where("trans_num IS NOT NULL")

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.sql_text import quoted, text_literal
 from cardsift.operators.running import running_totals
-from cardsift.schemas import CATEGORICALS, ROW_ID
-from cardsift.sources.tables import write_table
+from cardsift.schemas import CATEGORICALS, DICTIONARIES, ROW_ID
+from cardsift.sources.tables import read_table, write_table
 from cardsift.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 32 << 20
 
-_SCHEMA = "col_name string, value string, n bigint, code double"
 # What an entry takes in a broadcast hash table besides its text.
 _ENTRY_OVERHEAD = 48
 
@@ -74,7 +73,7 @@ class Dictionaries:
     @classmethod
     def load(cls, spark: SparkSession, path: str, columns: Sequence[str] = CATEGORICALS) -> Self:
         """Open dictionaries that :meth:`save` wrote."""
-        return cls(spark.read.schema(_SCHEMA).parquet(path), columns)
+        return cls(read_table(spark, path, DICTIONARIES), columns)
 
     def save(self, path: str) -> None:
         """Replace the dictionaries at ``path``."""

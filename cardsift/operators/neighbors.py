@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, PandasCogroupedOps, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.numeric import is_finite_sql
@@ -86,16 +86,16 @@ def nearest_neighbors(
     # The hash adds nothing to the grouping, but sorts much faster than an array.
     copy_number = F.row_number().over(Window.partitionBy(F.hash("point"), "point").orderBy("id"))
     candidates = checkpoint(placed.withColumn("copy", copy_number).where(f"copy <= {k + 1}"))
-    slice_rows = 3 * rows // (2 * cells) + 1
+    tasks, slice_rows = _task_count(spark, cells), 3 * rows // (2 * cells) + 1
 
     at_home = checkpoint(
-        _group_by_cell(placed, candidates, cells, slice_rows).applyInArrow(
+        _group_by_cell(placed, candidates, tasks, slice_rows).applyInArrow(
             lambda own, others: _search_home(own, others, KdTree(*tree.value), k, slack),
             f"{_FINDS}, point array<double>, reach double, cells array<int>",
         )
     )
     visitors = at_home.select("id", "point", "reach", F.explode("cells").alias("cell"))
-    abroad = _group_by_cell(visitors, candidates, cells, slice_rows).applyInArrow(
+    abroad = _group_by_cell(visitors, candidates, tasks, slice_rows).applyInArrow(
         lambda guests, hosts: _search(guests, hosts, weights, k, slack, guests["reach"])[0], _FINDS
     )
 
@@ -127,6 +127,12 @@ def _cell_count(rows: int, cell_rows: int, cores: int) -> int:
     return min(wanted, _MAX_CELLS)
 
 
+def _task_count(spark: SparkSession, cells: int) -> int:
+    """Spare tasks while cells are few, so two rarely share one; beyond that they take turns."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(4 * cells, max(4 * spark.sparkContext.defaultParallelism, usual))
+
+
 def _fit_cells(points: DataFrame, rows: int, cells: int, weights: np.ndarray) -> KdTree:
     """A tree with about ``cells`` leaves. The sample decides where work is done, not its result."""
     share = min(cells * _SAMPLE_PER_CELL / max(rows, 1), 1.0)
@@ -135,7 +141,7 @@ def _fit_cells(points: DataFrame, rows: int, cells: int, weights: np.ndarray) ->
 
 
 def _group_by_cell(
-    searchers: DataFrame, candidates: DataFrame, cells: int, slice_rows: int
+    searchers: DataFrame, candidates: DataFrame, tasks: int, slice_rows: int
 ) -> PandasCogroupedOps:
     """Pair each cell's candidates with its searchers, in slices of at most about ``slice_rows``."""
     # One row per cell.
@@ -148,9 +154,7 @@ def _group_by_cell(
     in_every_slice = candidates.join(slices, "cell").selectExpr(
         "id AS id", "point AS point", "cell AS cell", "explode(sequence(0, slices - 1)) AS slice"
     )
-    # A stated task count keeps Spark from merging these small but CPU-heavy partitions, and a
-    # generous one makes it rare for two cells to hash to the same task.
-    tasks = 4 * cells if cells > 1 else 1
+    # A stated task count keeps Spark from merging these small but CPU-heavy partitions.
     left, right = (
         side.repartition(tasks, "cell", "slice").groupBy("cell", "slice")
         for side in (in_one_slice, in_every_slice)

@@ -77,13 +77,15 @@ def smote(
         minority, distance_columns or features, k=k, id_col=id_col, scaled=scaled
     ).withColumnRenamed(id_col, "base_id")
     parents = minority.selectExpr(f"bigint({quoted(id_col)}) AS id", "struct(*) AS parent")
-    is_small = rare * len(features) <= broadcast_values
-    lines = _numbered_lines(neighbors, parents, rare, k, seed)
-    lines = _with_neighbor_rows(lines.where(f"line < {missing}"), parents, is_small)
+    lines = _with_neighbor_rows(neighbors, parents, rare * len(features) <= broadcast_values)
+    # A line grows into many rows, so tasks are sized by what they write, not by what they read.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(missing / _MAX_ROWS_PER_TASK), min(cores, missing // _MIN_ROWS_PER_TASK))
+    lines = _numbered_lines(lines.repartition(tasks, "base_id"), parents, rare, k, seed)
 
     kinds = dict(df.dtypes)
     synthetic = (
-        _new_ids(lines, rare * k, missing)
+        _new_ids(lines, rare * k, missing, tasks)
         .withColumn("gap", F.expr(f"shiftrightunsigned(xxhash64({seed:d}L, id), 11) / {1 << 53}L"))
         .selectExpr(
             f"id AS {quoted(id_col)}",
@@ -111,11 +113,26 @@ def balanced_profile(
     real_values = finite_values(balanced.where("NOT is_synthetic"), features, [label])
     real = per_column(real_values, features, [label], n_real="count({c})", mean_real="avg({c})")
     # One row per class and feature.
-    return F.broadcast(real).join(describe(balanced, features, label), [label, "col_name"])
+    both = F.broadcast(real).join(describe(balanced, features, label), [label, "col_name"])
+    # Where nothing was added, the two means must not differ even by the order of summation.
+    return both.withColumn("mean", F.expr("IF(n = n_real, mean_real, mean)"))
+
+
+def _with_neighbor_rows(lines: DataFrame, parents: DataFrame, is_small: bool) -> DataFrame:
+    """Attach each line's ``neighbor`` row."""
+    rows = parents.selectExpr("id AS neighbor_id", "parent AS neighbor")
+    if is_small:
+        return lines.join(F.broadcast(rows), "neighbor_id")
+    # All copies of a repeated payment share the same few neighbours, so lines of no length are
+    # salted, and a neighbour's row is repeated once for each salt that asks for it.
+    salt = F.expr(f"IF(distance = 0, pmod(xxhash64(base_id), {_SALTS}), 0)")
+    salted = checkpoint(lines.withColumn("salt", salt))
+    asked_for = salted.select("neighbor_id", "salt").distinct().join(rows, "neighbor_id")
+    return salted.join(asked_for, ["neighbor_id", "salt"]).drop("salt")
 
 
 def _numbered_lines(
-    neighbors: DataFrame, parents: DataFrame, rare: int, k: int, seed: int
+    lines: DataFrame, parents: DataFrame, rare: int, k: int, seed: int
 ) -> DataFrame:
     """Number the lines from 0 to ``rare * k - 1`` and attach each one's ``base`` row.
 
@@ -126,40 +143,28 @@ def _numbered_lines(
         "id AS base_id", "parent AS base", f"xxhash64({seed:d}L, 'base', id) AS draw", "1 AS bases"
     )
     bases = running_totals(shuffled, ["draw", "base_id"], ["bases"])
-    return neighbors.join(bases, "base_id").selectExpr(
+    return lines.join(bases, "base_id").selectExpr(
         f"running_bases - 1 + {rare}L * pmod(pmod(draw, {k}) + neighbor_rank, {k}) AS line",
         "base_id",
         "base",
         "neighbor_id",
-        "distance",
+        "neighbor",
     )
 
 
-def _with_neighbor_rows(lines: DataFrame, parents: DataFrame, is_small: bool) -> DataFrame:
-    """Attach each line's ``neighbor`` row."""
-    rows = parents.selectExpr("id AS neighbor_id", "parent AS neighbor")
-    if is_small:
-        return lines.join(F.broadcast(rows), "neighbor_id")
-    # All copies of a repeated payment share the same few neighbours, so lines of no length are
-    # salted, and a neighbour's row is repeated once for each salt that asks for it.
-    salt = F.expr(f"IF(distance = 0, pmod(xxhash64(base_id), {_SALTS}), 0)")
-    salted = checkpoint(lines.withColumn("salt", salt))
-    asked_for = salted.select("neighbor_id", "salt").distinct().join(rows, "neighbor_id")
-    return salted.join(asked_for, ["neighbor_id", "salt"]).drop("salt")
-
-
-def _new_ids(lines: DataFrame, line_count: int, missing: int) -> DataFrame:
+def _new_ids(lines: DataFrame, line_count: int, missing: int, tasks: int) -> DataFrame:
     """Deal the ids 0 to ``missing - 1`` out to the lines in turn, one row per ``id``.
 
-    A line's ids are first cut into runs. The runs are spread over tasks before they are expanded,
-    so even two frauds among billions of payments keep the whole cluster busy.
+    A line with very many ids hands them to several tasks, in runs, so even two frauds among
+    billions of payments keep the whole cluster busy.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(missing / _MAX_ROWS_PER_TASK), min(cores, missing // _MIN_ROWS_PER_TASK))
     run_span, last = line_count * _ROWS_PER_RUN, missing - 1
-    runs = lines.withColumn("start", F.expr(f"explode(sequence(line, {last}L, {run_span}L))"))
+    starts = F.expr(f"explode(sequence(line, {last}L, {run_span}L))")
+    runs = lines.where(f"line <= {last}").withColumn("start", starts)
+    if missing > run_span:
+        runs = runs.repartition(tasks, "start")
     ids = f"sequence(start, least(start + {run_span - 1}L, {last}L), {line_count}L)"
-    return checkpoint(runs.repartition(tasks, "start")).withColumn("id", F.expr(f"explode({ids})"))
+    return checkpoint(runs).withColumn("id", F.expr(f"explode({ids})"))
 
 
 def _between_parents(name: str, kind: str) -> str:

@@ -58,6 +58,16 @@ TRANSACTIONS = StructType(
 # Messages of the live feed. Here row_id numbers the message, and a redelivery repeats it.
 FEED = StructType([*TRANSACTIONS, StructField("sent_at", TimestampNTZType())])
 
+# The count and code of each value of each text column.
+DICTIONARIES = StructType(
+    [
+        StructField("col_name", StringType()),
+        StructField("value", StringType()),
+        StructField("n", LongType()),
+        StructField("code", DoubleType()),
+    ]
+)
+
 FEATURE_TABLE = StructType(
     [
         TRANSACTIONS[ROW_ID],

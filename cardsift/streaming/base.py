@@ -46,10 +46,15 @@ class StreamJob(ABC):
     """A stream from a Parquet folder to ``output``, which also holds its checkpoint.
 
     Starting a job again with the same ``output`` resumes it where it stopped.
+
+    Attributes:
+        state_partitions: how many tasks share a growing state. The first start fixes it for good,
+            by default at two per core.
     """
 
     input_schema: StructType
     state = State.NONE
+    state_partitions: int | None = None
     files_per_batch = 1
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -91,10 +96,14 @@ class StreamJob(ABC):
         if self.state is State.BOUNDED:
             # Only partial counts are shuffled, while every state partition writes a file per batch.
             return {_PARTITIONS: "2"}
-        if self.state is State.GROWING and self.spark.conf.get(_STATE_STORE, None) is None:
-            # The default store keeps all state on the executors' heaps.
-            return _ROCKSDB
-        return {}
+        if self.state is State.NONE:
+            return {}
+        # A number of partitions that suits a large batch job would be far too many for each batch.
+        usual = int(self.spark.conf.get(_PARTITIONS))
+        cores = self.spark.sparkContext.defaultParallelism
+        settings = {_PARTITIONS: str(self.state_partitions or min(usual, max(2 * cores, 16)))}
+        # The default store keeps all state on the executors' heaps.
+        return settings if self.spark.conf.get(_STATE_STORE, None) else settings | _ROCKSDB
 
 
 @contextmanager

@@ -21,9 +21,10 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str | Path) -> None:
     """The result has the columns, types and rows of a DuckDB statement."""
-    actual, expected = result.toArrow(), pa.table(duck(data_dir).sql(sql))
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = pa.table(duck(data_dir).sql(sql))
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [
         (f.name, _kind(f.type)) for f in expected.schema
     ]

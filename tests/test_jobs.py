@@ -7,6 +7,7 @@ from cardsift.jobs.merge import PaymentTable
 from cardsift.jobs.prepare import prepare_like_training, prepare_training
 from cardsift.models.candidates import RIDGE
 from cardsift.models.fraud_model import FraudModel
+from cardsift.models.selection import Search
 from cardsift.operators.history import amended_history
 from cardsift.schemas import FEATURE_TABLE, FEED, SchemaError
 from cardsift.sources import filesystem
@@ -135,11 +136,11 @@ def test_workflow_from_csv_and_parquet_after_a_stop(spark, tmp_path, monkeypatch
     runs = Versions(spark, locations[2])
 
     with monkeypatch.context() as patched, pytest.raises(Stopped):
-        patched.setattr(workflow, "select_model", stop)
-        workflow.run_workflow(spark, *locations, [RIDGE])
+        patched.setattr(workflow, "save_selection", stop)
+        workflow.run_workflow(spark, *locations, Search([RIDGE]))
     assert runs.complete() == []
 
-    [summary] = workflow.run_workflow(spark, *locations, [RIDGE]).collect()
+    [summary] = workflow.run_workflow(spark, *locations, Search([RIDGE])).collect()
 
     def count(part):
         return spark.read.parquet(f"{runs.latest_folder()}/{part}").count()

@@ -9,7 +9,7 @@ from cardsift.models import selection
 from cardsift.models.candidates import CANDIDATES, FOREST, RIDGE
 from cardsift.models.examples import predict, training_examples
 from cardsift.models.fraud_model import FraudModel
-from cardsift.models.selection import TooFewExamples, assign_folds, cross_validate
+from cardsift.models.selection import Search, TooFewExamples, assign_folds
 from cardsift.operators.curves import areas
 from cardsift.operators.encoding import Dictionaries
 from cardsift.operators.smote import smote
@@ -44,7 +44,7 @@ def registry(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def trained(payments, registry):
-    return train_model(payments, registry, [LASSO, RIDGE, LASSO, RIDGE], balance_folds=True)
+    return train_model(payments, registry, Search([LASSO, RIDGE, LASSO, RIDGE], balance_folds=True))
 
 
 def test_folds_split_each_class_evenly_however_rows_are_partitioned(rows):
@@ -62,7 +62,7 @@ def test_too_few_frauds_for_the_folds_is_an_error(rows, frauds, balance_folds):
     few = rows.where(f"is_fraud = 0 OR row_id < {10 * frauds}")
 
     with pytest.raises(TooFewExamples, match=f"369 honest and {frauds} fraud rows"):
-        cross_validate(few, [RIDGE], balance_folds=balance_folds)
+        Search([RIDGE], balance_folds).cross_validate(few)
 
 
 def test_no_held_out_row_is_a_parent_of_a_row_that_was_learnt(rows, monkeypatch):
@@ -74,7 +74,7 @@ def test_no_held_out_row_is_a_parent_of_a_row_that_was_learnt(rows, monkeypatch)
         return balanced
 
     monkeypatch.setattr(selection, "smote", recording_smote)
-    scores = cross_validate(rows, [RIDGE], balance_folds=True)
+    scores = Search([RIDGE], balance_folds=True).cross_validate(rows).collect()
 
     fold_of = dict(assign_folds(rows, (369, 41), 2, seed=12).select("row_id", "fold").collect())
     parent_folds = [{fold_of[parent] for pair in pairs for parent in pair} for pairs in learnt]

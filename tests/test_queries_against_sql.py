@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB returns, on usual, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardsift.plans import balancing, evaluation, features, loading, profiling, segments, streams
@@ -61,18 +63,26 @@ PAIRS = [
     (streams.stream_latest_transactions, streams.STREAM_LATEST_TRANSACTIONS_SQL),
 ]
 
-pytestmark = pytest.mark.parametrize(
-    ("query", "sql"), PAIRS, ids=[query.__name__ for query, _ in PAIRS]
-)
+
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
-def test_usual_tables(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def results(spark, folder, odd_dir):
+    """All queries run side by side, which is several times faster than one after another."""
+    session = spark.newSession()
+    # The odd tables stay split over many tasks, as they would be on a cluster.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", folder != odd_dir)
 
+    def run(query):
+        return query(session, folder).toArrow()
 
-def test_odd_tables_in_many_partitions(spark, odd_dir, many_partitions, query, sql):
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(run, query) for query, _ in PAIRS}
 
 
-def test_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize(("query", "sql"), PAIRS, ids=[query.__name__ for query, _ in PAIRS])
+def test_query_matches_its_sql(results, folder, query, sql):
+    assert_matches_sql(results[query].result(), sql, folder)

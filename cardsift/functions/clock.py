@@ -20,12 +20,18 @@ DAY_PERIODS: tuple[HourRange, ...] = ((5, 7), (9, 11), (13, 15), (17, 19))
 _CLOCK_TIME = r"^ *((?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?)(?:\.\d+)? *\z"
 
 
-def parse_time(name: str) -> Column:
+def parse_time(name: str, layout: str | None = None) -> Column:
     """Read a text or timestamp column as a clock time in whole seconds, or null if unreadable.
 
-    The pattern rules out what a plain cast would let through, such as a date alone or a zone
-    suffix. The cast rules out what the pattern lets through, such as 30 February.
+    Args:
+        layout: a Spark datetime pattern, for text that isn't written ``yyyy-M-d H:m:s``.
     """
+    if layout:
+        # Read as UTC, which has no hour that daylight saving would skip.
+        instant = f"try_to_timestamp({quoted(name)} || ' Z', {text_literal(layout + ' X')})"
+        return F.expr(f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ '1970-01-01')")
+    # The pattern rules out what a plain cast would let through, such as a date alone or a zone
+    # suffix. The cast rules out what the pattern lets through, such as 30 February.
     text = f"regexp_extract(string({quoted(name)}), {text_literal(_CLOCK_TIME)}, 1)"
     return F.expr(f"try_cast({text} AS timestamp_ntz)")
 

@@ -1,5 +1,7 @@
 """Train a fraud model and publish it to a registry: a folder of numbered model versions."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.models.candidates import Candidate
@@ -14,6 +16,8 @@ from cardsift.schemas import FEED, TRANSACTIONS, conform
 from cardsift.sources.tables import write_table
 from cardsift.sources.versions import Versions
 
+logger = logging.getLogger(__name__)
+
 
 def train_model(payments: DataFrame, registry: str, search: Search = Search()) -> Selection:
     """Prepare and balance the payments, pick the best candidate and publish it as a new version."""
@@ -43,6 +47,7 @@ def refresh_model(
     classifier = candidate.estimator(seed).fit(training_examples(smote(features, seed=seed)))
     with Versions(history.sparkSession, registry).publish() as folder:
         FraudModel(dictionaries, classifier).save(folder)
+    logger.info("saved the refitted %s model to %s", candidate.family, folder)
 
 
 def save_selection(selection: Selection, dictionaries: Dictionaries, folder: str) -> FraudModel:
@@ -50,6 +55,7 @@ def save_selection(selection: Selection, dictionaries: Dictionaries, folder: str
     model = FraudModel(dictionaries, selection.classifier)
     model.save(folder)
     write_table(selection.leaderboard, f"{folder}/leaderboard", max_files=1)
+    logger.info("saved the winning %s model to %s", selection.winner.family, folder)
     return model
 
 

@@ -1,11 +1,12 @@
 """Histograms and correlations: the numbers behind a pair plot and a heat map."""
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.evaluation_order import once
 from cardsift.functions.numeric import equal_width_bin
 from cardsift.functions.sql_text import double_literal, quoted
 from cardsift.operators.columns import column_name, finite_values, per_column
@@ -52,25 +53,25 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``r`` is null where either side is constant on those rows. Each unordered pair is computed
     once, in a single pass, so the matrix is exactly symmetric.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    samples = ", ".join(
-        f"{position}, {quoted(a)}, {quoted(b)}" for position, (a, b) in enumerate(pairs)
-    )
+    values = once(F.array(*map(quoted, columns))).alias("row")
     moments = (
         finite_values(df, columns)
-        .selectExpr(f"stack({len(pairs)}, {samples}) AS (pair, x, y)")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("pair")
+        .select(values)
+        .selectExpr("row", "posexplode(row) AS (a, x)")
+        .where("x IS NOT NULL")
+        .selectExpr("a", "x", "posexplode(row) AS (b, y)")
+        .where("a <= b AND y IS NOT NULL")
+        .groupBy(F.expr(f"a * {len(columns)} + b AS pair"))
         .agg(
             F.expr("count(*) AS n"),
             F.expr("min(x) < max(x) AND min(y) < max(y) AS varies"),
             F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS r"),
         )
     )
-    cells = {cell: position for position, (a, b) in enumerate(pairs) for cell in ((a, b), (b, a))}
+    cells = product(enumerate(columns), repeat=2)
     matrix = small_table(
         df.sparkSession,
-        [(*cell, position) for cell, position in cells.items()],
+        [(left, right, min(a, b) * len(columns) + max(a, b)) for (a, left), (b, right) in cells],
         "col_a string, col_b string, pair int",
     )
     # There is one row of moments per pair of columns.

@@ -15,14 +15,17 @@ from cardsift.sources.workspace import materialize
 
 
 def add_time_features(
-    df: DataFrame, column: str = PAYMENT_TIME, periods: Sequence[HourRange] = DAY_PERIODS
+    df: DataFrame,
+    column: str = PAYMENT_TIME,
+    periods: Sequence[HourRange] = DAY_PERIODS,
+    layout: str | None = None,
 ) -> DataFrame:
     """Add the parsed time ``newtime``, and ``is_weekend``, ``hours`` and ``time_period``.
 
     An unreadable time gives nulls and the catch-all period.
     """
     return (
-        df.withColumn("newtime", once(parse_time(column)))
+        df.withColumn("newtime", once(parse_time(column, layout)))
         .withColumns({"is_weekend": weekend_flag("newtime"), "hours": F.hour("newtime")})
         .withColumn("time_period", time_period("hours", periods))
     )

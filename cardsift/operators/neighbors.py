@@ -27,6 +27,7 @@ from cardsift.operators.kdtree import KdTree
 from cardsift.schemas import ROW_ID, SchemaError
 from cardsift.sources.workspace import checkpoint
 
+# SMOTE's usual number of neighbours.
 NEIGHBORS = 5
 CELL_ROWS = 200_000
 

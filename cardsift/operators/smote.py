@@ -22,7 +22,9 @@ from cardsift.operators.running import running_totals
 from cardsift.schemas import FEATURES, LABEL, ROW_ID
 from cardsift.sources.workspace import checkpoint
 
+# The default seed of every random choice: synthetic rows, folds and trees.
 SEED = 12
+# Rows times features. At eight bytes each, this many values make a 16 MB broadcast.
 BROADCAST_VALUES = 2_000_000
 
 _ROWS_PER_RUN = 4_096

@@ -18,6 +18,7 @@ _CONTINUOUS = ("amt", "lat", "long", "city_pop", "merch_lat", "merch_long")
 
 
 def _all_pairs_sql(frauds: str, steps: Sequence[str]) -> str:
+    """The brute-force search that the tests hold the real one against."""
     return f"""
 WITH frauds AS ({frauds})
 SELECT row_id,

@@ -55,7 +55,7 @@ PREPARE_TRAINING_FEATURES_SQL = f"SELECT * FROM {sql.features(TRAIN)} WHERE is_f
 
 
 def prepare_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test file as the same table, with each code meaning what it meant in training."""
+    """The test file as an all-numeric table, with each code meaning what it meant in training."""
     training, output = new_folder(spark, "train"), new_folder(spark, "test")
     fit_dictionaries(load(spark, data_dir, TRAIN), training)
     return prepare_like_training(load(spark, data_dir, TEST), training, output).accepted()

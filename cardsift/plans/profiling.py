@@ -121,7 +121,7 @@ FROM {_BINNED_SQL} GROUP BY ALL"""
 
 
 def pair_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joint bin counts of every two of those columns: a pair plot that stays small at any size."""
+    """Joint bin counts of every two numeric columns: a pair plot that stays small at any size."""
     return distributions.joint_histograms(load(spark, data_dir, TRAIN), _PLOTTED)
 
 

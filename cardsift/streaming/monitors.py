@@ -85,7 +85,7 @@ class FraudMonitor(Monitor):
 
 
 class FeatureRowMonitor(FraudMonitor):
-    """The same for rows that already are features.
+    """Score arriving feature rows and count right and wrong decisions, in all four cells.
 
     The source is a plain folder of them, such as a balanced set, or the output of a feature feed.
     """

@@ -14,7 +14,7 @@ from cardsift.streaming.sinks import publish_batch, read_batches
 
 
 class Archive(StreamJob):
-    """Copy every delivered message to ``output/rows`` exactly once, unchanged."""
+    """Archive every delivered message exactly once, unchanged, in the output's rows folder."""
 
     input_schema = FEED
 
@@ -26,7 +26,7 @@ class Archive(StreamJob):
 
 
 class FeatureFeed(StreamJob):
-    """Append the features of arriving payments to ``output/features``, quarantining unusable ones.
+    """Append the features of arriving payments to a table, quarantining unusable payments.
 
     Args:
         training: the output of the job that prepared the training features, for its dictionaries.
@@ -48,7 +48,7 @@ class FeatureFeed(StreamJob):
 
 
 class Scorer(StreamJob):
-    """Score every arriving payment into ``output/rows``, which the monitors can follow.
+    """Score every arriving payment into the output's rows folder, which monitors can follow.
 
     Args:
         model: a saved model, or a registry whose newest version is loaded when the stream starts.

@@ -48,10 +48,10 @@ def rows_of(table: DataFrame | pa.Table | list) -> list[tuple]:
     return sorted(map(tuple, table), key=lambda row: [_sort_key(value) for value in row])
 
 
-def plan_of(df: DataFrame) -> str:
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     """The physical plan, as ``explain`` prints it."""
     with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
+        df.explain(mode)
     return printed.getvalue()
 
 

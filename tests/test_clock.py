@@ -29,6 +29,14 @@ def test_weekend_is_saturday_and_sunday_also_for_timestamp_columns(spark):
     assert [row.is_weekend for row in timed.orderBy("t").collect()] == [0, 1, 1, 0]
 
 
+def test_another_layout(spark):
+    texts = [("03/10/2019 02:30",), ("02/30/2019 10:00",), ("2019-03-04 10:00:00",), (None,)]
+
+    timed = add_time_features(small_table(spark, texts, "t string"), "t", layout="MM/dd/yyyy HH:mm")
+
+    assert [row.newtime for row in timed.collect()] == [datetime(2019, 3, 10, 2, 30), *[None] * 3]
+
+
 def test_periods_of_the_day(spark):
     hours = spark.range(24).select(time_period("id"), time_period("id", [(0, 11), (12, 23)]))
 

@@ -1,5 +1,6 @@
 """Dictionaries give the same codes whether they are broadcast or joined."""
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -54,3 +55,24 @@ def test_dictionaries_too_large_to_broadcast_are_joined(spark, odd_dir, broadcas
     assert "SortMergeJoin" in plan_of(joined)
     assert "SortMergeJoin" not in plan_of(small.encode(payments))
     assert_same_rows(joined, small.encode(payments))
+
+
+@pytest.mark.parametrize("hot", ["'frequent'", "string(NULL)", "'never seen'"])
+def test_a_hot_value_does_not_crowd_one_task_of_the_tail_join(spark, hot):
+    session = spark.newSession()
+    # Spark's thresholds for skew, scaled down to the size of this test.
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+
+    def rows(every_third):
+        text = f"IF(id % 3 = 0, {every_third}, 'rare ' || id % 5000) AS k"
+        return session.range(0, 90_000, 1, 8).selectExpr("id AS row_id", text, "md5(string(id))")
+
+    dictionaries = replace(Dictionaries.fit(rows("'frequent'"), ["k"]), broadcast_bytes=1_000)
+    encoded = dictionaries.encode(rows(hot)).selectExpr("*", "spark_partition_id() AS task")
+
+    per_task = Counter(encoded.toArrow()["task"].to_pylist())
+    assert per_task.total() == 90_000
+    assert max(per_task.values()) < 9_000

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cardsift.operators.csv_lines import accepted_transactions
+from cardsift.operators.csv_lines import accepted_transactions, parse_lines
 from cardsift.operators.history import RECENCY, latest_per_key
 from cardsift.plans import evaluation, features, loading, profiling, segments
 from cardsift.plans.tables import CSV_LINES, FEED, load
@@ -53,6 +53,12 @@ def test_each_csv_line_is_split_once(spark, data_dir):
     assert plan.count("regexp_extract_all(") == 1
 
 
+def test_the_csv_parser_compiles_to_methods_that_the_jit_accepts(spark, data_dir):
+    code = plan_of(parse_lines(load(spark, data_dir, CSV_LINES)), "codegen")
+
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
 def test_top_rows_of_a_group_are_cut_before_the_shuffle(spark, data_dir):
     for df in (
         evaluation.daily_review_queue(spark, data_dir),

@@ -14,7 +14,8 @@ from cardsift.jobs.score import score_payments
 from cardsift.jobs.train import refresh_model, train_model
 from cardsift.jobs.workflow import run_workflow
 from cardsift.models.candidates import BOOSTING, CANDIDATES, FOREST, RIDGE
-from cardsift.models.selection import Search, TooFewExamples
+from cardsift.models.examples import TooFewExamples
+from cardsift.models.selection import Search
 from cardsift.operators.decisions import decision_quality
 from cardsift.operators.smote import SEED
 from cardsift.plans.catalog import QUERIES

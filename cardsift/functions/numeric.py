@@ -31,7 +31,8 @@ def finite(name: str) -> Column:
 
 def is_binary(name: str) -> Column:
     """Whether a label or a prediction is 0 or 1."""
-    return F.expr(f"{quoted(name)} IN (0, 1)")
+    # Adding 0 keeps the test out of the Parquet reader, which holds -0.0 to differ from 0.0.
+    return F.expr(f"{quoted(name)} + 0 IN (0, 1)")
 
 
 def sum_where(name: str, condition: str, *, empty: float | None = 0.0) -> Column:

@@ -19,6 +19,10 @@ _VECTOR_METADATA = {"ml_attr": {"num_attrs": len(MODEL_FEATURES)}}
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class TooFewExamples(ValueError):
+    """There are too few usable rows, or too few of one class, to learn from."""
+
+
 def row_hash(seed: int) -> Column:
     """A pseudo-random number that depends only on a feature row's content and the seed."""
     return F.expr(f"xxhash64({seed:d}L, {ROW_ID}, {', '.join(MODEL_FEATURES)}, {LABEL})")
@@ -40,9 +44,14 @@ def training_examples(rows: DataFrame, count: int | None = None) -> DataFrame:
 
     Args:
         count: the number of rows, if it is known.
+
+    Raises:
+        TooFewExamples: if there are no rows.
     """
-    partitions = tasks_for(rows.count() if count is None else count)
-    place = row_hash(seed=0)
+    count = count or rows.count()
+    if not count:
+        raise TooFewExamples("no training row is both usable and labelled")
+    partitions, place = tasks_for(count), row_hash(seed=0)
     return checkpoint(as_examples(rows.repartition(partitions, place).sortWithinPartitions(place)))
 
 

@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from cardsift.concurrency import in_parallel
 from cardsift.models.candidates import BOOSTING, CANDIDATES, PARALLEL_FITS, Candidate
-from cardsift.models.examples import as_examples, row_hash, tasks_for, training_examples
+from cardsift.models.examples import (
+    TooFewExamples,
+    as_examples,
+    row_hash,
+    tasks_for,
+    training_examples,
+)
 from cardsift.operators.profile import class_sizes
 from cardsift.operators.smote import SEED, smote
 from cardsift.schemas import FEATURE_TABLE, LABEL
@@ -30,10 +36,6 @@ from cardsift.sources.workspace import materialize
 _ROWS_PER_DECK = 500_000
 
 
-class TooFewExamples(ValueError):
-    """A class has too few rows to be present in every fold."""
-
-
 class _FoldScore(NamedTuple):
     """How one candidate, fitted on ``n_fit`` rows of the other folds, did on one fold."""
 

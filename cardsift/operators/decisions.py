@@ -21,8 +21,8 @@ CAUGHT, MISSED = CELLS["tp"], CELLS["fn"]
 
 
 def decided(scored: DataFrame) -> DataFrame:
-    """The rows that can be judged: both the label and the prediction are 0 or 1."""
-    return scored.where("label IN (0, 1) AND prediction IN (0, 1)")
+    """The rows known to be right or wrong: both the label and the prediction are 0 or 1."""
+    return scored.where(is_binary("label") & is_binary("prediction"))
 
 
 def cell_counts() -> list[Column]:
@@ -169,7 +169,8 @@ def threshold_savings(scored: DataFrame) -> DataFrame:
 def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
     """Mean score against observed fraud rate, and the Brier score, in equal-width score bins."""
     return (
-        scored.where("label IN (0, 1) AND score BETWEEN 0 AND 1")
+        scored.where(is_binary("label"))
+        .where("score BETWEEN 0 AND 1")
         .groupBy(F.expr(f"int(least(floor(score * {bins:d}), {bins - 1})) AS bin"))
         .agg(
             F.expr("count(*) AS n"),
@@ -197,7 +198,8 @@ def review_queue(scored: DataFrame, per_day: int = 20) -> DataFrame:
 def daily_detection(scored: DataFrame) -> DataFrame:
     """Alarms, frauds and money caught or missed per payment day, in a table or a stream."""
     return (
-        scored.where("newtime IS NOT NULL AND prediction IN (0, 1)")
+        scored.where(is_binary("prediction"))
+        .where("newtime IS NOT NULL")
         .groupBy(F.expr("date(newtime) AS pay_date"))
         .agg(
             F.expr("count(*) AS n"),

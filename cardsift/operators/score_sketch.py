@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.numeric import is_binary
+
 BINS = 1 << 14
 
 # Widens the bounds enough to cover the rounding in their own sums.
@@ -16,7 +18,8 @@ def score_histogram(scored: DataFrame, bins: int = BINS) -> DataFrame:
     scores crowd. ``tied`` says that a bin holds a single score.
     """
     return (
-        scored.where("label IN (0, 1) AND score BETWEEN 0 AND 1")
+        scored.where(is_binary("label"))
+        .where("score BETWEEN 0 AND 1")
         .groupBy(F.expr(f"int(asin(sqrt(score)) * 2 / pi() * {bins:d}) AS bin"))
         .agg(
             F.expr("count_if(label = 1) AS frauds"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardsift.session import build_session
-from tests.samples import empty_tables, odd_tables, write_data_folder
+from tests.samples import empty_tables, odd_tables, one_sided_tables, write_data_folder
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -51,6 +51,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def one_sided_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder with extreme values and no fraud."""
+    return write_data_folder(tmp_path_factory.mktemp("one_sided"), one_sided_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""

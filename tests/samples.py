@@ -141,6 +141,25 @@ def empty_tables() -> dict[str, list[dict]]:
     return {table: [] for table in tables.SCHEMAS}
 
 
+def one_sided_tables() -> dict[str, list[dict]]:
+    """The odd tables without a single fraud, and with values at the limits of their types."""
+    draw = random.Random(9)
+    limits = {
+        "amt": [1e150, -3e149, 5e-324],
+        "score": [5e-324, 1 - 2**-53, -1e308, 1e308],
+        "cc_num": [2**63 - 1, -(2**63), 0],
+        "zip": [2**31 - 1, -(2**31)],
+        "dob": [date.min, date.max, date(1582, 10, 10)],
+        "newtime": [datetime.min, datetime.max],
+        "trans_date_trans_time": ["0001-1-1 0:0:0", "9999-12-31 23:59:59." + "9" * 30],
+    }
+    contents = odd_tables()
+    for table in (tables.TRAIN, tables.TEST, tables.SCORE_LOG):
+        honest = (row | {"is_fraud": 0, "label": -0.0} for row in contents[table])
+        contents[table] = [_spoil(draw, row, limits, 0.1) for row in honest]
+    return contents
+
+
 def odd_tables() -> dict[str, list[dict]]:
     """All tables, full of nulls, NaN, infinities, ties, repeats, hot keys and awkward text."""
     draw = random.Random(7)

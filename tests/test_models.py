@@ -7,9 +7,9 @@ from cardsift.jobs.score import score_payments
 from cardsift.jobs.train import read_leaderboard, train_model
 from cardsift.models import selection
 from cardsift.models.candidates import CANDIDATES, FOREST, RIDGE
-from cardsift.models.examples import predict, training_examples
+from cardsift.models.examples import TooFewExamples, predict, training_examples
 from cardsift.models.fraud_model import FraudModel
-from cardsift.models.selection import Search, TooFewExamples, assign_folds
+from cardsift.models.selection import Search, assign_folds
 from cardsift.operators.curves import areas
 from cardsift.operators.encoding import Dictionaries
 from cardsift.operators.smote import smote
@@ -65,6 +65,11 @@ def test_too_few_frauds_for_the_folds_is_an_error(rows, frauds, balance_folds):
         Search([RIDGE], balance_folds).cross_validate(few)
 
 
+def test_no_rows_to_learn_from_is_an_error(rows):
+    with pytest.raises(TooFewExamples, match="no training row"):
+        training_examples(rows.where("amt > 1e9"))
+
+
 def test_no_held_out_row_is_a_parent_of_a_row_that_was_learnt(rows, monkeypatch):
     learnt = []
 

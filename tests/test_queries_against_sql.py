@@ -64,7 +64,7 @@ PAIRS = [
 ]
 
 
-@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "one_sided_dir", "empty_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
 

@@ -4,7 +4,6 @@ Spark ML's ``CrossValidator`` is not used because it can't balance a fold once f
 draws folds that depend on the partitioning, and runs its folds one after another.
 """
 
-import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -31,9 +30,9 @@ from cardsift.operators.profile import class_sizes
 from cardsift.operators.smote import SEED, smote
 from cardsift.schemas import FEATURE_TABLE, LABEL
 from cardsift.sources.tables import small_table
-from cardsift.sources.workspace import materialize
+from cardsift.sources.workspace import checkpoint
 
-_ROWS_PER_DECK = 500_000
+_MIN_ROWS_PER_DECK = 1_000
 
 
 class _FoldScore(NamedTuple):
@@ -68,13 +67,19 @@ class Selection:
 def assign_folds(rows: DataFrame, sizes: Sequence[int], folds: int, seed: int) -> DataFrame:
     """Add a random ``fold`` to feature rows, so that each class is split evenly.
 
-    Each class, of ``sizes[label]`` rows, is shuffled into decks that fit a task, and each deck is
-    dealt out in turn. Independent draws could leave a fold without any row of a rare class.
+    Each class, of ``sizes[label]`` rows, is shuffled into up to one deck per task, and each deck is
+    dealt out in turn. Independent draws could leave a fold without any row of a rare class. Where
+    a row ends up depends on its content alone, so a fold is ready to be learnt from as it lies.
     """
-    decks = F.lit([max(math.ceil(size / _ROWS_PER_DECK), 1) for size in sizes])[F.col(LABEL)]
+    tasks = tasks_for(sum(sizes) * (folds - 1) // folds)
+    decks = F.lit([min(size // _MIN_ROWS_PER_DECK + 1, tasks) for size in sizes])[F.col(LABEL)]
     draw = row_hash(seed)
-    deck = Window.partitionBy(LABEL, F.pmod(draw, decks)).orderBy(draw)
-    return rows.withColumn("fold", (F.row_number().over(deck) - 1) % folds)
+    turn = F.row_number().over(Window.partitionBy(LABEL, "deck").orderBy("draw"))
+    return (
+        rows.withColumns({"draw": draw, "deck": F.pmod(draw, decks).cast("int")})
+        .repartitionById(tasks, "deck")
+        .select(*rows.columns, ((turn - 1) % folds).alias("fold"))
+    )
 
 
 @dataclass(frozen=True)
@@ -153,7 +158,7 @@ class Search:
     def _fold_scores(self, rows: DataFrame, sizes: tuple[int, int]) -> list[_FoldScore]:
         spark, folds = rows.sparkSession, range(self.folds)
         without_lineage = rows.select(FEATURE_TABLE.names)
-        folded = materialize(assign_folds(without_lineage, sizes, self.folds, self.seed), "folds")
+        folded = checkpoint(assign_folds(without_lineage, sizes, self.folds, self.seed))
         splits = in_parallel(spark, partial(self._split, folded, sizes), folds, self.parallel_fits)
 
         def fit_and_measure(trial: tuple[int, int]) -> _FoldScore:
@@ -170,11 +175,12 @@ class Search:
     def _split(self, folded: DataFrame, sizes: tuple[int, int], fold: int) -> _Split:
         held_out, others = folded.where(f"fold = {fold}"), folded.where(f"fold != {fold}")
         honest, frauds = class_sizes(held_out)
-        n_fit = sum(sizes) - honest - frauds
+        left = (sizes[0] - honest, sizes[1] - frauds)
         if self.balance_folds:
-            others = smote(others, seed=self.seed)
-            n_fit = 2 * max(sizes[0] - honest, sizes[1] - frauds)
-        fit = training_examples(others, n_fit)
+            n_fit = 2 * max(left)
+            fit = training_examples(smote(others, seed=self.seed), n_fit)
+        else:
+            n_fit, fit = sum(left), checkpoint(as_examples(others))
         return _Split(fit, as_examples(held_out), n_fit, honest + frauds, frauds)
 
     def _leaderboard(self, spark: SparkSession, means: list[float]) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 
 from cardsift.operators.encoding import Dictionaries
-from cardsift.plans.tables import TEST, TRAIN, load
-from cardsift.schemas import CATEGORICALS, CODES
+from cardsift.plans.tables import TEST, TRAIN, load, location
+from cardsift.schemas import CATEGORICALS, CODES, TRANSACTIONS
 from cardsift.sources.tables import small_table
+from cardsift.streaming.base import read_stream
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 
@@ -57,6 +58,18 @@ def test_dictionaries_too_large_to_broadcast_are_joined(spark, odd_dir, broadcas
     assert_same_rows(joined, small.encode(payments))
 
 
+def test_a_stream_can_use_dictionaries_too_large_to_broadcast(spark, odd_dir, tmp_path):
+    small = Dictionaries.fit(load(spark, odd_dir, TRAIN))
+    arriving = read_stream(spark, location(odd_dir, TEST), TRANSACTIONS)
+
+    writer = replace(small, broadcast_bytes=300).encode(arriving).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state")
+    writer.start(f"{tmp_path}/rows").awaitTermination()
+
+    expected = small.encode(load(spark, odd_dir, TEST))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), expected)
+
+
 @pytest.mark.parametrize("hot", ["'frequent'", "string(NULL)", "'never seen'"])
 def test_a_hot_value_does_not_crowd_one_task_of_the_tail_join(spark, hot):
     session = spark.newSession()

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardsift.jobs.score import score_payments
 from cardsift.jobs.train import read_leaderboard, train_model
@@ -57,6 +58,17 @@ def test_folds_split_each_class_evenly_however_rows_are_partitioned(rows):
     assert rows_of(assign_folds(rows, (369, 41), 2, seed=13)) != rows_of(folded)
 
 
+def test_folds_of_a_large_set_are_spread_evenly_over_tasks(spark):
+    values = [f"id AS {name}" for name in ("row_id", *MODEL_FEATURES)]
+    many = spark.range(300_004).selectExpr(*values, "int(id < 4) AS is_fraud")
+
+    folded = assign_folds(many, (300_000, 4), folds=2, seed=12)
+
+    counts = rows_of(folded.groupBy("is_fraud", "fold", F.spark_partition_id()).count())
+    assert [n for label, *_, n in counts if label == 0] == pytest.approx([37_500] * 8, rel=0.02)
+    assert [n for label, *_, n in counts if label == 1] == [2, 2]
+
+
 @pytest.mark.parametrize(("frauds", "balance_folds"), [(0, False), (1, False), (3, True)])
 def test_too_few_frauds_for_the_folds_is_an_error(rows, frauds, balance_folds):
     few = rows.where(f"is_fraud = 0 OR row_id < {10 * frauds}")

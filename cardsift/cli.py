@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.jobs.balance import balance_features
-from cardsift.jobs.ingest import ingest_csv, load_transactions
+from cardsift.jobs.ingest import check_csv, csv_fraud_volume, ingest_csv, load_transactions
 from cardsift.jobs.merge import PaymentTable
 from cardsift.jobs.prepare import prepare_like_training, prepare_training, prepared
 from cardsift.jobs.score import score_payments
@@ -62,6 +62,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"cardsift: {fault}\n")
 
 
+def _inspect(spark: SparkSession, args: Namespace) -> None:
+    """Check a folder of CSV exports without loading it, and count its frauds by time of day."""
+    for report in (*check_csv(spark, args.source), csv_fraud_volume(spark, args.source)):
+        report.orderBy(report.columns[:2]).show(args.show, truncate=False)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of CSV exports into a typed table, setting bad lines aside."""
     _show_quarantine(ingest_csv(spark, args.source, args.output, renumber=args.renumber))
@@ -162,6 +168,7 @@ def _parser() -> ArgumentParser:
         return added
 
     run = command(_run, "train", "test", "output")
+    inspect = command(_inspect, "source")
     command(_ingest, "source", "output").add_argument(
         "--renumber", action="store_true", help="make row_id unique, as training needs"
     )
@@ -187,7 +194,8 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see 'cardsift list'")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the whole result here, as Parquet")
-    query.add_argument("--show", type=int, default=50, help="how many rows to print")
+    for printing in (inspect, query):
+        printing.add_argument("--show", type=int, default=50, help="how many rows to print")
     commands.add_parser("list", help="Name the ready-made queries.")
     return parser
 

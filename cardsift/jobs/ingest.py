@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsift.operators.csv_lines import accepted_transactions, parse_lines
+from cardsift.operators.csv_lines import (
+    accepted_transactions,
+    audit_lines,
+    infer_columns,
+    parse_lines,
+)
 from cardsift.operators.features import add_time_features
 from cardsift.operators.segments import fraud_volume
 from cardsift.schemas import CSV_LINES, ROW_ID, TRANSACTIONS, SchemaError
@@ -58,6 +63,23 @@ def load_transactions(spark: SparkSession, source: str, landing: str) -> DataFra
     return ingest_csv(spark, source, landing, renumber=True).accepted()
 
 
+def check_csv(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """What loading a folder would find, without loading it.
+
+    Returns:
+        Each file's lines by status, and the columns of each file whose values don't all fit the
+        ``expected_type``, with the ``data_type`` that they do fit.
+    """
+    lines = read_lines(spark, source)
+    types = [column.dataType.simpleString() for column in TRANSACTIONS]
+    expected = F.lit(types)[F.col("col_index")]
+    columns = infer_columns(lines, ["position"]).withColumn("expected_type", expected)
+    fits = """n = 0 OR expected_type IN (data_type, 'string')
+              OR data_type = 'int' AND expected_type IN ('bigint', 'double')
+              OR data_type = 'bigint' AND expected_type = 'double'"""
+    return audit_lines(lines), columns.where(f"NOT ({fits})")
+
+
 def csv_fraud_volume(spark: SparkSession, source: str) -> DataFrame:
     """Frauds per period of the day, straight from the accepted lines of a folder of CSV files."""
     payments = accepted_transactions(read_lines(spark, source))

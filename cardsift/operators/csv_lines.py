@@ -3,6 +3,8 @@
 The input of each function has one row per line, with the columns ``file_name`` and ``line``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,11 +69,13 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).groupBy("file_name").agg(F.expr("count(*) AS n_lines"), *counts)
 
 
-def infer_columns(lines: DataFrame) -> DataFrame:
+def infer_columns(lines: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """For each file and column, its name, the narrowest type that fits and its non-empty values.
 
-    Only well-shaped data lines count. Names come from a file's first header, so ``lines`` also
-    needs ``line_no`` and ``line_id``.
+    Only well-shaped data lines count. Names come from a file's first header.
+
+    Args:
+        order_by: the columns that put a file's lines in order.
     """
     # One bit per type. The bits that survive AND over a column are the types that fit all of it.
     bits = {kind: 1 << position for position, kind in enumerate(TYPE_PATTERNS)}
@@ -80,7 +84,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         f"WHEN {field_value_sql('field', kind)} IS NOT NULL THEN {bits[kind]}"
         for kind in ("double", "date", "timestamp")
     )
-    # A failing cast is slow, so the int range is compared, and text is ruled out by its first sign.
+    # A failing cast is slow, so the int range is compared. Numbers and dates all sort before ':'.
     fitting = f"""CASE WHEN field = '' THEN NULL
                        WHEN whole BETWEEN {-(2**31)} AND {2**31 - 1} THEN {bits["int"] | as_bigint}
                        WHEN whole IS NOT NULL THEN {as_bigint}
@@ -98,7 +102,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     headers = (
         lines.where(_IS_HEADER)
         .groupBy("file_name")
-        .agg(F.expr("min_by(line, struct(line_no, line_id)) AS line"))
+        .agg(F.min_by("line", F.struct(*order_by)).alias("line"))
         .select("file_name", F.coalesce(split_fields("line"), F.split("line", ",")).alias("names"))
     )
     name = field_value_sql("get(names, col_index)", "string")

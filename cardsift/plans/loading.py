@@ -29,7 +29,7 @@ FROM {sql.CSV_STATUSES} GROUP BY file_name"""
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's column names and types, to spot files that stray from the expected schema."""
-    return infer_columns(load(spark, data_dir, CSV_LINES))
+    return infer_columns(load(spark, data_dir, CSV_LINES), ["line_no", "line_id"])
 
 
 INFER_CSV_SCHEMA_SQL = f"""

@@ -7,13 +7,15 @@ from pyspark.sql.types import StructType
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path``, as ``file_name`` (its full path) and ``line``.
 
-    Lines end with LF or CRLF. Large uncompressed files are split among tasks.
+    Lines end with LF or CRLF. Large uncompressed files are split among tasks, so lines can't be
+    counted, but ``position`` sorts those of one file in their order.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     shortened = "string(substr(binary(value), 1, octet_length(value) - 1))"
     return text.selectExpr(
         "_metadata.file_path AS file_name",
         rf"IF(endswith(value, '\r'), {shortened}, value) AS line",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position",
     )
 
 

@@ -35,7 +35,7 @@ ODD_TIMES = [
     "0000-01-01 10:00:00",
     "٢٠١٩-03-04 10:00:00",
 ]
-_ODD_TEXT = [None, "", " ", "Shop", "shop ", "café", "café", "～", "😀", 'a,"b"']
+_ODD_TEXT = [None, "", " ", "Shop", "shop ", "caf\u00e9", "cafe\u0301", "～", "😀", 'a,"b"']
 _ODD_NUMBERS = [None, nan, inf, -inf, 0.0, -0.0, -25.5]
 
 

@@ -5,6 +5,7 @@ import pytest
 from cardsift.cli import main
 from cardsift.plans.catalog import QUERIES
 from cardsift.schemas import FEED
+from cardsift.sources.versions import Versions
 from tests.comparing import rows_of
 from tests.samples import CSV_HEADER, csv_line, learnable_payments, message, write_rows
 
@@ -33,12 +34,15 @@ def test_from_csv_exports_to_a_monitored_stream(spark, tmp_path, capsys):
         main([word.replace("@", f"{tmp_path}/") for word in command.split()])
         return capsys.readouterr().out.replace(" ", "")
 
+    assert "a.csv|201|1|0|0|200|" in run("inspect @a.csv")
     assert "200rowsaccepted" in run("ingest @a.csv @table --renumber")
     assert "200rowsaccepted" in run("prepare @table @train")
     assert "50rowsaccepted" in run("prepare @feed @later --training @train")
     run("balance @train @balanced")
     assert spark.read.parquet(f"{tmp_path}/balanced/rows").count() == 360
     assert "|0|forest|" in run("train @table @models --families forest")
+    run("refresh @table @feed @models --family logistic")
+    assert Versions(spark, f"{tmp_path}/models").complete() == [0, 1]
     assert "|tn|fp|fn|tp|" in run("score @feed @models @scored")
     assert "|updated|50|" in run("merge @feed @payments --history @table")
     assert "|label_total|" in run("stream monitor @feed @monitor @models")

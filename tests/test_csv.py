@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from cardsift.jobs.ingest import csv_fraud_volume, ingest_csv, load_transactions
+from cardsift.jobs.ingest import check_csv, csv_fraud_volume, ingest_csv, load_transactions
 from cardsift.operators.csv_lines import accepted_transactions, parse_lines
 from cardsift.schemas import TRANSACTIONS, SchemaError
 from cardsift.sources.csv_files import read_csv
@@ -85,6 +85,13 @@ def test_ingest_quarantines_bad_lines_and_a_rerun_replaces_the_output(spark, exp
     assert (bad.line, bad.reason) == (csv_line(amt="x", is_fraud="1"), "invalid amt")
 
 
+def test_checking_a_folder_points_at_the_column_that_does_not_fit(spark, exports):
+    audit, misfits = check_csv(spark, exports)
+
+    assert rows_of(audit.drop("file_name")) == [(3, 1, 0, 0, 2), (5, 3, 0, 1, 1)]
+    assert rows_of(misfits.drop("file_name")) == [(5, "amt", "string", 2, "double")]
+
+
 def test_fraud_volume_counts_only_accepted_lines(spark, exports):
     assert rows_of(csv_fraud_volume(spark, exports)) == [(1, 1), (4, 1)]
 

@@ -31,6 +31,12 @@ def deliveries(table):
     return rows[:40], rows[40:150], rows[150:]
 
 
+def forget_second_commit(output):
+    """Without its entry in the commit log, Spark takes the batch for unfinished and replays it."""
+    for entry in ("1", ".1.crc"):
+        (output / "checkpoint" / "commits" / entry).unlink()
+
+
 def run_with_a_crash(make_job, table, tmp_path):
     """Deliver two files, crash after the second batch's output is written, and deliver a third."""
     inbox, output = tmp_path / "inbox", tmp_path / "out"
@@ -39,9 +45,7 @@ def run_with_a_crash(make_job, table, tmp_path):
     write_rows(inbox / "2.parquet", second, SCHEMAS[table])
     make_job(str(output)).catch_up(str(inbox), files_per_batch=1)
 
-    # Without its entry in the commit log, Spark takes the batch for unfinished and replays it.
-    for entry in ("1", ".1.crc"):
-        (output / "checkpoint" / "commits" / entry).unlink()
+    forget_second_commit(output)
     write_rows(inbox / "3.parquet", third, SCHEMAS[table])
     job = make_job(str(output))
     job.catch_up(str(inbox), files_per_batch=1)
@@ -175,6 +179,12 @@ def test_running_scorer_moves_to_a_refreshed_model(spark, odd_dir, tmp_path, reg
     assert_same_rows(scorer.result(), expected)
     assert rows_of(new.score(late)) != rows_of(old.score(late))
 
+    # A batch that is replayed after yet another model has appeared keeps the scores that it has.
+    with models.publish() as folder:
+        old.save(folder)
+    forget_second_commit(tmp_path / "out")
+    assert_same_rows(scorer.catch_up(str(inbox)), expected)
+
 
 def test_keyed_table_merges_old_batches_without_changing_its_rows(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["k"]), {}

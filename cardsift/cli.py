@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.jobs.balance import balance_features
@@ -19,7 +20,7 @@ from cardsift.models.selection import Search
 from cardsift.operators.decisions import decision_quality
 from cardsift.operators.smote import SEED
 from cardsift.plans.catalog import QUERIES
-from cardsift.schemas import FEED, SchemaError
+from cardsift.schemas import FEATURE_TABLE, FEED, SchemaError
 from cardsift.session import build_session
 from cardsift.sources.screened import ScreenedTable
 from cardsift.sources.tables import MAX_FILES, read_table, write_table
@@ -60,6 +61,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(spark, args)
     except (SchemaError, TooFewExamples, FileNotFoundError) as fault:
         parser.exit(1, f"cardsift: {fault}\n")
+    except AnalysisException as fault:
+        if fault.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        parser.exit(1, f"cardsift: {fault}\n")
 
 
 def _inspect(spark: SparkSession, args: Namespace) -> None:
@@ -84,8 +89,10 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
 
 def _balance(spark: SparkSession, args: Namespace) -> None:
     """Add synthetic frauds to the output of 'prepare' until both classes are equal."""
-    features = prepared(spark, args.prepared).accepted()
-    balance_features(features, args.output, max_files=args.max_files or None, seed=args.seed)
+    features = read_table(spark, prepared(spark, args.prepared).path, FEATURE_TABLE)
+    balance_features(
+        features, args.output, max_files=args.max_files or None, seed=args.seed, scaled=args.scaled
+    )
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -97,7 +104,8 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Refit one model family with the feed's new labels and publish it to a model registry."""
     history, feed = _payments(spark, args.history), read_table(spark, args.feed, FEED)
-    refresh_model(history, feed, args.registry, _FAMILIES[args.family], seed=args.seed)
+    candidate = _FAMILIES[args.family]
+    refresh_model(history, feed, args.registry, candidate, seed=args.seed, scaled=args.scaled)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -143,7 +151,14 @@ def _payments(spark: SparkSession, source: str) -> DataFrame:
 
 def _search(args: Namespace) -> Search:
     candidates = [candidate for candidate in CANDIDATES if candidate.family in args.families]
-    return Search(candidates, args.balance_folds, args.folds, args.seed, args.parallel_fits)
+    return Search(
+        candidates,
+        balance_folds=args.balance_folds,
+        folds=args.folds,
+        seed=args.seed,
+        parallel_fits=args.parallel_fits,
+        scaled=args.scaled,
+    )
 
 
 def _show_quarantine(table: ScreenedTable) -> None:
@@ -186,8 +201,11 @@ def _parser() -> ArgumentParser:
     )
     _add_search_options(run)
     _add_search_options(train)
-    for seeded in (run, balance, train, refresh):
-        seeded.add_argument("--seed", type=int, default=SEED)
+    for balancing in (run, balance, train, refresh):
+        balancing.add_argument("--seed", type=int, default=SEED)
+        balancing.add_argument(
+            "--scaled", action="store_true", help="find near frauds on standardised features"
+        )
 
     _add_stream_jobs(command(_stream))
     query = command(_query)

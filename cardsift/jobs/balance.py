@@ -12,13 +12,18 @@ logger = logging.getLogger(__name__)
 
 
 def balance_features(
-    features: DataFrame, output: str, *, max_files: int | None = MAX_FILES, seed: int = SEED
+    features: DataFrame,
+    output: str,
+    *,
+    max_files: int | None = MAX_FILES,
+    seed: int = SEED,
+    scaled: bool = False,
 ) -> DataFrame:
     """Replace ``output/rows`` with the balanced feature table, and return it.
 
     The class counts before and after are written to ``output/report`` and logged.
     """
-    rows = smote(conform(features, FEATURE_TABLE, "the feature table"), seed=seed)
+    rows = smote(conform(features, FEATURE_TABLE, "the feature table"), seed=seed, scaled=scaled)
     balanced = write_table(rows, f"{output}/rows", max_files)
     for stage in write_table(balance_report(balanced), f"{output}/report").collect():
         logger.info("%s balancing: %d honest rows, %d frauds, ratio %s to 1", *stage)

@@ -35,6 +35,7 @@ def refresh_model(
     candidate: Candidate,
     *,
     seed: int = SEED,
+    scaled: bool = False,
 ) -> None:
     """Refit one chosen candidate on the history as the feed amends it, and publish a new version.
 
@@ -44,7 +45,8 @@ def refresh_model(
     if feed is not None:
         payments = amended_history(payments, conform(feed, FEED, "the feed"))
     dictionaries, features = fit_features(payments)
-    classifier = candidate.estimator(seed).fit(training_examples(smote(features, seed=seed)))
+    examples = training_examples(smote(features, seed=seed, scaled=scaled))
+    classifier = candidate.estimator(seed).fit(examples)
     with Versions(history.sparkSession, registry).publish() as folder:
         FraudModel(dictionaries, classifier).save(folder)
     logger.info("saved the refitted %s model to %s", candidate.family, folder)

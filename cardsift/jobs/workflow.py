@@ -47,7 +47,9 @@ def run_workflow(
 
         features = prepare_training(training, f"{run}/train").accepted()
         prepare_like_training(held_out, f"{run}/train", f"{run}/test")
-        balanced = balance_features(features, f"{run}/balanced", max_files=None, seed=search.seed)
+        balanced = balance_features(
+            features, f"{run}/balanced", max_files=None, seed=search.seed, scaled=search.scaled
+        )
 
         selection = search.select(features, balanced)
         model = save_selection(selection, saved_dictionaries(spark, f"{run}/train"), f"{run}/model")

@@ -90,6 +90,7 @@ class Search:
         balance_folds: balance the rows of each fit from those rows alone, instead of balancing
             first and cutting the folds afterwards. It costs more, but the figures then hold up on
             new data, because no held-out fraud is a parent of rows that were learnt.
+        scaled: let SMOTE measure distance in standard deviations instead of raw units.
     """
 
     candidates: Sequence[Candidate] = CANDIDATES
@@ -97,6 +98,7 @@ class Search:
     folds: int = 2
     seed: int = SEED
     parallel_fits: int = PARALLEL_FITS
+    scaled: bool = False
 
     def cross_validate(self, rows: DataFrame) -> DataFrame:
         """Each candidate's exact ROC area on each fold, when fitted on the other folds.
@@ -105,7 +107,7 @@ class Search:
             TooFewExamples: if a fold would lack a class, or the two rows of it that SMOTE needs.
         """
         if not self.balance_folds:
-            rows = smote(rows, seed=self.seed)
+            rows = self._balanced(rows)
         return small_table(
             rows.sparkSession,
             self._fold_scores(rows, self._checked_sizes(rows)),
@@ -123,7 +125,7 @@ class Search:
         """
         spark = rows.sparkSession
         if balanced is None:
-            balanced = smote(rows, seed=self.seed)
+            balanced = self._balanced(rows)
         to_fold = rows if self.balance_folds else balanced
         sizes = self._checked_sizes(to_fold)
         count = 2 * max(sizes)
@@ -145,6 +147,9 @@ class Search:
         winner = self.candidates[means.index(max(means))]
         return Selection(winner, refit(winner), self._leaderboard(spark, means))
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return smote(rows, seed=self.seed, scaled=self.scaled)
+
     def _checked_sizes(self, rows: DataFrame) -> tuple[int, int]:
         honest, frauds = class_sizes(rows)
         per_fold = 2 if self.balance_folds else 1
@@ -178,7 +183,7 @@ class Search:
         left = (sizes[0] - honest, sizes[1] - frauds)
         if self.balance_folds:
             n_fit = 2 * max(left)
-            fit = training_examples(smote(others, seed=self.seed), n_fit)
+            fit = training_examples(self._balanced(others), n_fit)
         else:
             n_fit, fit = sum(left), checkpoint(as_examples(others))
         return _Split(fit, as_examples(held_out), n_fit, honest + frauds, frauds)

@@ -38,7 +38,7 @@ def test_from_csv_exports_to_a_monitored_stream(spark, tmp_path, capsys):
     assert "200rowsaccepted" in run("ingest @a.csv @table --renumber")
     assert "200rowsaccepted" in run("prepare @table @train")
     assert "50rowsaccepted" in run("prepare @feed @later --training @train")
-    run("balance @train @balanced")
+    run("balance @train @balanced --scaled")
     assert spark.read.parquet(f"{tmp_path}/balanced/rows").count() == 360
     assert "|0|forest|" in run("train @table @models --families forest")
     run("refresh @table @feed @models --family logistic")
@@ -48,8 +48,10 @@ def test_from_csv_exports_to_a_monitored_stream(spark, tmp_path, capsys):
     assert "|label_total|" in run("stream monitor @feed @monitor @models")
 
 
-def test_a_fault_in_the_input_is_a_message(spark, tmp_path, capsys):
+@pytest.mark.parametrize("command", ["prepare", "balance", "merge"])
+def test_a_missing_input_is_a_message(spark, tmp_path, capsys, command):
     with pytest.raises(SystemExit, match="1"):
-        main(["prepare", str(tmp_path / "nowhere"), str(tmp_path / "out")])
+        main([command, str(tmp_path / "nowhere"), str(tmp_path / "out")])
 
-    assert "no data files at" in capsys.readouterr().err
+    last_line = capsys.readouterr().err.splitlines()[-1]
+    assert last_line.startswith("cardsift: ") and "nowhere" in last_line

@@ -1,6 +1,7 @@
 """Reading payment times, and the features that follow from them."""
 
 from datetime import datetime
+from itertools import product
 
 from cardsift.functions.clock import time_period
 from cardsift.operators.features import add_time_features
@@ -22,6 +23,22 @@ def test_only_real_times_in_the_expected_layout_are_readable(spark):
     assert set(rows_of(unreadable)) == {(None, None, 4)}
 
 
+def test_the_calendar_and_the_clock_end_where_pythons_do(spark):
+    years, months, days = (1, 1582, 1900, 2000, 2019, 9999), (0, 2, 4, 10, 13), (0, 10, 29, 31, 32)
+    expected = {}
+    for parts in product(years, months, days, (0, 23, 24), (0, 59, 60), (0, 59, 60)):
+        text = "{:04d}-{}-{:02d} {}:{:02d}:{}.9999999".format(*parts)
+        try:
+            time = datetime(*parts)
+            expected[text] = (time, int(time.isoweekday() > 5), time.hour)
+        except ValueError:
+            expected[text] = (None, None, None)
+
+    timed = add_time_features(small_table(spark, zip(expected), "t string"), "t")
+
+    assert {row[0]: row[1:4] for row in rows_of(timed)} == expected
+
+
 def test_weekend_is_saturday_and_sunday_also_for_timestamp_columns(spark):
     friday_to_monday = [(datetime(2021, 3, day, 23, 59, 59, 500),) for day in (5, 6, 7, 8)]
     timed = add_time_features(small_table(spark, friday_to_monday, "t timestamp_ntz"), "t")

@@ -4,9 +4,11 @@ import csv
 import gzip
 import io
 import random
+from itertools import product
 
 import pytest
 
+from cardsift.functions.csv_text import split_fields
 from cardsift.jobs.ingest import check_csv, csv_fraud_volume, ingest_csv, load_transactions
 from cardsift.operators.csv_lines import accepted_transactions, parse_lines
 from cardsift.schemas import TRANSACTIONS, SchemaError
@@ -58,6 +60,37 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
     assert {row.line: (row.status, row.reason) for row in parsed} == VERDICTS
 
 
+def split_by_hand(line):
+    """A line's fields, read one character at a time, or None if a quote is out of place."""
+    fields, state = [""], "start"
+    for character in line:
+        if state == "quoted":
+            state = "closed" if character == '"' else state
+            fields[-1] += character.strip('"')
+        elif character == ",":
+            fields.append("")
+            state = "start"
+        elif character == '"' and state != "plain":
+            fields[-1] += '"' if state == "closed" else ""
+            state = "quoted"
+        elif character != '"' and state != "closed":
+            fields[-1] += character
+            state = "plain"
+        else:
+            return None
+    return None if state == "quoted" else fields
+
+
+def test_every_short_mix_of_quotes_and_commas_is_split_as_by_hand(spark):
+    lines = ["".join(mix) for length in range(10) for mix in product('a,"', repeat=length)]
+
+    split = as_lines(spark, lines).select("line", split_fields("line"))
+
+    for line, fields in rows_of(split):
+        unescaped = fields and [field.replace('""', '"') for field in fields]
+        assert unescaped == split_by_hand(line), line
+
+
 def test_whatever_a_csv_writer_writes_is_read_back(spark):
     draw = random.Random(3)
     texts = ["".join(draw.choices('a ,"\\é😀', k=draw.randint(1, 8))) for _ in range(200)]

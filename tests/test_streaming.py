@@ -4,6 +4,7 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from cardsift.jobs.prepare import fit_dictionaries
 from cardsift.jobs.train import refresh_model
@@ -122,6 +123,29 @@ def test_scorer_and_the_monitor_that_follows_it(spark, tmp_path, registry, score
     assert_same_rows(counts, confusion_counts(scored_at_once))
 
 
+def test_files_without_a_label_column_are_scored(spark, tmp_path, registry, scored_at_once):
+    unlabelled = StructType([field for field in SCHEMAS[FEED] if field.name != "is_fraud"])
+    source = write_rows(tmp_path / "inbox" / "1.parquet", odd_tables()[FEED], unlabelled)
+
+    scored = Scorer(spark, str(tmp_path / "out"), registry).catch_up(source)
+
+    assert_same_rows(scored.drop("label"), scored_at_once.drop("label"))
+    assert scored.where("label IS NOT NULL").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job_class", [monitors.ConfusionMonitor, monitors.PeriodMonitor, CardAlerts, LatestPayments]
+)
+def test_an_empty_file_leaves_the_result_as_it_was(spark, tmp_path, job_class):
+    job, inbox = job_class(spark, str(tmp_path / "out")), tmp_path / "inbox"
+    write_rows(inbox / "1.parquet", [message(1, label=1, prediction=1)], job.input_schema)
+    before = rows_of(job.catch_up(str(inbox)))
+
+    write_rows(inbox / "2.parquet", [], job.input_schema)
+
+    assert rows_of(job.catch_up(str(inbox))) == before != []
+
+
 def test_fraud_monitor_publishes_sorted_growing_counts(spark, tmp_path, registry, scored_at_once):
     job = run_with_a_crash(lambda out: monitors.FraudMonitor(spark, out, registry), FEED, tmp_path)
 

@@ -1,23 +1,29 @@
 """Load CSV exports into a typed Parquet table, setting bad lines aside."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cardsift.operators.csv_lines import (
     accepted_transactions,
     audit_lines,
     infer_columns,
     parse_lines,
+    wrong_headers,
 )
 from cardsift.operators.features import add_time_features
 from cardsift.operators.segments import fraud_volume
 from cardsift.schemas import CSV_LINES, ROW_ID, TRANSACTIONS, SchemaError
-from cardsift.sources.csv_files import read_lines
+from cardsift.sources.csv_files import number_lines, read_lines
 from cardsift.sources.filesystem import first_data_file, is_parquet
 from cardsift.sources.screened import ScreenedTable
 from cardsift.sources.tables import read_table
 
+# An error names at most so many files.
+_NAMED_FILES = 10
+
 
 def ingested(spark: SparkSession, path: str) -> ScreenedTable:
     """The output of :func:`ingest_csv`: transactions, and bad lines with their file and reason."""
@@ -25,44 +31,56 @@ def ingested(spark: SparkSession, path: str) -> ScreenedTable:
     return ScreenedTable(spark, path, TRANSACTIONS, evidence)
 
 
+def row_origins(spark: SparkSession, path: str) -> DataFrame:
+    """For each ``row_id`` of a renumbered table: its file, its line and the file's own index."""
+    place = [CSV_LINES["file_name"], CSV_LINES["line_no"], StructField("file_row_id", LongType())]
+    columns = StructType([TRANSACTIONS[ROW_ID], *place])
+    return replace(ingested(spark, path), columns=columns).accepted()
+
+
 def ingest_csv(
     spark: SparkSession, source: str, output: str, *, renumber: bool = False
 ) -> ScreenedTable:
     """Replace ``output`` with the contents of the CSV files under ``source``, without a shuffle.
 
     Args:
-        renumber: give every row a new, unique ``row_id``. Each file's own index restarts at 0.
+        renumber: make ``row_id`` the line's number in the whole folder, since each file's own index
+            restarts at 0. The same files get the same ids however they are split.
     """
-    rows = (
-        parse_lines(read_lines(spark, source), keep_skipped=False)
-        .withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
-        .drop("status")
-    )
+    lines = read_lines(spark, source)
     if renumber:
-        # A retried task reads the same lines in the same order, so it gives the same ids.
-        rows = rows.withColumn(ROW_ID, F.monotonically_increasing_id())
+        rows = parse_lines(number_lines(lines), keep_skipped=False, carry=["line_id", "line_no"])
+        rows = rows.withColumnRenamed(ROW_ID, "file_row_id").withColumnRenamed("line_id", ROW_ID)
+    else:
+        rows = parse_lines(lines, keep_skipped=False)
     table = ingested(spark, output)
-    table.write(rows)
+    table.write(rows.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")).drop("status"))
     return table
 
 
 def load_transactions(spark: SparkSession, source: str, landing: str) -> DataFrame:
     """Checked transactions from Parquet or CSV. CSV is first ingested into ``landing``.
 
+    One file tells which format is meant. A file of the other format fails either reader.
+
     Raises:
-        SchemaError: if the table, or the header of the first file, doesn't describe transactions.
+        SchemaError: if the table, or any header of any CSV file, doesn't describe transactions.
     """
-    sample = first_data_file(spark, source)
-    if is_parquet(spark, sample):
+    if is_parquet(spark, first_data_file(spark, source)):
         return read_table(spark, source, TRANSACTIONS)
-    header, expected = spark.read.csv(sample, header=True).columns[1:], TRANSACTIONS.names[1:]
-    if header != expected:
-        missing = ", ".join(name for name in expected if name not in header)
-        problem = f"lacks {missing}" if missing else "has extra or reordered columns"
-        raise SchemaError(f"the header of {sample} {problem}")
+    wrong = wrong_headers(read_lines(spark, source), ["position"])
+    if files := wrong.orderBy("file_name").take(_NAMED_FILES + 1):
+        problems = [f"the header of {name} {_header_fault(found)}" for name, found in files]
+        problems[_NAMED_FILES:] = ["more files differ"] * (len(files) > _NAMED_FILES)
+        raise SchemaError("; ".join(problems))
     return ingest_csv(spark, source, landing, renumber=True).accepted()
 
 
+def _header_fault(names: list[str]) -> str:
+    missing = ", ".join(name for name in TRANSACTIONS.names[1:] if name not in names)
+    return f"lacks {missing}" if missing else "has extra or reordered columns"
+
+
 def check_csv(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     """What loading a folder would find, without loading it.
 

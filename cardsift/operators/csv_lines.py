@@ -5,7 +5,7 @@ The input of each function has one row per line, with the columns ``file_name``
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.csv_text import TYPE_PATTERNS, field_value_sql, split_fields
@@ -22,12 +22,14 @@ _IS_SKIPPED = f"line = '' OR {_IS_HEADER}"
 _STRICTER_PATTERNS = {LABEL: "[01]"}
 
 
-def parse_lines(lines: DataFrame, *, keep_skipped: bool = True) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, *, keep_skipped: bool = True, carry: Sequence[str] = ()
+) -> DataFrame:
     """Each line with its typed values, its ``status`` and, if it is bad, a ``reason``.
 
     Headers and empty lines are ``skipped``. A stray quote or a wrong number of fields is a
     ``bad_shape``, and a field that doesn't fit its column a ``bad_value``. The rest is
-    ``accepted``, with empty fields as nulls.
+    ``accepted``, with empty fields as nulls. The ``carry`` columns are passed on.
     """
     if not keep_skipped:
         lines = lines.where(f"NOT ({_IS_SKIPPED})")
@@ -42,7 +44,7 @@ def parse_lines(lines: DataFrame, *, keep_skipped: bool = True) -> DataFrame:
             )
     typed = (
         _with_fields(lines)
-        .selectExpr("file_name", "line", "fields", *values)
+        .selectExpr("file_name", "line", *carry, "fields", *values)
         .withColumn("misfit", once(F.expr(f"CASE {' '.join(misfits)} END")))
     )
     return typed.selectExpr(
@@ -69,6 +71,32 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).groupBy("file_name").agg(F.expr("count(*) AS n_lines"), *counts)
 
 
+def wrong_headers(lines: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The files that don't open with the header of transactions, or have another one further on.
+
+    Returns:
+        ``file_name`` and the offending line's ``names``, less that of the index column.
+    """
+
+    def names(line: str) -> Column:
+        fields = F.coalesce(split_fields(line), F.split(line, ","))
+        return F.slice(fields, 2, F.size(fields))
+
+    def is_wrong(line: str) -> Column:
+        return names(line) != F.lit(TRANSACTIONS.names[1:])
+
+    files = (
+        lines.where("line != ''")
+        .groupBy("file_name")
+        .agg(
+            F.min_by("line", F.struct(*order_by)).alias("opening"),
+            F.max(F.when(F.expr(_IS_HEADER) & is_wrong("line"), F.col("line"))).alias("later"),
+        )
+        .withColumn("header", F.coalesce("later", "opening"))
+    )
+    return files.where(is_wrong("header")).select("file_name", names("header").alias("names"))
+
+
 def infer_columns(lines: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """For each file and column, its name, the narrowest type that fits and its non-empty values.
 

@@ -1,22 +1,55 @@
 """CSV files, either as raw lines for strict loading or through Spark's lenient reader."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsift.operators.running import running_totals
+from cardsift.sources.workspace import materialize
+
+# The offsets of up to so many splits, some 50 TB of files, are broadcast.
+_MAX_BROADCAST_SPLITS = 400_000
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path``, as ``file_name`` (its full path) and ``line``.
 
-    Lines end with LF or CRLF. Large uncompressed files are split among tasks, so lines can't be
-    counted, but ``position`` sorts those of one file in their order.
+    Lines end with LF or CRLF. Large uncompressed files are split among tasks, so lines have no
+    numbers yet, but ``position`` sorts those of one file in their order.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     shortened = "string(substr(binary(value), 1, octet_length(value) - 1))"
     return text.selectExpr(
         "_metadata.file_path AS file_name",
         rf"IF(endswith(value, '\r'), {shortened}, value) AS line",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position",
+        "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS tick)"
+        " AS position",
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``line_no`` in its file, from 1, and its ``line_id`` in all files, from 0.
+
+    Files count in the order of their names, so neither number depends on where the folder is or
+    on how it is split. The lines are stored once, which fixes their splits, and aren't shuffled.
+    """
+    lines = materialize(lines, "lines").withColumn("split", F.col("position.split"))
+    splits = lines.groupBy("file_name", "split").agg(
+        F.count("*").alias("lines"), F.min("position.tick").alias("first_tick")
+    )
+    before = F.col("running_lines") - F.col("lines")
+    offsets = running_totals(splits, ["file_name", "split"], ["lines"]).select(
+        "file_name",
+        "split",
+        (before - F.col("first_tick")).alias("shift"),
+        F.min(before).over(Window.partitionBy("file_name")).alias("file_start"),
     )
+    if offsets.count() <= _MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    line_id = F.col("position.tick") + F.col("shift")
+    numbers = {"line_id": line_id, "line_no": line_id - F.col("file_start") + 1}
+    numbered = lines.join(offsets, ["file_name", "split"]).withColumns(numbers)
+    return numbered.drop("split", "shift", "file_start")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -9,13 +9,21 @@ from itertools import product
 import pytest
 
 from cardsift.functions.csv_text import split_fields
-from cardsift.jobs.ingest import check_csv, csv_fraud_volume, ingest_csv, load_transactions
+from cardsift.jobs.ingest import (
+    check_csv,
+    csv_fraud_volume,
+    ingest_csv,
+    load_transactions,
+    row_origins,
+)
 from cardsift.operators.csv_lines import accepted_transactions, parse_lines
+from cardsift.operators.features import fit_features
+from cardsift.operators.smote import smote
 from cardsift.schemas import TRANSACTIONS, SchemaError
 from cardsift.sources.csv_files import read_csv
 from cardsift.sources.tables import read_table, small_table
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import CSV_HEADER, arrow_table, csv_line, payment
+from tests.samples import CSV_HEADER, arrow_table, csv_line, learnable_payments, payment, write_rows
 
 # The damaged lines are made up for the test.
 VERDICTS = {
@@ -142,6 +150,45 @@ def test_loading_csv_names_the_columns_that_its_header_lacks(spark, tmp_path):
         load_transactions(spark, str(tmp_path), str(tmp_path / "landed"))
 
 
+@pytest.mark.parametrize("bad", ["a.csv", "m.csv", "z.csv"])
+def test_a_reordered_file_is_refused_wherever_it_is_listed(spark, tmp_path, bad):
+    for name in ("a.csv", "m.csv", "z.csv"):
+        header = CSV_HEADER.replace(",lat,long,", ",long,lat,") if name == bad else CSV_HEADER
+        (tmp_path / name).write_text("\n".join([header, csv_line()]))
+
+    with pytest.raises(SchemaError, match=rf"^the header of \S+/{bad} has extra or reordered \w+$"):
+        load_transactions(spark, str(tmp_path), str(tmp_path / "landed"))
+
+
+def test_missing_headers_later_headers_and_stray_formats_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(csv_line())
+    (tmp_path / "b.csv").write_text("\n".join([CSV_HEADER, csv_line(), CSV_HEADER + ",extra"]))
+    (tmp_path / "c.csv").write_text("\n".join(["", CSV_HEADER.replace("amt", '"amt"')]))
+    write_rows(tmp_path / "deeper" / "d.parquet", [payment(0)])
+
+    with pytest.raises(SchemaError) as refusal:
+        load_transactions(spark, str(tmp_path), str(tmp_path / "landed"))
+
+    named = [name in str(refusal.value) for name in ("a.csv", "b.csv", "c.csv", "d.parquet")]
+    assert named == [True, True, False, True]
+
+
+def test_ids_and_balanced_rows_do_not_depend_on_the_folder_or_its_splits(spark, tmp_path):
+    def balanced(place, split_bytes):
+        session, exports = spark.newSession(), tmp_path / place
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        exports.mkdir()
+        for seed in (1, 2):
+            lines = [csv_line(**row) for row in learnable_payments(120, seed)]
+            (exports / f"{seed}.csv").write_text("\n".join([CSV_HEADER, *lines]))
+        payments = load_transactions(session, str(exports), f"{exports}-landed")
+        return rows_of(smote(fit_features(payments)[1]))
+
+    assert balanced("whole", 1 << 27) == balanced("cut", 3_000)
+    [origin] = row_origins(spark, f"{tmp_path}/cut-landed").where("row_id = 221").collect()
+    assert (origin.file_name[-6:], origin.line_no, origin.file_row_id) == ("/2.csv", 101, 99)
+
+
 def test_lenient_reader_infers_types_or_takes_a_schema(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join([CSV_HEADER, csv_line(merchant='"a,""b"')]))
 

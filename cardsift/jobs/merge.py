@@ -1,5 +1,7 @@
 """Keep a table of payments current as new payments, late labels and corrections come in."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -13,45 +15,77 @@ from cardsift.operators.history import (
     with_key,
     without_key,
 )
-from cardsift.schemas import FEED, TRANSACTIONS, conform
-from cardsift.sources.screened import ScreenedTable
+from cardsift.schemas import FEED, REASON, TRANSACTIONS, conform
+from cardsift.sources import filesystem
+from cardsift.sources.buckets import read_buckets, write_buckets
+from cardsift.sources.tables import read_table, write_table
 from cardsift.sources.versions import Versions
 
 _COLUMNS = StructType([*FEED, StructField("outcome", StringType())])
 
+_MIN_BUCKET_ROWS, _MAX_BUCKET_ROWS = 4_000, 4_000_000
+
 
 class PaymentTable:
     """One row per ``trans_num``. Every change is a new version that appears all at once.
 
-    Each version also holds the rows that its change quarantined for lacking a ``trans_num``.
+    Payments are stored in hash buckets of their key, so a merge shuffles only the feed. Each
+    version also holds the rows that its change quarantined for lacking a ``trans_num``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.versions = Versions(spark, path)
+        self.spark, self.versions = spark, Versions(spark, path)
 
-    def load(self, history: DataFrame) -> None:
-        """Start the table afresh from transactions. Of a repeated payment the last row counts."""
+    def load(self, history: DataFrame, buckets: int | None = None) -> None:
+        """Start the table afresh from transactions. Of a repeated payment the last row counts.
+
+        Args:
+            buckets: how many tasks share every later merge. By default it suits the history's
+                size; choose more if the table is to grow many times over.
+        """
         rows = as_messages(conform(history, TRANSACTIONS, "the history"))
-        payments = latest_per_key(with_key(rows), [PAYMENT_KEY], RECENCY)
-        self._publish(payments.withColumn("outcome", F.lit("inserted")), without_key(rows))
+        buckets = buckets or self._buckets_for(rows.count())
+        payments = _newest(rows, buckets).withColumn("outcome", F.lit("inserted"))
+        self._publish(payments, buckets, without_key(rows))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply feed messages, in any order. Applying a message again changes no payment."""
         feed = conform(feed, FEED, "the feed")
-        merged = merge_payments(self.payments().drop("outcome"), with_key(feed))
-        self._publish(merged, without_key(feed))
+        self._publish(self.merged_with(feed), self._buckets(), without_key(feed))
+
+    def merged_with(self, feed: DataFrame) -> DataFrame:
+        """The payments that :meth:`merge` would publish."""
+        newest = _newest(conform(feed, FEED, "the feed"), self._buckets())
+        return merge_payments(self.payments().drop("outcome"), newest)
 
     def payments(self) -> DataFrame:
         """The current payments, with the ``outcome`` of the last change for each."""
-        return self._version(self.versions.latest_folder()).accepted()
+        folder = self.versions.latest_folder()
+        buckets = self._buckets(folder)
+        return read_buckets(self.spark, f"{folder}/payments", _COLUMNS, PAYMENT_KEY, buckets)
 
     def quarantined(self) -> DataFrame:
         """The rows that the last change set aside."""
-        return self._version(self.versions.latest_folder()).quarantined()
+        path = f"{self.versions.latest_folder()}/quarantine"
+        return read_table(self.spark, path, StructType([*FEED, REASON]))
 
-    def _publish(self, payments: DataFrame, rejected: DataFrame) -> None:
+    def _publish(self, payments: DataFrame, buckets: int, rejected: DataFrame) -> None:
         with self.versions.publish() as folder:
-            self._version(folder).write(payments.unionByName(rejected, allowMissingColumns=True))
+            write_buckets(payments, f"{folder}/payments", PAYMENT_KEY, buckets)
+            filesystem.touch(self.spark, f"{folder}/payments/_BUCKETS-{buckets}")
+            write_table(rejected, f"{folder}/quarantine")
+
+    def _buckets(self, folder: str | None = None) -> int:
+        folder = folder or self.versions.latest_folder()
+        [marker] = filesystem.glob(self.spark, f"{folder}/payments/_BUCKETS-*")
+        return int(marker.rpartition("-")[2])
+
+    def _buckets_for(self, rows: int) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(math.ceil(rows / _MAX_BUCKET_ROWS), min(cores, rows // _MIN_BUCKET_ROWS), 2)
+
 
-    def _version(self, folder: str) -> ScreenedTable:
-        return ScreenedTable(self.versions.spark, folder, _COLUMNS, FEED)
+def _newest(messages: DataFrame, buckets: int) -> DataFrame:
+    """Each payment's newest message, in the partition of its bucket."""
+    newest = latest_per_key(with_key(messages), [PAYMENT_KEY], RECENCY)
+    return newest.repartition(buckets, PAYMENT_KEY)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.sql_text import quoted
+from cardsift.operators.running import renumbered
+from cardsift.schemas import ROW_ID
 
 PAYMENT_KEY = "trans_num"
 # The later message wins, then the higher number. History rows have no sent_at and so come last.
-RECENCY = ("sent_at", "row_id")
+RECENCY = ("sent_at", ROW_ID)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
@@ -22,7 +24,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -
     return ranked.where("_rank = 1").drop("_rank")
 
 
-def merge_payments(current: DataFrame, feed: DataFrame) -> DataFrame:
+def merge_payments(current: DataFrame, newest: DataFrame) -> DataFrame:
     """The newest row of each payment in either input, with the merge's ``outcome`` for it.
 
     The outcome is 'inserted' if only the feed has the payment, 'kept' if only the current table
@@ -31,9 +33,8 @@ def merge_payments(current: DataFrame, feed: DataFrame) -> DataFrame:
 
     Args:
         current: one row per payment, with the feed's columns.
-        feed: messages that all have a key.
+        newest: the feed's newest message for each payment that it names.
     """
-    newest = latest_per_key(feed, [PAYMENT_KEY], RECENCY)
     old, new = (", ".join(f"{side}.{name}" for name in RECENCY) for side in ("old", "new"))
     paired = (
         current.alias("old")
@@ -65,12 +66,14 @@ def as_messages(history: DataFrame) -> DataFrame:
 
 
 def amended_history(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """Transactions to train on: each payment's newest row, and the history's rows without a key.
+    """Transactions to train on: each payment's newest row, and every row that names no payment.
 
-    The two inputs number their rows independently, so history ids become even and feed ids odd.
+    Such a message counts once however often it was delivered. The two inputs number their rows
+    independently, so the result is numbered afresh: first the history's rows, then the feed's.
     """
-    both = as_messages(history).unionByName(feed)
-    newest = latest_per_key(with_key(both), [PAYMENT_KEY], RECENCY)
-    rows = newest.unionByName(without_key(as_messages(history)).drop("reason"))
-    renumbered = rows.withColumn("row_id", F.expr("2 * row_id + int(sent_at IS NOT NULL)"))
-    return renumbered.drop("sent_at")
+    old = as_messages(history).withColumn("from_feed", F.lit(False))
+    new = feed.withColumn("from_feed", F.lit(True))
+    newest = latest_per_key(with_key(old.unionByName(new)), [PAYMENT_KEY], RECENCY)
+    unkeyed = without_key(old).unionByName(latest_per_key(without_key(new), [ROW_ID], RECENCY))
+    rows = newest.unionByName(unkeyed.drop("reason"))
+    return renumbered(rows, ROW_ID, ["from_feed", ROW_ID]).drop("sent_at", "from_feed")

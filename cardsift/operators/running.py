@@ -50,6 +50,12 @@ def running_totals(
     return totals.drop(_RANGE)
 
 
+def renumbered(df: DataFrame, id_col: str, order_by: Sequence[Column | str]) -> DataFrame:
+    """Replace ``id_col`` with each row's rank from 0, in an order that tells the rows apart."""
+    ranked = running_totals(df.withColumn("_rows", F.lit(1)), order_by, ["_rows"])
+    return ranked.withColumn(id_col, F.col("running__rows") - 1).select(*df.columns)
+
+
 def _across_ranges(
     totals: DataFrame, ranged: DataFrame, amounts: Sequence[str], group_by: Sequence[str]
 ) -> DataFrame:

@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A location as an absolute URI."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``."""
     system, location = _locate(spark, pattern)
@@ -42,6 +48,24 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def move(spark: SparkSession, file: str, target: str) -> None:
+    """Give a file a new path on the same file system, unless there is already a file there.
+
+    Raises:
+        OSError: if the file system refuses.
+    """
+    (system, old), (_, new) = _locate(spark, file), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if not system.exists(new) and not system.rename(old, new):
+        raise OSError(f"could not move {file} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, if it isn't there yet."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def first_data_file(spark: SparkSession, path: str) -> str:
     """One data file at or under ``path``, passing over markers, logs and hidden files.
 

@@ -12,7 +12,7 @@ from cardsift.operators.history import amended_history
 from cardsift.schemas import FEATURE_TABLE, FEED, SchemaError
 from cardsift.sources import filesystem
 from cardsift.sources.versions import Versions
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.samples import (
     CSV_HEADER,
     csv_line,
@@ -107,6 +107,23 @@ def test_a_merge_that_stops_leaves_the_old_table(spark, payment_table, monkeypat
     assert amounts(payment_table) == [("t1", 7, "updated"), ("t2", 12.5, "kept")]
 
 
+@pytest.mark.parametrize("buckets", [3, 20])
+def test_a_merge_shuffles_only_the_feed_and_writes_a_file_per_bucket(spark, tmp_path, buckets):
+    PaymentTable(spark, str(tmp_path)).load(frame(spark, map(payment, range(300))), buckets)
+    table = PaymentTable(spark.newSession(), str(tmp_path))
+    feed = frame(table.spark, map(message, range(250, 350)), FEED)
+
+    plan = plan_of(table.merged_with(feed), "simple")
+    table.merge(feed)
+
+    down_to_the_stored_table, scan, _ = plan.partition("Bucketed: true")
+    assert scan and "Exchange" not in down_to_the_stored_table
+    assert len(table.payments().inputFiles()) == buckets
+    outcomes = table.payments().groupBy("outcome").count()
+    assert rows_of(outcomes) == [("inserted", 50), ("kept", 250), ("updated", 50)]
+    assert not spark.catalog.listTables()
+
+
 def test_retraining_sees_each_payment_in_its_newest_form(spark):
     history = [payment(1), payment(2), payment(3, trans_num=None)]
     feed = [
@@ -114,15 +131,17 @@ def test_retraining_sees_each_payment_in_its_newest_form(spark):
         message(2, 0, trans_num="t2"),
         message(3, trans_num="new"),
         message(3, trans_num="new"),
+        *[message(2**63 - 1, trans_num=None, is_fraud=1)] * 2,
     ]
 
     amended = amended_history(frame(spark, history), frame(spark, feed, FEED))
 
     assert rows_of(amended.select("row_id", "trans_num", "is_fraud")) == [
-        (2, "t1", 0),
-        (3, "t2", 1),
-        (6, None, 0),
-        (7, "new", 0),
+        (0, "t1", 0),
+        (1, None, 0),
+        (2, "t2", 1),
+        (3, "new", 0),
+        (4, None, 1),
     ]
 
 

@@ -5,7 +5,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cardsift.operators.encoding import Dictionaries
 from cardsift.operators.features import screen_features
-from cardsift.schemas import FEATURE_TABLE, RAW_FEATURES, ROW_ID, TRANSACTIONS, conform
+from cardsift.schemas import FEATURE_TABLE, RAW_FEATURES, ROW_ID, SCORED, TRANSACTIONS, conform
 from cardsift.sources.screened import ScreenedTable
 
 # The quarantine shows every value that was checked, and copies no names or addresses.
@@ -19,7 +19,7 @@ _EVIDENCE = StructType(
 
 
 def prepared(spark: SparkSession, path: str) -> ScreenedTable:
-    """The feature table in the output of either job here, with its quarantine."""
+    """The feature table in the output of any job here, with its quarantine."""
     return ScreenedTable(spark, f"{path}/features", FEATURE_TABLE, _EVIDENCE)
 
 
@@ -54,3 +54,17 @@ def prepare_like_training(payments: DataFrame, training: str, output: str) -> Sc
     table = prepared(spark, output)
     table.write(screen_features(payments, saved_dictionaries(spark, training)))
     return table
+
+
+def prepare_for_scoring(payments: DataFrame, training: str, output: str) -> DataFrame:
+    """:func:`prepare_like_training`, but also storing what a scored row shows of its payment.
+
+    Returns:
+        Every stored row, usable or not, for ``FraudModel.score_features``.
+    """
+    spark, payments = payments.sparkSession, conform(payments, TRANSACTIONS)
+    shown = [SCORED[name] for name in ("newtime", "merchant", "category", "trans_num")]
+    keep, table = [field.name for field in shown], prepared(spark, output)
+    table.write(screen_features(payments, saved_dictionaries(spark, training), keep=keep))
+    schema = StructType([*FEATURE_TABLE, *shown, SCORED["reason"]])
+    return spark.read.schema(schema).parquet(table.path)

@@ -1,6 +1,7 @@
 """Train a fraud model and publish it to a registry: a folder of numbered model versions."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from cardsift.operators.encoding import Dictionaries
 from cardsift.operators.features import fit_features
 from cardsift.operators.history import amended_history
 from cardsift.operators.smote import SEED, smote
-from cardsift.schemas import FEED, TRANSACTIONS, conform
+from cardsift.schemas import FEED, MODEL_FEATURES, TRANSACTIONS, conform
 from cardsift.sources.tables import write_table
 from cardsift.sources.versions import Versions
 
@@ -36,6 +37,8 @@ def refresh_model(
     *,
     seed: int = SEED,
     scaled: bool = False,
+    features: Sequence[str] = MODEL_FEATURES,
+    rows_per_task: int | None = None,
 ) -> None:
     """Refit one chosen candidate on the history as the feed amends it, and publish a new version.
 
@@ -44,17 +47,18 @@ def refresh_model(
     payments = conform(history, TRANSACTIONS, "the history")
     if feed is not None:
         payments = amended_history(payments, conform(feed, FEED, "the feed"))
-    dictionaries, features = fit_features(payments)
-    examples = training_examples(smote(features, seed=seed, scaled=scaled))
+    dictionaries, rows = fit_features(payments)
+    balanced = smote(rows, seed=seed, scaled=scaled)
+    examples = training_examples(balanced, features=features, rows_per_task=rows_per_task)
     classifier = candidate.estimator(seed).fit(examples)
     with Versions(history.sparkSession, registry).publish() as folder:
-        FraudModel(dictionaries, classifier).save(folder)
+        FraudModel(dictionaries, classifier, tuple(features)).save(folder)
     logger.info("saved the refitted %s model to %s", candidate.family, folder)
 
 
 def save_selection(selection: Selection, dictionaries: Dictionaries, folder: str) -> FraudModel:
     """Save the winner with its dictionaries and the leaderboard."""
-    model = FraudModel(dictionaries, selection.classifier)
+    model = FraudModel(dictionaries, selection.classifier, selection.features)
     model.save(folder)
     write_table(selection.leaderboard, f"{folder}/leaderboard", max_files=1)
     logger.info("saved the winning %s model to %s", selection.winner.family, folder)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cardsift.concurrency import in_parallel
 from cardsift.jobs.balance import balance_features
 from cardsift.jobs.ingest import load_transactions
-from cardsift.jobs.prepare import prepare_like_training, prepare_training, saved_dictionaries
+from cardsift.jobs.prepare import prepare_for_scoring, prepare_training, saved_dictionaries
 from cardsift.jobs.train import save_selection
 from cardsift.models.selection import Search
 from cardsift.operators.curves import roc_points
@@ -46,14 +46,14 @@ def run_workflow(
         held_out = load_transactions(spark, test, f"{run}/landed/test")
 
         features = prepare_training(training, f"{run}/train").accepted()
-        prepare_like_training(held_out, f"{run}/train", f"{run}/test")
+        test_rows = prepare_for_scoring(held_out, f"{run}/train", f"{run}/test")
         balanced = balance_features(
             features, f"{run}/balanced", max_files=None, seed=search.seed, scaled=search.scaled
         )
 
         selection = search.select(features, balanced)
         model = save_selection(selection, saved_dictionaries(spark, f"{run}/train"), f"{run}/model")
-        scored = write_table(model.score(held_out), f"{run}/scored")
+        scored = write_table(model.score_features(test_rows), f"{run}/scored")
 
         facts = [
             F.lit(features.count()).cast("bigint").alias("train_rows"),

@@ -18,29 +18,50 @@ ELASTIC_NETS = (0.0, 0.09, 1.0)
 
 @dataclass(frozen=True)
 class Candidate:
-    """A model family with its settings. Only the logistic family has a penalty."""
+    """A model family with its settings. The logistic family has a penalty, the others trees."""
 
     family: str
     reg_param: float | None = None
     elastic_net: float | None = None
+    trees: int | None = None
+    max_depth: int | None = None
+    max_bins: int | None = None
 
     def estimator(self, seed: int = SEED) -> Estimator:
         """A new, unfitted Spark ML estimator."""
         if self.family == "logistic":
             return LogisticRegression(regParam=self.reg_param, elasticNetParam=self.elastic_net)
+        shape = {"maxDepth": self.max_depth, "maxBins": self.max_bins, "seed": seed}
         if self.family == "forest":
-            return RandomForestClassifier(numTrees=50, maxDepth=5, seed=seed)
+            return RandomForestClassifier(numTrees=self.trees, **shape)
         if self.family == "boosting":
             # Every task carries the trees grown since the last checkpoint, so those are frequent.
-            return GBTClassifier(
-                maxIter=15, maxDepth=10, maxBins=32, checkpointInterval=2, seed=seed
-            )
+            return GBTClassifier(maxIter=self.trees, checkpointInterval=2, **shape)
         raise ValueError(f"unknown model family {self.family!r}")
 
 
+def forest(trees: int = 50, max_depth: int = 5, max_bins: int = 32) -> Candidate:
+    """A random forest."""
+    return Candidate("forest", trees=trees, max_depth=max_depth, max_bins=max_bins)
+
+
+def boosting(trees: int = 15, max_depth: int = 10, max_bins: int = 32) -> Candidate:
+    """Gradient-boosted trees, one per round."""
+    return Candidate("boosting", trees=trees, max_depth=max_depth, max_bins=max_bins)
+
+
 LOGISTIC_GRID = tuple(Candidate("logistic", *pair) for pair in product(REG_PARAMS, ELASTIC_NETS))
 RIDGE = LOGISTIC_GRID[0]
-FOREST = Candidate("forest")
-BOOSTING = Candidate("boosting")
+FOREST = forest()
+BOOSTING = boosting()
 # A candidate's id is its position here.
 CANDIDATES = (*LOGISTIC_GRID, FOREST, BOOSTING)
+# The usual trees beside deeper, shallower, longer and finer ones.
+TREE_GRID = (
+    FOREST,
+    forest(25, 10, 64),
+    BOOSTING,
+    boosting(15, 5, 32),
+    boosting(30, 5, 32),
+    boosting(30, 5, 64),
+)

@@ -1,6 +1,7 @@
 """Feature rows in the form that Spark ML learns from and scores."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -8,35 +9,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators.features import feature_array
-from cardsift.schemas import LABEL, MODEL_FEATURES, ROW_ID
+from cardsift.schemas import FEATURES, LABEL, MODEL_FEATURES, ROW_ID, SchemaError
 from cardsift.sources.workspace import checkpoint
 
 DECISION_THRESHOLD = 0.5
 
 _MAX_ROWS_PER_TASK = 2_000_000
-# Declaring the shapes spares every fit a pass to find them out.
-_VECTOR_METADATA = {"ml_attr": {"num_attrs": len(MODEL_FEATURES)}}
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class TooFewExamples(ValueError):
     """There are too few usable rows, or too few of one class, to learn from."""
 
 
+def checked_features(features: Sequence[str]) -> tuple[str, ...]:
+    """A choice of features, which must be distinct columns of :data:`FEATURES`.
+
+    Raises:
+        SchemaError: for any other name. The label, ids and lineage would give the answer away.
+    """
+    if refused := [name for name in features if name not in FEATURES]:
+        raise SchemaError(f"no model may use {', '.join(refused)}; choose from {FEATURES}")
+    if not features or len(set(features)) < len(features):
+        raise SchemaError("a model needs at least one feature, and each only once")
+    return tuple(features)
+
+
 def row_hash(seed: int) -> Column:
     """A pseudo-random number that depends only on a feature row's content and the seed."""
     return F.expr(f"xxhash64({seed:d}L, {ROW_ID}, {', '.join(MODEL_FEATURES)}, {LABEL})")
 
 
-def as_examples(rows: DataFrame) -> DataFrame:
-    """The ``features`` vector and ``label`` of labelled feature rows. Ids and lineage stay out."""
+def as_examples(
+    rows: DataFrame, features: Sequence[str] = MODEL_FEATURES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``features`` vector and ``label`` of labelled feature rows, and the ``keep`` columns."""
+    vector = array_to_vector(feature_array(checked_features(features)))
+    # Declaring the shapes spares every fit a pass to find them out.
+    width, classes = {"num_attrs": len(features)}, {"type": "nominal", "num_vals": 2}
     return rows.select(
-        array_to_vector(feature_array()).alias("features", metadata=_VECTOR_METADATA),
-        F.expr(f"double({LABEL})").alias("label", metadata=_LABEL_METADATA),
+        vector.alias("features", metadata={"ml_attr": width}),
+        F.expr(f"double({LABEL})").alias("label", metadata={"ml_attr": classes}),
+        *keep,
     )
 
 
-def training_examples(rows: DataFrame, count: int | None = None) -> DataFrame:
+def training_examples(
+    rows: DataFrame,
+    count: int | None = None,
+    features: Sequence[str] = MODEL_FEATURES,
+    rows_per_task: int | None = None,
+) -> DataFrame:
     """:func:`as_examples`, stored for the many passes of a fit.
 
     Tree models draw their samples partition by partition. Rows are therefore placed and ordered by
@@ -44,6 +66,7 @@ def training_examples(rows: DataFrame, count: int | None = None) -> DataFrame:
 
     Args:
         count: the number of rows, if it is known.
+        rows_per_task: see :func:`tasks_for`.
 
     Raises:
         TooFewExamples: if there are no rows.
@@ -51,19 +74,26 @@ def training_examples(rows: DataFrame, count: int | None = None) -> DataFrame:
     count = count or rows.count()
     if not count:
         raise TooFewExamples("no training row is both usable and labelled")
-    partitions, place = tasks_for(count), row_hash(seed=0)
-    return checkpoint(as_examples(rows.repartition(partitions, place).sortWithinPartitions(place)))
+    partitions, place = tasks_for(count, rows_per_task), row_hash(seed=0)
+    placed = rows.repartition(partitions, place).sortWithinPartitions(place)
+    return checkpoint(as_examples(placed, features))
 
 
-def predict(classifier: Transformer, rows: DataFrame, usable: str = "true") -> DataFrame:
+def predict(
+    classifier: Transformer,
+    rows: DataFrame,
+    features: Sequence[str] = MODEL_FEATURES,
+    usable: str = "true",
+) -> DataFrame:
     """Add ``label``, the fraud probability ``score`` and the 0/1 ``prediction`` to feature rows.
 
     Args:
+        features: those that the classifier was fitted on, in their order.
         usable: a SQL condition. Rows that fail it keep their place, with no score or prediction.
     """
     is_usable = F.expr(usable)
-    blank = F.expr(f"array_repeat(0D, {len(MODEL_FEATURES)})")
-    vector = array_to_vector(F.when(is_usable, feature_array()).otherwise(blank))
+    blank = F.expr(f"array_repeat(0D, {len(features)})")
+    vector = array_to_vector(F.when(is_usable, feature_array(features)).otherwise(blank))
     return (
         classifier.transform(rows.withColumn("features", vector))
         .select(
@@ -75,7 +105,14 @@ def predict(classifier: Transformer, rows: DataFrame, usable: str = "true") -> D
     )
 
 
-def tasks_for(rows: int) -> int:
-    """The tasks per job of a fit. It runs hundreds of jobs, so a small set gets only a few."""
+def tasks_for(rows: int, rows_per_task: int | None = None) -> int:
+    """The tasks per job of a fit. Like a seed, their number bears on folds and random draws.
+
+    Args:
+        rows_per_task: lower it to use a large cluster fully. By default tasks grow with the set,
+            up to two million rows, because a fit runs hundreds of jobs and pays for each task.
+    """
+    if rows_per_task:
+        return max(math.ceil(rows / rows_per_task), 1)
     modest = 2 ** round(math.log2(max(math.sqrt(rows) / 128, 1)))
     return max(modest, math.ceil(rows / _MAX_ROWS_PER_TASK))

@@ -1,4 +1,4 @@
-"""A classifier together with the dictionaries that it was trained with."""
+"""A classifier together with the dictionaries and features that it was trained with."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.models.examples import predict
 from cardsift.operators.encoding import Dictionaries
 from cardsift.operators.features import with_reason
-from cardsift.schemas import SCORED
+from cardsift.schemas import MODEL_FEATURES, SCORED
 from cardsift.sources.filesystem import exists
+from cardsift.sources.tables import small_table, write_table
 from cardsift.sources.versions import Versions
 
+_FEATURES = "names array<string>"
+
 
 @dataclass(frozen=True)
 class FraudModel:
@@ -20,19 +23,26 @@ class FraudModel:
 
     dictionaries: Dictionaries
     classifier: Transformer
+    features: tuple[str, ...] = MODEL_FEATURES
 
     def score(self, payments: DataFrame) -> DataFrame:
-        """One row per payment of a table or a stream, in the form that the quality reports read.
+        """One row per payment of a table or batch, in the form that the quality reports read.
 
         A payment that lacks a feature has no score and a ``reason`` instead. Labels are passed on
         and never affect a score.
         """
-        rows = self.dictionaries.encode(with_reason(payments))
-        return predict(self.classifier, rows, usable="reason IS NULL").selectExpr(*SCORED.names)
+        return self.score_features(self.dictionaries.encode(with_reason(payments)))
+
+    def score_features(self, rows: DataFrame) -> DataFrame:
+        """:meth:`score` for payments that already have their features and ``reason``."""
+        scored = predict(self.classifier, rows, self.features, usable="reason IS NULL")
+        return scored.selectExpr(*SCORED.names)
 
     def save(self, path: str) -> None:
         """Write the model to a folder; inside ``Versions.publish`` if others may be reading."""
         self.dictionaries.save(f"{path}/dictionaries")
+        names = small_table(self.dictionaries.table.sparkSession, [(self.features,)], _FEATURES)
+        write_table(names, f"{path}/features")
         PipelineModel([self.classifier]).write().overwrite().save(f"{path}/classifier")
 
     @classmethod
@@ -45,4 +55,8 @@ class FraudModel:
         if not exists(spark, f"{path}/classifier"):
             path = Versions(spark, path).latest_folder()
         [classifier] = PipelineModel.load(f"{path}/classifier").stages
-        return cls(Dictionaries.load(spark, f"{path}/dictionaries"), classifier)
+        features = MODEL_FEATURES
+        # Models from before features could be chosen have no list.
+        if exists(spark, f"{path}/features"):
+            [(features,)] = spark.read.schema(_FEATURES).parquet(f"{path}/features").collect()
+        return cls(Dictionaries.load(spark, f"{path}/dictionaries"), classifier, tuple(features))

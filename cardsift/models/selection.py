@@ -4,31 +4,30 @@ Spark ML's ``CrossValidator`` is not used because it can't balance a fold once f
 draws folds that depend on the partitioning, and runs its folds one after another.
 """
 
-import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cache, partial
-from itertools import product
+from dataclasses import astuple, dataclass
+from itertools import batched, product
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsift.concurrency import in_parallel
-from cardsift.models.candidates import BOOSTING, CANDIDATES, PARALLEL_FITS, Candidate
+from cardsift.models.candidates import CANDIDATES, PARALLEL_FITS, Candidate
 from cardsift.models.examples import (
     TooFewExamples,
     as_examples,
+    checked_features,
     row_hash,
     tasks_for,
     training_examples,
 )
 from cardsift.operators.profile import class_sizes
 from cardsift.operators.smote import SEED, smote
-from cardsift.schemas import FEATURE_TABLE, LABEL
+from cardsift.schemas import FEATURE_TABLE, LABEL, MODEL_FEATURES
 from cardsift.sources.tables import small_table
 from cardsift.sources.workspace import checkpoint
 
@@ -45,6 +44,7 @@ class _FoldScore(NamedTuple):
     n_valid: int
     valid_frauds: int
     auc_roc: float
+    fit_auc: float | None
 
 
 class _Split(NamedTuple):
@@ -61,17 +61,20 @@ class Selection:
 
     winner: Candidate
     classifier: Transformer
+    features: tuple[str, ...]
     leaderboard: DataFrame
 
 
-def assign_folds(rows: DataFrame, sizes: Sequence[int], folds: int, seed: int) -> DataFrame:
+def assign_folds(
+    rows: DataFrame, sizes: Sequence[int], folds: int, seed: int, rows_per_task: int | None = None
+) -> DataFrame:
     """Add a random ``fold`` to feature rows, so that each class is split evenly.
 
     Each class, of ``sizes[label]`` rows, is shuffled into up to one deck per task, and each deck is
     dealt out in turn. Independent draws could leave a fold without any row of a rare class. Where
     a row ends up depends on its content alone, so a fold is ready to be learnt from as it lies.
     """
-    tasks = tasks_for(sum(sizes) * (folds - 1) // folds)
+    tasks = tasks_for(sum(sizes) * (folds - 1) // folds, rows_per_task)
     decks = F.lit([min(size // _MIN_ROWS_PER_DECK + 1, tasks) for size in sizes])[F.col(LABEL)]
     draw = row_hash(seed)
     turn = F.row_number().over(Window.partitionBy(LABEL, "deck").orderBy("draw"))
@@ -91,6 +94,9 @@ class Search:
             first and cutting the folds afterwards. It costs more, but the figures then hold up on
             new data, because no held-out fraud is a parent of rows that were learnt.
         scaled: let SMOTE measure distance in standard deviations instead of raw units.
+        features: the columns that the candidates learn from.
+        rows_per_task: how finely a fit is spread over the cluster; see :func:`tasks_for`.
+        measure_fit: also take each candidate's area on the rows that it learnt, as ``fit_auc``.
     """
 
     candidates: Sequence[Candidate] = CANDIDATES
@@ -99,6 +105,12 @@ class Search:
     seed: int = SEED
     parallel_fits: int = PARALLEL_FITS
     scaled: bool = False
+    features: Sequence[str] = MODEL_FEATURES
+    rows_per_task: int | None = None
+    measure_fit: bool = False
+
+    def __post_init__(self) -> None:
+        checked_features(self.features)
 
     def cross_validate(self, rows: DataFrame) -> DataFrame:
         """Each candidate's exact ROC area on each fold, when fitted on the other folds.
@@ -106,14 +118,14 @@ class Search:
         Raises:
             TooFewExamples: if a fold would lack a class, or the two rows of it that SMOTE needs.
         """
-        if not self.balance_folds:
-            rows = self._balanced(rows)
-        return small_table(
+        folded = self._folded(rows if self.balance_folds else self._balanced(rows))
+        scores = small_table(
             rows.sparkSession,
-            self._fold_scores(rows, self._checked_sizes(rows)),
+            self._fold_scores(folded),
             "candidate_id int, fold int, family string, n_fit bigint, n_valid bigint, "
-            "valid_frauds bigint, auc_roc double",
+            "valid_frauds bigint, auc_roc double, fit_auc double",
         )
+        return scores if self.measure_fit else scores.drop("fit_auc")
 
     def select(self, rows: DataFrame, balanced: DataFrame | None = None) -> Selection:
         """Cross-validate, and refit the candidate with the best mean area on all balanced rows.
@@ -123,29 +135,18 @@ class Search:
         Args:
             balanced: ``rows`` after SMOTE, if the caller has them already.
         """
-        spark = rows.sparkSession
-        if balanced is None:
-            balanced = self._balanced(rows)
-        to_fold = rows if self.balance_folds else balanced
-        sizes = self._checked_sizes(to_fold)
-        count = 2 * max(sizes)
-        examples = cache(lambda: training_examples(balanced, count))
-        refit = cache(lambda candidate: candidate.estimator(self.seed).fit(examples()))
-
-        steps = [lambda: self._fold_scores(to_fold, sizes)]
-        # Boosting usually wins and is by far the longest chain of jobs. While those jobs are too
-        # small to fill the cluster, refitting it in advance takes next to no extra time.
-        cores = spark.sparkContext.defaultParallelism
-        if BOOSTING in self.candidates and self.parallel_fits > 1 and tasks_for(count) <= cores:
-            steps.append(lambda: refit(BOOSTING))
-        scores = in_parallel(spark, operator.call, steps, len(steps))[0]
-
-        means = [
-            fmean(score.auc_roc for score in scores if score.candidate_id == number)
-            for number in range(len(self.candidates))
-        ]
+        if self.balance_folds:
+            scores = self._fold_scores(self._folded(rows))
+            examples = self._examples(balanced or self._balanced(rows))
+        else:
+            examples = self._folded(balanced or self._balanced(rows))
+            scores = self._fold_scores(examples)
+        by_candidate = list(batched(scores, self.folds))
+        means = [fmean(score.auc_roc for score in own) for own in by_candidate]
         winner = self.candidates[means.index(max(means))]
-        return Selection(winner, refit(winner), self._leaderboard(spark, means))
+        classifier = winner.estimator(self.seed).fit(examples)
+        leaderboard = self._leaderboard(rows.sparkSession, by_candidate, means)
+        return Selection(winner, classifier, tuple(self.features), leaderboard)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         return smote(rows, seed=self.seed, scaled=self.scaled)
@@ -160,42 +161,63 @@ class Search:
             )
         return honest, frauds
 
-    def _fold_scores(self, rows: DataFrame, sizes: tuple[int, int]) -> list[_FoldScore]:
-        spark, folds = rows.sparkSession, range(self.folds)
-        without_lineage = rows.select(FEATURE_TABLE.names)
-        folded = checkpoint(assign_folds(without_lineage, sizes, self.folds, self.seed))
-        splits = in_parallel(spark, partial(self._split, folded, sizes), folds, self.parallel_fits)
+    def _examples(self, rows: DataFrame, count: int | None = None) -> DataFrame:
+        return training_examples(rows, count, self.features, self.rows_per_task)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        """The examples with their ``fold``, shuffled and stored once for all fits.
+
+        They keep their feature columns only if each fold has yet to be balanced.
+        """
+        sizes, columns = self._checked_sizes(rows), FEATURE_TABLE.names
+        dealt = assign_folds(rows.select(columns), sizes, self.folds, self.seed, self.rows_per_task)
+        keep = ["fold", *columns] if self.balance_folds else ["fold"]
+        return checkpoint(as_examples(dealt, self.features, keep))
+
+    def _fold_scores(self, folded: DataFrame) -> list[_FoldScore]:
+        """Every candidate's result on every fold, in the order of candidates."""
+        spark, folds = folded.sparkSession, range(self.folds)
+        counts = folded.groupBy("fold", "label").count().collect()
+        splits = in_parallel(
+            spark, lambda fold: self._split(folded, counts, fold), folds, self.parallel_fits
+        )
 
         def fit_and_measure(trial: tuple[int, int]) -> _FoldScore:
             number, fold = trial
-            candidate, (fit, valid, *counts) = self.candidates[number], splits[fold]
-            scored = candidate.estimator(self.seed).fit(fit).transform(valid)
-            area = BinaryClassificationEvaluator(numBins=0).evaluate(scored)
-            return _FoldScore(number, fold, candidate.family, *counts, area)
+            candidate, (fit, valid, *sizes) = self.candidates[number], splits[fold]
+            model = candidate.estimator(self.seed).fit(fit)
+            area = BinaryClassificationEvaluator(numBins=0).evaluate
+            on_fit = area(model.transform(fit)) if self.measure_fit else None
+            on_valid = area(model.transform(valid))
+            return _FoldScore(number, fold, candidate.family, *sizes, on_valid, on_fit)
 
         # The trees stand last and take longest, so they start first.
         trials = product(reversed(range(len(self.candidates))), folds)
         return sorted(in_parallel(spark, fit_and_measure, trials, self.parallel_fits))
 
-    def _split(self, folded: DataFrame, sizes: tuple[int, int], fold: int) -> _Split:
+    def _split(self, folded: DataFrame, counts: Sequence[Row], fold: int) -> _Split:
         held_out, others = folded.where(f"fold = {fold}"), folded.where(f"fold != {fold}")
-        honest, frauds = class_sizes(held_out)
-        left = (sizes[0] - honest, sizes[1] - frauds)
+        held, left = [0, 0], [0, 0]
+        for number, label, count in counts:
+            (held if number == fold else left)[int(label)] += count
+        n_fit, fit = sum(left), others
         if self.balance_folds:
             n_fit = 2 * max(left)
-            fit = training_examples(self._balanced(others), n_fit)
-        else:
-            n_fit, fit = sum(left), checkpoint(as_examples(others))
-        return _Split(fit, as_examples(held_out), n_fit, honest + frauds, frauds)
+            fit = self._examples(self._balanced(others), n_fit)
+        return _Split(fit, held_out, n_fit, sum(held), held[1])
 
-    def _leaderboard(self, spark: SparkSession, means: list[float]) -> DataFrame:
+    def _leaderboard(
+        self, spark: SparkSession, scores: Sequence[Sequence[_FoldScore]], means: list[float]
+    ) -> DataFrame:
         best, worst = means.index(max(means)), means.index(min(means))
+        on_fit = [fmean(s.fit_auc for s in own) if self.measure_fit else None for own in scores]
         return small_table(
             spark,
             [
-                (at, c.family, c.reg_param, c.elastic_net, mean, at == best, at == worst)
-                for at, (c, mean) in enumerate(zip(self.candidates, means))
+                (at, *astuple(candidate), on_fit[at], means[at], at == best, at == worst)
+                for at, candidate in enumerate(self.candidates)
             ],
-            "candidate_id int, family string, reg_param double, elastic_net double, "
-            "mean_auc double, is_best boolean, is_worst boolean",
+            "candidate_id int, family string, reg_param double, elastic_net double, trees int, "
+            "max_depth int, max_bins int, fit_auc double, mean_auc double, is_best boolean, "
+            "is_worst boolean",
         )

@@ -66,17 +66,23 @@ def fit_features(payments: DataFrame) -> tuple[Dictionaries, DataFrame]:
 
 
 def screen_features(
-    payments: DataFrame, dictionaries: Dictionaries, *, require_label: bool = False
+    payments: DataFrame,
+    dictionaries: Dictionaries,
+    *,
+    require_label: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The feature table plus the unusable payments, which carry a ``reason``.
 
     Those also keep their time and label as they came in, as ``given_time`` and ``given_label``.
+    All rows keep the ``keep`` columns.
     """
     checked = with_reason(
         payments.withColumn("given_label", F.col(LABEL)), require_label=require_label
     )
     return dictionaries.encode(checked).selectExpr(
         *map(quoted, FEATURE_TABLE.names),
+        *map(quoted, keep),
         "reason",
         f"IF(reason IS NULL, NULL, {PAYMENT_TIME}) AS given_time",
         "IF(reason IS NULL, NULL, given_label) AS given_label",

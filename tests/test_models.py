@@ -2,12 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from cardsift.jobs.score import score_payments
 from cardsift.jobs.train import read_leaderboard, train_model
 from cardsift.models import selection
-from cardsift.models.candidates import CANDIDATES, FOREST, RIDGE
+from cardsift.models.candidates import CANDIDATES, FOREST, LOGISTIC_GRID, RIDGE, boosting, forest
 from cardsift.models.examples import TooFewExamples, predict, training_examples
 from cardsift.models.fraud_model import FraudModel
 from cardsift.models.selection import Search, assign_folds
@@ -104,11 +105,53 @@ def test_no_held_out_row_is_a_parent_of_a_row_that_was_learnt(rows, monkeypatch)
 def test_the_same_rows_give_the_same_forest_however_they_are_partitioned(rows):
     forests = [FOREST.estimator().fit(training_examples(df)) for df in (rows, rows.repartition(5))]
 
-    first, second = (rows_of(predict(forest, rows).select("row_id", "score")) for forest in forests)
+    first, second = (rows_of(predict(model, rows).select("row_id", "score")) for model in forests)
 
     assert first == second
 
 
+def test_a_search_fits_each_candidate_per_fold_and_only_the_winner_again(rows, monkeypatch):
+    fitted, fit = [], Estimator.fit
+
+    def recording_fit(estimator, examples):
+        fitted.append(type(estimator).__name__)
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(Estimator, "fit", recording_fit)
+    chosen = Search([*LOGISTIC_GRID, forest(1, 1), boosting(1, 1)]).select(rows)
+
+    assert chosen.winner.family == "logistic"
+    assert (len(fitted), fitted.count("GBTClassifier")) == (23, 2)
+
+
+def test_a_search_follows_its_settings_and_ignores_the_partitioning(rows):
+    search = Search([forest(trees=7, max_depth=3, max_bins=8)], rows_per_task=100)
+
+    first, second = (search.select(df) for df in (rows, rows.repartition(5)))
+
+    assert rows_of(first.leaderboard) == rows_of(second.leaderboard)
+    assert rows_of(predict(first.classifier, rows)) == rows_of(predict(second.classifier, rows))
+    assert [tree.depth <= 3 for tree in first.classifier.trees] == [True] * 7
+    assert training_examples(rows, rows_per_task=100).rdd.getNumPartitions() == 5
+
+
+def test_a_reloaded_model_scores_with_its_own_features(spark, payments, tmp_path):
+    train_model(payments, str(tmp_path), Search([RIDGE], features=["lat", "amt"]))
+    new = frame(spark, [payment(0), payment(1, cc_num=7, merch_lat=1.0), payment(2, amt=900.0)])
+
+    model = FraudModel.load(spark, str(tmp_path))
+
+    same, other_card, larger = (score for _, score in rows_of(model.score(new)["row_id", "score"]))
+    assert model.features == ("lat", "amt")
+    assert same == other_card < 0.5 < larger
+
+
+@pytest.mark.parametrize("names", [["is_fraud"], ["amt", "row_id"], ["gap"], ["amt", "amt"], []])
+def test_labels_ids_lineage_and_repeats_are_no_features(names):
+    with pytest.raises(SchemaError):
+        Search(features=names)
+
+
 def test_the_earlier_candidate_wins_ties_for_best_and_worst(spark, trained, registry):
     leaderboard = read_leaderboard(spark, registry).orderBy("candidate_id").collect()
 

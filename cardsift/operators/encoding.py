@@ -28,7 +28,6 @@ _ENTRY_OVERHEAD = 48
 class _Size(NamedTuple):
     entries: int = 0
     total_bytes: int = 0
-    largest_entry: int = 0
 
 
 def frequency_codes(
@@ -79,33 +78,51 @@ class Dictionaries:
         """Replace the dictionaries at ``path``."""
         write_table(self.table, path)
 
-    def encode(self, df: DataFrame, id_col: str = ROW_ID) -> DataFrame:
-        """Add ``<column>_ix`` for each column, to a table or a stream.
+    def unknown_code(self, column: str) -> int:
+        """The code of null and unseen values: the first that the dictionary doesn't use."""
+        return self._sizes.get(column, _Size()).entries
 
-        Null and unseen values get the first code that the dictionary doesn't use.
+    def encode(self, df: DataFrame, id_col: str = ROW_ID) -> DataFrame:
+        """Add ``<column>_ix`` for each column, to a table or to one batch of a stream.
 
         Args:
             id_col: any column with many distinct values, used to spread rows over tasks.
         """
-        codes = {}
+        encoded, codes = df, {}
         for column in self.columns:
-            code, size = f"{column}_ix", self._sizes.get(column, _Size())
+            code, unknown = f"{column}_ix", self.unknown_code(column)
             entries = self.table.where(f"col_name = {text_literal(column)}").selectExpr(
                 "value AS _text", f"code AS {quoted(code)}"
             )
-            if size.total_bytes <= self.broadcast_bytes:
-                df = _join_broadcast(df, column, entries)
+            if self._sizes.get(column, _Size()).total_bytes <= self.broadcast_bytes:
+                encoded = _join_broadcast(encoded, column, entries)
             else:
-                frequent = F.col(code) < self.broadcast_bytes // size.largest_entry
-                df = _join_broadcast(df, column, entries.where(frequent))
-                df = _join_remaining(df, column, code, entries.where(~frequent), id_col)
-            codes[code] = F.expr(f"coalesce({quoted(code)}, {size.entries}D)")
-        return df.withColumns(codes)
+                frequent, covers_all = self._frequent_values(df, column)
+                encoded = _join_broadcast(encoded, column, _look_up(frequent, entries, unknown))
+                if not covers_all:
+                    encoded = _join_remaining(encoded, column, code, entries, id_col)
+            codes[code] = F.expr(f"coalesce({quoted(code)}, {unknown}D)")
+        return encoded.withColumns(codes)
+
+    def _frequent_values(self, df: DataFrame, column: str) -> tuple[DataFrame, bool]:
+        """As many of the rows' own values as may be broadcast, and whether that is all of them.
+
+        If there is room for n values, those on at least an nth of the rows are sure to fit.
+        """
+        values = df.selectExpr(f"{quoted(column)} AS _text").dropna()
+        counts = checkpoint(values.groupBy("_text").count())
+        [(distinct, rows, longest)] = counts.selectExpr(
+            "count(*)", "sum(count)", "coalesce(max(octet_length(_text)), 0)"
+        ).collect()
+        room = self.broadcast_bytes // (longest + _ENTRY_OVERHEAD)
+        if distinct > room:
+            counts = counts.where(F.col("count") > rows // (room + 1))
+        return counts.select("_text"), distinct <= room
 
     @cached_property
     def _sizes(self) -> dict[str, _Size]:
         entry = F.expr(f"octet_length(value) + {_ENTRY_OVERHEAD}")
-        sizes = self.table.groupBy("col_name").agg(F.count("*"), F.sum(entry), F.max(entry))
+        sizes = self.table.groupBy("col_name").agg(F.count("*"), F.sum(entry))
         return {name: _Size(*size) for name, *size in sizes.collect()}
 
 
@@ -113,14 +130,19 @@ def _join_broadcast(df: DataFrame, column: str, entries: DataFrame) -> DataFrame
     return df.join(F.broadcast(entries), F.expr(f"{quoted(column)} = _text"), "left").drop("_text")
 
 
+def _look_up(values: DataFrame, entries: DataFrame, unknown: int) -> DataFrame:
+    """An entry for each of a few ``values``. The dictionary is scanned, but not shuffled."""
+    known = entries.join(F.broadcast(values), "_text", "left_semi")
+    return values.join(F.broadcast(known), "_text", "left").fillna(unknown)
+
+
 def _join_remaining(
     df: DataFrame, column: str, code: str, entries: DataFrame, id_col: str
 ) -> DataFrame:
-    """Fill the codes that are still null from the long tail of a dictionary, by shuffle join.
+    """Fill the codes that are still null, by shuffle join.
 
-    Rows with a frequent or null value need nothing from the tail. They join on a salt that matches
-    no entry, so the hot keys spread evenly. A value that is hot in ``df`` although it was rare or
-    absent in training is left to Spark's adaptive skew handling.
+    Only rare values are left to look up. The other rows join on a salt that matches no entry, so
+    hot keys spread evenly, with or without adaptive execution.
     """
     tail = entries.selectExpr("'=' || _text AS _key", f"{quoted(code)} AS _tail_code")
     key = f"""IF({quoted(code)} IS NULL AND {quoted(column)} IS NOT NULL,

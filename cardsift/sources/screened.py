@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cardsift.schemas import REASON
@@ -30,15 +30,10 @@ class ScreenedTable:
     columns: StructType
     evidence: StructType
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace both partitions with ``rows``."""
-        writer = _with_partition(rows).write.partitionBy(_PARTITION.name)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A sink that appends a stream of ``rows`` to both partitions, exactly once."""
-        writer = _with_partition(rows).writeStream.partitionBy(_PARTITION.name)
-        return writer.format("parquet").option("path", self.path)
+    def write(self, rows: DataFrame, path: str | None = None) -> None:
+        """Replace both partitions with ``rows``, or lay out ``rows`` alike at another ``path``."""
+        writer = _with_partition(rows).write.partitionBy(_PARTITION.name).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(path or self.path)
 
     def accepted(self) -> DataFrame:
         """The rows that passed."""

@@ -49,7 +49,7 @@ class StreamJob(ABC):
 
     Attributes:
         state_partitions: how many tasks share a growing state. The first start fixes it for good,
-            by default at two per core.
+            by default at two per core, or at the shuffle partitions if executors come and go.
     """
 
     input_schema: StructType
@@ -101,7 +101,9 @@ class StreamJob(ABC):
         # A number of partitions that suits a large batch job would be far too many for each batch.
         usual = int(self.spark.conf.get(_PARTITIONS))
         cores = self.spark.sparkContext.defaultParallelism
-        settings = {_PARTITIONS: str(self.state_partitions or min(usual, max(2 * cores, 16)))}
+        is_elastic = self.spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+        default = usual if is_elastic else min(usual, max(2 * cores, 16))
+        settings = {_PARTITIONS: str(self.state_partitions or default)}
         # The default store keeps all state on the executors' heaps.
         return settings if self.spark.conf.get(_STATE_STORE, None) else settings | _ROCKSDB
 

@@ -18,6 +18,7 @@ from cardsift.operators.features import add_time_features
 from cardsift.operators.score_sketch import area_bounds, score_histogram
 from cardsift.schemas import FEATURE_TABLE, FEED, LABEL, ROW_ID, SCORE_LOG
 from cardsift.sources.filesystem import exists
+from cardsift.sources.tables import small_table
 from cardsift.sources.versions import Versions
 from cardsift.streaming.base import State, StreamJob
 from cardsift.streaming.sinks import publish_batch
@@ -36,7 +37,7 @@ class Monitor(StreamJob):
 
     @abstractmethod
     def count(self, rows: DataFrame) -> DataFrame:
-        """The streaming aggregation."""
+        """The aggregation of the arriving rows."""
 
     def report(self, counts: DataFrame, batch_id: int) -> DataFrame:
         """What to publish, given a batch of counts. Its size must not grow with the data."""
@@ -52,6 +53,13 @@ class Monitor(StreamJob):
         one_file = self.report(counts, batch_id).repartition(1).sortWithinPartitions(*self.sort_by)
         publish_batch(self.reports, one_file, batch_id)
 
+    def _with_previous(self, added: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's own counts, followed by the same columns of the report before it."""
+        if not batch_id:
+            return added
+        previous = self.spark.read.schema(added.schema).parquet(self.reports.folder(batch_id - 1))
+        return added.union(previous)
+
 
 class ConfusionMonitor(Monitor):
     """Confusion counts of a stream of scored payments."""
@@ -66,22 +74,39 @@ class ConfusionMonitor(Monitor):
 class FraudMonitor(Monitor):
     """Score arriving payments and count right and wrong decisions, in all four cells.
 
+    Each batch is scored by itself and added to the previous report, so the stream holds no state.
+
     Args:
         model: a saved model, or a registry whose newest version is loaded when the stream starts.
     """
 
     input_schema = FEED
+    state = State.NONE
     sort_by = ("label", "prediction")
 
     def __init__(self, spark: SparkSession, output: str, model: str) -> None:
         super().__init__(spark, output)
-        self._model = model
+        self._model_path, self._model = model, None
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        self._model = FraudModel.load(self.spark, self._model_path)
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            self._publish(self.count(batch), batch_id)
+
+        return rows.writeStream.foreachBatch(publish)
 
     def count(self, rows: DataFrame) -> DataFrame:
-        return confusion_counts(FraudModel.load(self.spark, self._model).score(rows))
+        return confusion_counts(self._model.score(rows))
 
     def report(self, counts: DataFrame, batch_id: int) -> DataFrame:
-        return all_cells(counts)
+        return all_cells(self._with_previous(counts, batch_id))
+
+    def result(self) -> DataFrame:
+        """The newest report, or four zeros if no row has arrived yet."""
+        if self.reports.latest() is None:
+            return all_cells(small_table(self.spark, [], "label double, prediction double, n long"))
+        return super().result()
 
 
 class FeatureRowMonitor(FraudMonitor):
@@ -99,7 +124,7 @@ class FeatureRowMonitor(FraudMonitor):
         return super().read(source, files_per_batch)
 
     def count(self, rows: DataFrame) -> DataFrame:
-        return confusion_counts(predict(FraudModel.load(self.spark, self._model).classifier, rows))
+        return confusion_counts(predict(self._model.classifier, rows, self._model.features))
 
 
 class DailyDetectionMonitor(Monitor):
@@ -127,19 +152,17 @@ class PeriodMonitor(Monitor):
 
     def count(self, rows: DataFrame) -> DataFrame:
         # Unlike dropDuplicates, an aggregation merges copies before the shuffle, so a storm of
-        # redeliveries can't swamp one task. In a stream, now() is the batch's own logged time.
+        # redeliveries can't swamp one task. The timestamp is the batch's own logged time.
         return (
             add_time_features(rows.where(is_binary(LABEL)))
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy(ROW_ID, "time_period", LABEL)
-            .agg(F.expr("min(now()) = max(now()) AS is_new"))
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         )
 
     def report(self, counts: DataFrame, batch_id: int) -> DataFrame:
         added = counts.where("is_new").selectExpr("time_period", "1L AS n", f"{LABEL} AS volume")
-        if batch_id:
-            previous = self.spark.read.parquet(self.reports.folder(batch_id - 1))
-            added = added.unionByName(previous.drop("rate"))
-        return added.groupBy("time_period").agg(
+        return self._with_previous(added, batch_id).groupBy("time_period").agg(
             F.expr("sum(n) AS n"),
             F.expr("sum(volume) AS volume"),
             F.expr("sum(volume) / sum(n) AS rate"),

@@ -1,8 +1,13 @@
-"""Streams that append one output row per arriving row, and so need no state."""
+"""Streams that append one output row per arriving row, and so need no state.
+
+Those that encode text do so batch by batch, where a large dictionary can be cut down to the values
+that the batch holds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cardsift.jobs.prepare import prepared, saved_dictionaries
 from cardsift.models.fraud_model import FraudModel
@@ -10,7 +15,7 @@ from cardsift.operators.features import screen_features
 from cardsift.schemas import FEED, SCORED
 from cardsift.sources.versions import Versions
 from cardsift.streaming.base import StreamJob
-from cardsift.streaming.sinks import publish_batch, read_batches
+from cardsift.streaming.sinks import AppendedFolder
 
 
 class Archive(StreamJob):
@@ -29,7 +34,7 @@ class FeatureFeed(StreamJob):
     """Append the features of arriving payments to a table, quarantining unusable payments.
 
     Args:
-        training: the output of the job that prepared the training features, for its dictionaries.
+        training: where the dictionaries are: prepared training features, or a model's own folder.
     """
 
     input_schema = FEED
@@ -41,7 +46,12 @@ class FeatureFeed(StreamJob):
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         dictionaries = saved_dictionaries(self.spark, self._training)
-        return self.table.stream_writer(screen_features(rows, dictionaries))
+        folder = AppendedFolder(self.spark, self.table.path)
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            folder.append(batch_id, lambda: screen_features(batch, dictionaries), self.table.write)
+
+        return rows.writeStream.foreachBatch(append)
 
     def result(self) -> DataFrame:
         return self.table.accepted()
@@ -62,8 +72,13 @@ class Scorer(StreamJob):
         self._model = model
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        scored = FraudModel.load(self.spark, self._model).score(rows)
-        return scored.writeStream.format("parquet").option("path", f"{self.output}/rows")
+        model = FraudModel.load(self.spark, self._model)
+        folder = AppendedFolder(self.spark, f"{self.output}/rows")
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            folder.append(batch_id, lambda: model.score(batch))
+
+        return rows.writeStream.foreachBatch(append)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(SCORED).parquet(f"{self.output}/rows")
@@ -82,21 +97,23 @@ class RefreshingScorer(StreamJob):
     def __init__(self, spark: SparkSession, output: str, registry: str) -> None:
         super().__init__(spark, output)
         self._registry = Versions(spark, registry)
-        self._batches = Versions(spark, f"{output}/batches")
         self._version, self._model = None, None
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self._score_batch)
+        folder = AppendedFolder(self.spark, f"{self.output}/rows")
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            folder.append(batch_id, lambda: self._score(batch))
+
+        return rows.writeStream.foreachBatch(append)
 
     def result(self) -> DataFrame:
-        return read_batches(self._batches)
+        schema = StructType([*SCORED, StructField("model_version", IntegerType())])
+        return self.spark.read.schema(schema).parquet(f"{self.output}/rows")
 
-    def _score_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if self._batches.is_complete(batch_id):
-            return
+    def _score(self, batch: DataFrame) -> DataFrame:
         newest = self._registry.complete(required=True)[-1]
         if newest != self._version:
             self._model = FraudModel.load(self.spark, self._registry.folder(newest))
             self._version = newest
-        scored = self._model.score(rows).withColumn("model_version", F.lit(newest))
-        publish_batch(self._batches, scored, batch_id)
+        return self._model.score(batch).withColumn("model_version", F.lit(newest))

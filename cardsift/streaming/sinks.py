@@ -1,15 +1,17 @@
-"""Sinks for results that change, which Spark's append-only file sink can't hold.
+"""Sinks for ``foreachBatch``, where Spark's own file sink can't be used.
 
 Each batch writes the version that has its number. A batch that Spark replays after a crash finds
 that version complete or overwrites its remains, so it takes effect exactly once.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.operators.history import latest_per_key
+from cardsift.sources import filesystem
+from cardsift.sources.tables import write_table
 from cardsift.sources.versions import Versions
 
 
@@ -23,9 +25,31 @@ def publish_batch(versions: Versions, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(folder)
 
 
-def read_batches(versions: Versions) -> DataFrame:
-    """The output of all complete batches together."""
-    return versions.spark.read.parquet(*map(versions.folder, versions.complete(required=True)))
+class AppendedFolder:
+    """A Parquet folder that grows by each batch exactly once, so that other streams can follow it.
+
+    A batch is first written in full to a staging folder, and its files are then moved over. A
+    replay moves whichever are left, so no file ever appears twice or is taken back.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._staging = Versions(spark, filesystem.qualified(spark, f"{path}-staging"))
+
+    def append(
+        self,
+        batch_id: int,
+        rows: Callable[[], DataFrame],
+        write: Callable[[DataFrame, str], object] = write_table,
+    ) -> None:
+        """Add a batch. ``rows`` is called only if no earlier attempt has staged it."""
+        if not self._staging.is_complete(batch_id):
+            with self._staging.publish(batch_id) as folder:
+                write(rows(), folder)
+        filesystem.make_folder(self.spark, self.path)
+        staged = self._staging.folder(batch_id)
+        for file in filesystem.glob(self.spark, f"{staged}/{{part-*,*=*/part-*}}"):
+            filesystem.move(self.spark, file, self.path + file.removeprefix(staged))
 
 
 class KeyedTable:

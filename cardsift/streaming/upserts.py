@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from cardsift.operators.decisions import card_alerts
 from cardsift.operators.history import PAYMENT_KEY, RECENCY, latest_per_key, with_key, without_key
-from cardsift.schemas import FEED, LABEL, SCORE_LOG
-from cardsift.sources.versions import Versions
+from cardsift.schemas import FEED, LABEL, REASON, SCORE_LOG
+from cardsift.sources.filesystem import make_folder
 from cardsift.streaming.base import State, StreamJob
-from cardsift.streaming.sinks import KeyedTable, publish_batch, read_batches
+from cardsift.streaming.sinks import AppendedFolder, KeyedTable
 
 
 class CardAlerts(StreamJob):
@@ -41,9 +42,10 @@ class LatestPayments(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.table = KeyedTable(spark, f"{output}/payments", [PAYMENT_KEY], RECENCY)
-        self._quarantine = Versions(spark, f"{output}/quarantine")
+        self._quarantine = AppendedFolder(spark, f"{output}/quarantine")
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
+        make_folder(self.spark, self._quarantine.path)
         return rows.writeStream.foreachBatch(self._apply_batch)
 
     def result(self) -> DataFrame:
@@ -51,9 +53,10 @@ class LatestPayments(StreamJob):
 
     def quarantined(self) -> DataFrame:
         """The messages that named no payment."""
-        return read_batches(self._quarantine)
+        return self.spark.read.schema(StructType([*FEED, REASON])).parquet(self._quarantine.path)
 
     def _apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        publish_batch(self._quarantine, without_key(rows), batch_id)
+        if not without_key(rows).isEmpty():
+            self._quarantine.append(batch_id, lambda: without_key(rows))
         kept = with_key(rows).select(PAYMENT_KEY, "row_id", "sent_at", "cc_num", "amt", LABEL)
         self.table.upsert(latest_per_key(kept, [PAYMENT_KEY], RECENCY), batch_id)

@@ -2,15 +2,17 @@
 
 from collections import Counter
 from dataclasses import replace
+from statistics import median
 
 import pytest
 from pyspark.ml.feature import StringIndexer
 
 from cardsift.operators.encoding import Dictionaries
-from cardsift.plans.tables import TEST, TRAIN, load, location
-from cardsift.schemas import CATEGORICALS, CODES, TRANSACTIONS
+from cardsift.operators.features import feature_table
+from cardsift.plans.tables import FEED, TEST, TRAIN, load, location
+from cardsift.schemas import CATEGORICALS, CODES
 from cardsift.sources.tables import small_table
-from cardsift.streaming.base import read_stream
+from cardsift.streaming.rows import FeatureFeed
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 
@@ -58,34 +60,39 @@ def test_dictionaries_too_large_to_broadcast_are_joined(spark, odd_dir, broadcas
     assert_same_rows(joined, small.encode(payments))
 
 
-def test_a_stream_can_use_dictionaries_too_large_to_broadcast(spark, odd_dir, tmp_path):
+def test_streams_can_use_dictionaries_too_large_to_broadcast(spark, odd_dir, tmp_path, monkeypatch):
     small = Dictionaries.fit(load(spark, odd_dir, TRAIN))
-    arriving = read_stream(spark, location(odd_dir, TEST), TRANSACTIONS)
+    monkeypatch.setattr(Dictionaries, "load", lambda *_: replace(small, broadcast_bytes=300))
 
-    writer = replace(small, broadcast_bytes=300).encode(arriving).writeStream
-    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state")
-    writer.start(f"{tmp_path}/rows").awaitTermination()
+    streamed = FeatureFeed(spark, str(tmp_path), "anywhere").catch_up(location(odd_dir, FEED))
 
-    expected = small.encode(load(spark, odd_dir, TEST))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), expected)
+    assert_same_rows(streamed, feature_table(load(spark, odd_dir, FEED), small))
 
 
-@pytest.mark.parametrize("hot", ["'frequent'", "string(NULL)", "'never seen'"])
-def test_a_hot_value_does_not_crowd_one_task_of_the_tail_join(spark, hot):
+def test_a_small_batch_shuffles_nothing_of_a_large_dictionary(spark):
+    seen = spark.range(5_000).selectExpr("id AS row_id", "format_string('%04d', id) AS k")
+    dictionaries = replace(Dictionaries.fit(seen, ["k"]), broadcast_bytes=1_000)
+
+    encoded = dictionaries.encode(words(spark, ["4999", "0007", "never seen", None]))
+
+    assert [code for *_, code in rows_of(encoded)] == [4_999, 7, 5_000, 5_000]
+    assert "hashpartitioning" not in plan_of(encoded)
+
+
+@pytest.mark.parametrize("hot", ["'frequent'", "string(NULL)", "'never seen'", "'rare 4999'"])
+def test_a_hot_value_crowds_no_task_even_without_adaptive_execution(spark, hot):
     session = spark.newSession()
-    # Spark's thresholds for skew, scaled down to the size of this test.
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    session.conf.set("spark.sql.shuffle.partitions", 64)
-
-    def rows(every_third):
-        text = f"IF(id % 3 = 0, {every_third}, 'rare ' || id % 5000) AS k"
-        return session.range(0, 90_000, 1, 8).selectExpr("id AS row_id", text, "md5(string(id))")
-
-    dictionaries = replace(Dictionaries.fit(rows("'frequent'"), ["k"]), broadcast_bytes=1_000)
-    encoded = dictionaries.encode(rows(hot)).selectExpr("*", "spark_partition_id() AS task")
-
-    per_task = Counter(encoded.toArrow()["task"].to_pylist())
-    assert per_task.total() == 90_000
-    assert max(per_task.values()) < 9_000
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+
+    def rows(every_other):
+        text = f"IF(id % 2 = 0, {every_other}, 'rare ' || id % 5000) AS k"
+        return session.range(0, 90_000, 1, 8).selectExpr("id AS row_id", text)
+
+    small = Dictionaries.fit(rows("'frequent'"), ["k"])
+    encoded = replace(small, broadcast_bytes=1_000).encode(rows(hot))
+
+    placed = encoded.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    per_task = Counter(placed["task"].to_pylist())
+    assert len(per_task) == 16 and max(per_task.values()) < 1.5 * median(per_task.values())
+    assert placed.sort_by("row_id")["k_ix"] == small.encode(rows(hot)).toArrow()["k_ix"]

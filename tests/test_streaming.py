@@ -19,7 +19,7 @@ from cardsift.sources.tables import small_table, write_table
 from cardsift.sources.versions import Versions
 from cardsift.streaming import monitors
 from cardsift.streaming.rows import Archive, FeatureFeed, RefreshingScorer, Scorer
-from cardsift.streaming.sinks import KeyedTable
+from cardsift.streaming.sinks import AppendedFolder, KeyedTable
 from cardsift.streaming.upserts import CardAlerts, LatestPayments
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import learnable_payments, message, odd_tables, write_rows
@@ -221,3 +221,40 @@ def test_keyed_table_merges_old_batches_without_changing_its_rows(spark, tmp_pat
         assert rows_of(table.read()) == sorted(expected.items())
 
     assert [folder[-1] for folder in table.superseded()] == ["0", "1", "2"]
+
+
+def test_a_batch_that_died_while_moving_its_files_is_finished_once(spark, tmp_path, monkeypatch):
+    folder, rows = AppendedFolder(spark, str(tmp_path / "rows")), spark.range(0, 90, 1, 3)
+    move = filesystem.move
+
+    def move_one_and_die(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(filesystem, "move", move_one_and_die)
+        folder.append(0, lambda: rows)
+    [seen_by_followers] = spark.read.parquet(folder.path).inputFiles()
+    for _ in range(2):
+        folder.append(0, lambda: rows.repartition(2))
+
+    assert_same_rows(spark.read.parquet(folder.path), rows)
+    assert seen_by_followers in spark.read.parquet(folder.path).inputFiles()
+
+
+def test_a_batch_without_bad_messages_writes_no_quarantine(spark, tmp_path):
+    job = LatestPayments(spark, str(tmp_path / "out"))
+
+    job.catch_up(write_rows(tmp_path / "inbox" / "1.parquet", [message(1)], SCHEMAS[FEED]))
+
+    assert job.quarantined().isEmpty()
+    assert not list((tmp_path / "out").glob("quarantine*/*"))
+
+
+def test_a_monitor_behind_a_feed_without_usable_rows_shows_zeros(spark, tmp_path, registry):
+    feed = FeatureFeed(spark, str(tmp_path / "feed"), Versions(spark, registry).latest_folder())
+    feed.catch_up(write_rows(tmp_path / "inbox" / "1.parquet", [], SCHEMAS[FEED]))
+
+    monitor = monitors.FeatureRowMonitor(spark, str(tmp_path / "monitor"), registry)
+
+    assert [row.n for row in monitor.catch_up(feed.output).collect()] == [0] * 4

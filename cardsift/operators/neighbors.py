@@ -58,6 +58,7 @@ def nearest_neighbors(
     Only rows that are finite in all ``columns`` take part.
 
     Args:
+        df: it is read three times, so it should be a stored table.
         id_col: a unique integer column.
         scaled: measure each column in its sample standard deviations.
         slack: allow each distance to be up to ``1 + slack`` times the true one at its rank. Far
@@ -72,10 +73,8 @@ def nearest_neighbors(
     """
     spark = df.sparkSession
     coordinates = ", ".join(f"double({quoted(name)})" for name in columns)
-    points = checkpoint(
-        df.where(" AND ".join(map(is_finite_sql, columns))).selectExpr(
-            f"bigint({quoted(id_col)}) AS id", f"array({coordinates}) AS point"
-        )
+    points = df.where(" AND ".join(map(is_finite_sql, columns))).selectExpr(
+        f"bigint({quoted(id_col)}) AS id", f"array({coordinates}) AS point"
     )
     rows, weights = _measure(points, len(columns), scaled)
     cells = _cell_count(rows, cell_rows, spark.sparkContext.defaultParallelism)
@@ -86,7 +85,7 @@ def nearest_neighbors(
     )
     # The hash adds nothing to the grouping, but sorts much faster than an array.
     copy_number = F.row_number().over(Window.partitionBy(F.hash("point"), "point").orderBy("id"))
-    candidates = checkpoint(placed.withColumn("copy", copy_number).where(f"copy <= {k + 1}"))
+    candidates = placed.withColumn("copy", copy_number).where(f"copy <= {k + 1}")
     tasks, slice_rows = _task_count(spark, cells), 3 * rows // (2 * cells) + 1
 
     at_home = checkpoint(

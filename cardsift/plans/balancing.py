@@ -11,7 +11,7 @@ from cardsift.plans.features import PREPARE_TRAINING_FEATURES_SQL
 from cardsift.plans.steps import stored_training_features, training_features
 from cardsift.plans.tables import TRAIN, load
 from cardsift.schemas import FEATURES
-from cardsift.sources.workspace import new_folder
+from cardsift.sources.workspace import checkpoint, new_folder
 
 # The features in which a difference is a real distance: no ids and no codes.
 _CONTINUOUS = ("amt", "lat", "long", "city_pop", "merch_lat", "merch_long")
@@ -31,9 +31,15 @@ FROM (SELECT a.row_id, b.row_id AS neighbor_id,
 QUALIFY neighbor_rank <= 5"""
 
 
+def _measured_frauds(spark: SparkSession, data_dir: str) -> DataFrame:
+    frauds = load(spark, data_dir, TRAIN).where("is_fraud = 1")
+    return checkpoint(frauds.select("row_id", *_CONTINUOUS))
+
+
 def smote_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fraud's five nearest frauds over all unscaled features, as balancing finds them."""
-    return nearest_neighbors(training_features(spark, data_dir).where("is_fraud = 1"), FEATURES)
+    frauds = checkpoint(training_features(spark, data_dir).where("is_fraud = 1"))
+    return nearest_neighbors(frauds, FEATURES)
 
 
 SMOTE_NEIGHBORS_SQL = _all_pairs_sql(
@@ -44,7 +50,7 @@ SMOTE_NEIGHBORS_SQL = _all_pairs_sql(
 
 def smote_neighbors_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fraud's five nearest frauds over scaled measures, where no one column dominates."""
-    frauds = load(spark, data_dir, TRAIN).where("is_fraud = 1")
+    frauds = _measured_frauds(spark, data_dir)
     return nearest_neighbors(frauds, _CONTINUOUS, scaled=True)
 
 
@@ -59,7 +65,7 @@ SMOTE_NEIGHBORS_SCALED_SQL = _all_pairs_sql(
 
 def smote_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled search at less cost: most neighbours are exact, none is over 1.5 times too far."""
-    frauds = load(spark, data_dir, TRAIN).where("is_fraud = 1")
+    frauds = _measured_frauds(spark, data_dir)
     return nearest_neighbors(frauds, _CONTINUOUS, scaled=True, slack=0.5)
 
 

@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +15,23 @@ from cardsift.jobs.prepare import prepare_like_training, prepare_training, prepa
 from cardsift.jobs.score import score_payments
 from cardsift.jobs.train import refresh_model, train_model
 from cardsift.jobs.workflow import run_workflow
-from cardsift.models.candidates import BOOSTING, CANDIDATES, FOREST, RIDGE
+from cardsift.models.calibration import Calibration
+from cardsift.models.candidates import BOOSTING, CANDIDATES, FOREST, RIDGE, Candidate
 from cardsift.models.examples import TooFewExamples
 from cardsift.models.selection import Search
 from cardsift.operators.decisions import decision_quality
 from cardsift.operators.smote import SEED
 from cardsift.plans.catalog import QUERIES
-from cardsift.schemas import FEATURE_TABLE, FEED, SchemaError
+from cardsift.schemas import FEATURE_TABLE, FEED, MODEL_FEATURES, SCORE_LOG, SchemaError
 from cardsift.session import build_session
+from cardsift.sources.csv_files import read_csv
 from cardsift.sources.screened import ScreenedTable
 from cardsift.sources.tables import MAX_FILES, read_table, write_table
 from cardsift.sources.workspace import new_folder
 from cardsift.streaming import monitors, rows, upserts
 
 _FAMILIES = {candidate.family: candidate for candidate in (RIDGE, FOREST, BOOSTING)}
+_TREE_OPTIONS = ("trees", "max_depth", "max_bins")
 
 # Each streaming job, and the locations that it needs besides its source and output.
 _STREAMS = {
@@ -67,6 +71,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"cardsift: {fault}\n")
 
 
+def _peek(spark: SparkSession, args: Namespace) -> None:
+    """Show the inferred types and the first rows of CSV files in any layout."""
+    table = read_csv(spark, args.source)
+    table.printSchema()
+    table.show(args.show)
+
+
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Check a folder of CSV exports without loading it, and count its frauds by time of day."""
     for report in (*check_csv(spark, args.source), csv_fraud_volume(spark, args.source)):
@@ -104,8 +115,8 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Refit one model family with the feed's new labels and publish it to a model registry."""
     history, feed = _payments(spark, args.history), read_table(spark, args.feed, FEED)
-    candidate = _FAMILIES[args.family]
-    refresh_model(history, feed, args.registry, candidate, seed=args.seed, scaled=args.scaled)
+    candidate = _with_tree_options(_FAMILIES[args.family], args)
+    refresh_model(history, feed, args.registry, candidate, **_fit_options(args))
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -113,6 +124,14 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     decision_quality(score_payments(_payments(spark, args.source), args.model, args.output)).show()
 
 
+def _calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Turn scores into probabilities and expected losses, by a saved mapping."""
+    if args.learn:
+        Calibration.fit(read_table(spark, args.learn, SCORE_LOG)).save(args.mapping)
+    scored = read_table(spark, args.scored, SCORE_LOG)
+    write_table(Calibration.load(args.mapping).apply(scored), args.output)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge feed messages into a table with one row per payment."""
     table = PaymentTable(spark, args.table)
@@ -150,17 +169,24 @@ def _payments(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _search(args: Namespace) -> Search:
-    candidates = [candidate for candidate in CANDIDATES if candidate.family in args.families]
     return Search(
-        candidates,
+        [_with_tree_options(each, args) for each in CANDIDATES if each.family in args.families],
         balance_folds=args.balance_folds,
         folds=args.folds,
-        seed=args.seed,
         parallel_fits=args.parallel_fits,
-        scaled=args.scaled,
+        **_fit_options(args),
     )
 
 
+def _fit_options(args: Namespace) -> dict:
+    return {name: getattr(args, name) for name in ("seed", "scaled", "features", "rows_per_task")}
+
+
+def _with_tree_options(candidate: Candidate, args: Namespace) -> Candidate:
+    chosen = {name: getattr(args, name) for name in _TREE_OPTIONS if getattr(args, name)}
+    return replace(candidate, **chosen) if candidate.trees else candidate
+
+
 def _show_quarantine(table: ScreenedTable) -> None:
     print(f"{table.accepted().count()} rows accepted; quarantined:")
     table.quarantined().groupBy("reason").count().orderBy("reason").show(100, truncate=False)
@@ -183,7 +209,7 @@ def _parser() -> ArgumentParser:
         return added
 
     run = command(_run, "train", "test", "output")
-    inspect = command(_inspect, "source")
+    peek, inspect = command(_peek, "source"), command(_inspect, "source")
     command(_ingest, "source", "output").add_argument(
         "--renumber", action="store_true", help="make row_id unique, as training needs"
     )
@@ -196,11 +222,16 @@ def _parser() -> ArgumentParser:
     refresh = command(_refresh, "history", "feed", "registry")
     refresh.add_argument("--family", choices=_FAMILIES, default=BOOSTING.family)
     command(_score, "source", "model", "output")
+    command(_calibrate, "scored", "mapping", "output").add_argument(
+        "--learn", help="first learn the mapping afresh from these scored, labelled rows"
+    )
     command(_merge, "feed", "table").add_argument(
         "--history", help="first start the table afresh from these transactions"
     )
     _add_search_options(run)
     _add_search_options(train)
+    for fitting in (run, train, refresh):
+        _add_fit_options(fitting)
     for balancing in (run, balance, train, refresh):
         balancing.add_argument("--seed", type=int, default=SEED)
         balancing.add_argument(
@@ -212,7 +243,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see 'cardsift list'")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the whole result here, as Parquet")
-    for printing in (inspect, query):
+    for printing in (peek, inspect, query):
         printing.add_argument("--show", type=int, default=50, help="how many rows to print")
     commands.add_parser("list", help="Name the ready-made queries.")
     return parser
@@ -225,6 +256,13 @@ def _add_search_options(command: ArgumentParser) -> None:
     command.add_argument("--parallel-fits", type=int, default=Search.parallel_fits)
 
 
+def _add_fit_options(command: ArgumentParser) -> None:
+    command.add_argument("--features", nargs="+", default=MODEL_FEATURES, help="what models see")
+    command.add_argument("--rows-per-task", type=int, help="lower it to use a large cluster fully")
+    for name in _TREE_OPTIONS:
+        command.add_argument(f"--{name.replace('_', '-')}", type=int, help="for the tree models")
+
+
 def _add_stream_jobs(stream: ArgumentParser) -> None:
     jobs = stream.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, (job_class, needs) in _STREAMS.items():

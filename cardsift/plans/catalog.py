@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.plans import (
     balancing,
+    cards,
     evaluation,
     features,
     loading,
@@ -18,10 +19,12 @@ from cardsift.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (loading, profiling, segments, cards, features, balancing, training, evaluation, streams)
+
 # Every public function that one of these modules defines is a query.
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (loading, profiling, segments, features, balancing, training, evaluation, streams)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

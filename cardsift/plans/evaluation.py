@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsift.models.calibration import Calibration
 from cardsift.operators import curves, decisions
 from cardsift.plans import sql_parts as sql
 from cardsift.plans.tables import SCORE_LOG, load
+from cardsift.sources.workspace import new_folder
 
 _CELLS_SQL = """count(*) FILTER (label = 0 AND prediction = 0) AS tn,
                 count(*) FILTER (label = 0 AND prediction = 1) AS fp,
@@ -76,7 +78,8 @@ FROM {sql.DECIDED}"""
 
 def missed_fraud_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frauds that the model let through, with what an investigator needs to follow them up."""
-    missed = load(spark, data_dir, SCORE_LOG).where(decisions.MISSED)
+    # Adding 0 keeps that test out of the Parquet reader, which holds -0.0 to differ from 0.0.
+    missed = load(spark, data_dir, SCORE_LOG).where("label = 1 AND prediction + 0 = 0")
     return missed.select("row_id", "newtime", "cc_num", "merchant", "amt", "score")
 
 
@@ -192,3 +195,10 @@ SCORE_CALIBRATION_SQL = f"""
 SELECT least(floor(score * 10), 9)::INT AS bin, count(*) AS n, sum(label)::BIGINT AS frauds,
        avg(score) AS mean_score, avg(label) AS rate, avg((score - label) ^ 2) AS brier
 FROM {sql.SCORED} WHERE score BETWEEN 0 AND 1 GROUP BY bin"""
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score as a fraud probability and an expected loss, by a mapping saved for later use."""
+    scored, path = load(spark, data_dir, SCORE_LOG), new_folder(spark, "calibration")
+    Calibration.fit(scored).save(path)
+    return Calibration.load(path).apply(scored.select("row_id", "amt", "label", "score"))

@@ -10,6 +10,7 @@ from cardsift.jobs.prepare import fit_dictionaries
 from cardsift.plans import sql_parts as sql
 from cardsift.plans.steps import trained_registry
 from cardsift.plans.tables import FEED, SCORE_LOG, TRAIN, load, location
+from cardsift.sources.versions import Versions
 from cardsift.sources.workspace import new_folder
 from cardsift.streaming import monitors
 from cardsift.streaming.rows import FeatureFeed, Scorer
@@ -41,6 +42,16 @@ def stream_fraud_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(location(data_dir, FEED))
 
 
+def stream_feature_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts from two chained streams: one writes feature rows, the other scores them."""
+    # The feature rows are coded with the model's own dictionaries.
+    model = Versions(spark, trained_registry(spark, data_dir)).latest_folder()
+    feed = FeatureFeed(spark, new_folder(spark, "feature-feed"), model)
+    feed.catch_up(location(data_dir, FEED))
+    monitor = monitors.FeatureRowMonitor(spark, new_folder(spark, "feature-monitor"), model)
+    return monitor.catch_up(feed.output)
+
+
 def stream_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running confusion counts over arriving scored payments."""
     job = monitors.ConfusionMonitor(spark, new_folder(spark, "confusion"))

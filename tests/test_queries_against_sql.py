@@ -4,7 +4,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from cardsift.plans import balancing, evaluation, features, loading, profiling, segments, streams
+from cardsift.plans import (
+    balancing,
+    cards,
+    evaluation,
+    features,
+    loading,
+    profiling,
+    segments,
+    streams,
+)
 from tests.comparing import assert_matches_sql
 
 PAIRS = [
@@ -33,6 +42,8 @@ PAIRS = [
     (segments.fraud_volume_by_period, segments.FRAUD_VOLUME_BY_PERIOD_SQL),
     (segments.monthly_fraud_trend, segments.MONTHLY_FRAUD_TREND_SQL),
     (segments.riskiest_merchants, segments.RISKIEST_MERCHANTS_SQL),
+    (cards.card_activity_history, cards.CARD_ACTIVITY_HISTORY_SQL),
+    (cards.fraud_episodes, cards.FRAUD_EPISODES_SQL),
     (features.dictionary_drift, features.DICTIONARY_DRIFT_SQL),
     (features.formula_features, features.FORMULA_FEATURES_SQL),
     (features.prepare_test_features, features.PREPARE_TEST_FEATURES_SQL),

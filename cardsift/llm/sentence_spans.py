@@ -1,7 +1,7 @@
 """Substring deduplication by sliding sentence spans.
 
-Every sentence starts a span of several consecutive sentences. Spans are matched by hash over the
-whole corpus, and the sentences under any occurrence but the first are cut out.
+Every sentence starts and ends a span of several consecutive sentences. Spans are matched by hash
+over the whole corpus, and the sentences under any occurrence but the first are cut out.
 """
 
 from collections.abc import Iterator
@@ -125,10 +125,9 @@ def sliding_spans(
     running = np.append(np.uint64(0), mix(words.hashes + place * STEP).cumsum())
     sentence_hashes = np.diff(running[offsets])
 
-    first = np.arange(len(offsets) - 1)
-    after = np.maximum(first + min_sentences, np.searchsorted(offsets, offsets[:-1] + min_words))
-    owners = words.owners[offsets[:-1]]
-    fits = after <= np.searchsorted(offsets, words.offsets[1:])[owners]
+    first, after = _shortest_runs(offsets, min_sentences, min_words)
+    owners = words.owners[offsets[first]]
+    fits = offsets[after] <= words.offsets[owners + 1]
     first, after, owners = first[fits], after[fits], owners[fits]
 
     hashes, growing, taken = np.zeros(len(first), np.uint64), np.arange(len(first)), 0
@@ -143,6 +142,22 @@ def sliding_spans(
     }
 
 
+def _shortest_runs(
+    offsets: np.ndarray, min_sentences: int, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest run from each sentence on and up to each sentence, once each and in order.
+
+    It takes both kinds to cover a repeated passage from its first sentence to its last.
+    """
+    edge = np.arange(len(offsets))
+    ahead = np.maximum(edge + min_sentences, np.searchsorted(offsets, offsets + min_words))
+    back = np.searchsorted(offsets, offsets - min_words, side="right") - 1
+    first, after = np.append(edge, np.minimum(edge - min_sentences, back)), np.append(ahead, edge)
+    runs = np.sort((first << 32 | after)[(first >= 0) & (after < len(offsets))])
+    runs = runs[np.diff(runs, prepend=-1) > 0]
+    return runs >> 32, runs & 0xFFFFFFFF
+
+
 def _in_corpus_order(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Each document of a batch once, earlier ones first."""
     keys = ["doc_id", "variant"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.groups import copy_to_lanes, lane, lanes_in_use
+from cardsift.operators.lanes import copy_to_lanes, lane, lanes_in_use
 from cardsift.sources.workspace import materialize
 
 

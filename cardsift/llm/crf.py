@@ -31,9 +31,9 @@ class ChainModel:
             outside = max(to_outside)
             inside = max(to_inside) + sum([weight_of(name, 0.0) for name in features])
         labels, label = [], inside >= outside
-        for choices in reversed(came_from):
+        for before_outside, before_inside in reversed(came_from):
             labels.append(label)
-            label = choices[label]
+            label = before_inside if label else before_outside
         return labels[::-1]
 
 

@@ -1,6 +1,6 @@
-"""Per-group steps that stay spread over tasks when one group holds much of the table."""
+"""Telling which rows belong together, and handing them to array code."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,49 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A group's rows are dealt to this many lanes, one for each bit of a long.
-_LANES = 64
-
-
-def lane(*columns: Column | str) -> Column:
-    """A salt for joins on a hot key, taken from columns that vary within the key."""
-    return F.pmod(F.xxhash64(*columns), F.lit(_LANES)).cast("int")
-
-
-def lanes_in_use() -> Column:
-    """An aggregate: the values of ``lane`` in a group, as the bits of ``lanes``."""
-    return F.expr("bit_or(shiftleft(1L, lane))").alias("lanes")
-
-
-def copy_to_lanes(groups: DataFrame) -> DataFrame:
-    """Repeat each row for every ``lane`` that its ``lanes`` name: a rare key is hardly copied."""
-    every = groups.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
-    return every.where("bit_get(lanes, lane) = 1").drop("lanes")
-
-
-def with_totals(
-    df: DataFrame,
-    keys: Sequence[str],
-    spread_by: Column | str,
-    having: Column | None = None,
-    **totals: Column,
-) -> DataFrame:
-    """Give each row aggregates of its group, as a window would, but without gathering the group.
-
-    The aggregates are combined before the shuffle and joined back lane by lane. Keys may not be
-    null.
-
-    Args:
-        spread_by: what varies within a group.
-        having: a condition on the aggregates. Rows of groups that fail it are left out.
-    """
-    rows = df.withColumn("lane", lane(spread_by))
-    aggregates = (total.alias(name) for name, total in totals.items())
-    groups = rows.groupBy(*keys).agg(lanes_in_use(), *aggregates)
-    if having is not None:
-        groups = groups.where(having)
-    return rows.join(copy_to_lanes(groups), [*keys, "lane"]).drop("lane")
-
 
 def map_groups(
     df: DataFrame,

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from cardsift.llm.batches import Columns, arrow_schema, per_text, record_batch, with_fields
 from cardsift.llm.components import connected_components
-from cardsift.llm.groups import copy_to_lanes, identity, lane, lanes_in_use, map_groups, with_totals
+from cardsift.llm.groups import identity, map_groups
 from cardsift.llm.minhash import COORDINATES, Similarity, Tiles, shingle_sets, sketch
 from cardsift.llm.texts import Texts, binary_array
+from cardsift.operators.lanes import copy_to_lanes, lane, lanes_in_use, with_totals
 from cardsift.sources.workspace import materialize
 
 # A node weighs 1, and 1 more for every 512 shingles; a block holds up to a million shingles.

@@ -7,7 +7,7 @@ they were given, whatever their names, and an empty table gives an empty table.
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.llm.near_duplicates import drop_near_duplicates
@@ -60,19 +60,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Texts that were null or empty before stay as they are, and repeated rows are cut alike.
     """
-    others = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != "text"))
-    cleaned = remove_repeats(spread(docs).select("doc_id", "text", others.alias("row")))
-    was_cut = F.col("n_chars_removed") > 0
-
-    def restored(name: str) -> Column:
-        if name == "text":
-            return F.col("text")
-        if name == "n_chars":
-            length = F.length("text").cast(docs.schema[name].dataType)
-            return F.when(was_cut, length).otherwise(F.col("row.n_chars")).alias(name)
-        return F.col("row")[name].alias(name)
-
-    return cleaned.where(~was_cut | F.col("text").rlike(r"\S")).select(*map(restored, docs.columns))
+    # The text travels beside its row, so the row leaves it out until it has been cut.
+    emptied = F.col("row").withField("text", F.lit(""))
+    cleaned = remove_repeats(_set_aside(docs).withColumn("row", emptied))
+    was_cut, row = F.col("n_chars_removed") > 0, F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(was_cut, length).otherwise(F.col("row.n_chars")))
+    left = cleaned.where(~was_cut | F.col("text").rlike(r"\S"))
+    return left.select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -85,5 +81,5 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """``text`` beside the whole ``row``, whose columns no result can then replace."""
-    return spread(docs).select("text", F.struct("*").alias("row"))
+    """``doc_id`` and ``text`` beside the whole ``row``, whose columns no result can then replace."""
+    return spread(docs).select("doc_id", "text", F.struct("*").alias("row"))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from cardsift.llm.texts import Texts
 
@@ -73,20 +73,24 @@ def explode_texts(
     work: Callable[[Texts], tuple[np.ndarray, Columns]],
     schema: str,
     limit: int = SLICE_BYTES,
+    source: str = "text",
 ) -> DataFrame:
-    """Replace ``text`` with any number of rows, each of which repeats the other columns.
+    """Replace each text with any number of rows, each of which repeats the other columns.
 
     ``work`` returns the number of the text that each new row belongs to, and the new columns.
+    The ``source`` column may also be binary.
     """
-    kept = df.drop("text").schema
+    kept = df.drop(source).schema
     result = StructType(kept.fields + StructType.fromDDL(schema).fields)
     fields = to_arrow_schema(result)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in slices(batch["text"], limit):
+            for first, texts in slices(batch[source], limit):
                 owners, columns = work(texts)
                 repeated = {name: batch[name].take(owners + first) for name in kept.names}
                 yield record_batch({**repeated, **columns}, fields)
 
-    return df.withColumn("text", valid_text()).mapInArrow(explode, result)
+    if df.schema[source].dataType != BinaryType():
+        df = df.withColumn(source, valid_text(source))
+    return df.mapInArrow(explode, result)

@@ -10,7 +10,8 @@ from cardsift.sources.workspace import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``: the smallest node that it can reach.
 
-    ``links`` has the same two columns, where ``component`` is any node known to be connected.
+    ``links`` has the same two columns, where ``component`` is any node known to be connected. It is
+    read twice, so it should be a stored table.
 
     A round moves each link to the smallest neighbours of its ends, which halves the depth of every
     tree and hooks trees onto each other. Rounds are stored in the shared folder. The links of a
@@ -18,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = ("node", "component")
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = materialize(edges.where("node != parent").distinct(), "links")
+    edges = edges.where("node != parent")
     while True:
         edges = materialize(_shorten(edges), "links")
         if edges.where("moved").isEmpty():

@@ -42,9 +42,9 @@ class Similarity:
         at_most = accumulate(comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
         return sum(chance <= self.miss_rate for chance in at_most)
 
-    def reached(self, shared: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
-        """Whether sets of these sizes are linked if they have ``shared`` shingles in common."""
-        return 100 * shared >= self.percent * (size + other_sizes - shared)
+    def reached[Values](self, shared: Values, size: Values, other_size: Values) -> Values:
+        """Whether sets of these sizes link if they share so many shingles; arrays or columns."""
+        return 100 * shared >= self.percent * (size + other_size - shared)
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,6 +90,41 @@ def sketch(texts: Texts, width: int) -> Columns:
     }
 
 
+class _Sets:
+    """The sets of a tile, each kept as its difference from the shingles that most of them have.
+
+    Intersections stay exact, and among near copies cost only as much as their edits.
+    """
+
+    def __init__(self, shingles: np.ndarray, sizes: np.ndarray):
+        _, codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+        rows, is_common = owners_of(offsets_of(sizes)), 2 * holders > len(sizes)
+        common = is_common[codes]
+        extra = ~common & (holders[codes] > 1)
+        lacks = np.ones((len(sizes), is_common.sum()), bool)
+        lacks[rows[common], is_common.cumsum()[codes[common]] - 1] = False
+        lacking, lacked = np.nonzero(lacks)
+        owners = np.concatenate([lacking, rows[extra]])
+        differences = np.concatenate([np.flatnonzero(is_common)[lacked], codes[extra]])
+        self._differences = differences[np.argsort(owners, kind="stable")]
+        self._counts = np.bincount(owners, minlength=len(sizes))
+        self._starts = offsets_of(self._counts)
+        self._n_common, self._n_lacked = lacks.shape[1], lacks.sum(axis=1)
+        self._marked = np.zeros(len(holders), bool)
+        # A shingle that no other set has can be in no intersection.
+        self.sharable = np.bincount(rows[common | extra], minlength=len(sizes))
+
+    def shared(self, row: int, others: np.ndarray) -> np.ndarray:
+        """The size of one set's intersection with each of several others."""
+        own = self._differences[self._starts[row] : self._starts[row + 1]]
+        theirs = self._differences[positions_in(self._starts[others], self._counts[others])]
+        self._marked[own] = True
+        hits = np.flatnonzero(self._marked[theirs])
+        self._marked[own] = False
+        alike = np.diff(np.searchsorted(hits, offsets_of(self._counts[others])))
+        return self._n_common - self._n_lacked[row] - self._n_lacked[others] + alike
+
+
 class Tiles:
     """Several tiles, each holding some documents of one posting list.
 
@@ -118,36 +153,35 @@ class Tiles:
         return self._rows.filter(matched)
 
     def links(self) -> Columns:
-        """Confirm matches on the full ``shingles``. Returns one link per joined component."""
-        sets = Texts.of(self._rows["shingles"])
-        shingles, bounds = sets.data.view(np.uint64), sets.offsets // 8
-        joined = self._component.copy()
+        """Confirm matches on the full ``shingles``, skipping rows that are connected already.
+
+        Returns:
+            For each row with a link: its former component as ``node``, the ``component`` that this
+            joins, and the number of its confirmed links as ``degree``.
+        """
+        stored = Texts.of(self._rows["shingles"])
+        shingles, bounds = stored.data.view(np.uint64), stored.offsets // 8
+        joined, degree = self._component.copy(), np.zeros(len(self._rows), np.int64)
         for tile in self._unsettled():
-            self._link_tile(tile, shingles[bounds[tile.start] : bounds[tile.stop]], joined[tile])
-        changed = joined != self._component
-        return {"node": self._component[changed], "component": joined[changed]}
+            sets = _Sets(shingles[bounds[tile.start] : bounds[tile.stop]], self._size[tile])
+            self._link_tile(tile, sets, joined[tile], degree[tile])
+        columns = {"node": self._component, "component": joined, "degree": degree}
+        return {name: values[degree > 0] for name, values in columns.items()}
 
-    def _link_tile(self, tile: slice, shingles: np.ndarray, joined: np.ndarray) -> None:
+    def _link_tile(self, tile: slice, sets: _Sets, joined: np.ndarray, degree: np.ndarray) -> None:
         usual, size, reached = self._usual(tile), self._size[tile], self._similarity.reached
-        starts = offsets_of(size)
-        _, codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)
-        # A shingle that nobody else in the tile has can be in no intersection.
-        sharable = np.add.reduceat(holders[codes] > 1, starts[:-1])
-        held = np.zeros(len(holders), bool)
         for row in range(len(size) - 1):
             others = row + 1 + np.flatnonzero(joined[row + 1 :] != joined[row])
-            at_best = np.minimum(sharable[others], sharable[row])
+            at_best = np.minimum(sets.sharable[others], sets.sharable[row])
             others = others[reached(at_best, size[row], size[others])] + tile.start
             others = self._matches(row + tile.start, others, usual, tile.start) - tile.start
-            if not len(others):
-                continue
-            own = codes[starts[row] : starts[row + 1]]
-            held[own] = True
-            hits = held[codes[positions_in(starts[others], size[others])]]
-            held[own] = False
-            shared = np.add.reduceat(hits, offsets_of(size[others])[:-1])
-            merging = joined[np.append(others[reached(shared, size[row], size[others])], row)]
-            joined[np.isin(joined, merging)] = merging.min()
+            if len(others):
+                others = others[reached(sets.shared(row, others), size[row], size[others])]
+            if len(others):
+                degree[others] += 1
+                degree[row] += len(others)
+                merging = joined[np.append(others, row)]
+                joined[np.isin(joined, merging)] = merging.min()
 
     def _unsettled(self) -> list[slice]:
         """The tiles with several rows, but for those whose rows all met in one earlier list."""

@@ -9,31 +9,38 @@
 5. Pairs with T collisions are confirmed on their full sets. Tasks return a spanning forest, never
    the pairs, and its connected components are the groups.
 
-A list that is too long for one task is cut into blocks. The blocks are first searched each by
-itself, which connects most of a large group; then against each other, skipping what is connected by
-then. No list is capped. On prefixes and skipping see Li, Lu and Lu, "Efficient Merging and
-Filtering Algorithms for Approximate String Searches", 2008.
+A list that is too long for one task is cut into blocks. These are searched each by itself, then
+against the list's best-linked nodes, and last against each other, skipping nodes that are connected
+by then or have too many shingles of their own to link at all. No list is capped. On prefixes and
+skipping see Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for Approximate String
+Searches", 2008.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.batches import Columns, arrow_schema, per_text, record_batch, with_fields
+from cardsift.llm import tiling
+from cardsift.llm.batches import (
+    Columns,
+    arrow_schema,
+    explode_texts,
+    per_text,
+    record_batch,
+    with_fields,
+)
 from cardsift.llm.components import connected_components
 from cardsift.llm.groups import identity, map_groups
 from cardsift.llm.minhash import COORDINATES, Similarity, Tiles, shingle_sets, sketch
-from cardsift.llm.texts import Texts, binary_array
+from cardsift.llm.texts import Texts, binary_array, owners_of
+from cardsift.llm.tiling import BLOCK_WEIGHT, WEIGHT
 from cardsift.operators.lanes import copy_to_lanes, lane, lanes_in_use, with_totals
 from cardsift.sources.workspace import materialize
 
-# A node weighs 1, and 1 more for every 512 shingles; a block holds up to a million shingles.
-BLOCK_WEIGHT = 2048
-_WEIGHT = "1 + n_shingles DIV 512"
 # Up to so many candidates, at some 60 bytes each, are broadcast to fetch their texts.
 MAX_BROADCAST_ROWS = 500_000
-_LINKS = "node long, component long"
+_LINKS = "node long, component long, degree long"
 
 
 def near_duplicate_groups(
@@ -67,16 +74,35 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_weight: int) -> Data
     sketches = _sketches(texts, similarity)
     candidates = _candidates(sketches, similarity)
     sets = _full_sets(texts, candidates, similarity)
-    postings = _prefix_postings(candidates)
-
-    components = connected_components(_links(_blocks(postings, block_weight), sets, similarity))
-    in_long_lists = postings.where(F.col("list_weight") > block_weight)
-    if not in_long_lists.isEmpty():
-        tiles = _block_pairs(in_long_lists, components, block_weight)
-        components = connected_components(components.union(_links(tiles, sets, similarity)))
+    components = _connect(_prefix_postings(candidates), sets, similarity, block_weight)
     return _label_rows(sketches, candidates, components)
 
 
+def _connect(
+    postings: DataFrame, sets: DataFrame, similarity: Similarity, block_weight: int
+) -> DataFrame:
+    """The ``component`` of each ``node`` that has a link."""
+    alone = postings.withColumn("component", F.col("node"))
+    links = _links(tiling.blocks(alone, block_weight), sets, similarity)
+    components = connected_components(links)
+    crowded = postings.where(F.col("list_weight") > block_weight)
+    if crowded.isEmpty():
+        return components
+
+    def placed(rows: DataFrame) -> DataFrame:
+        joined = rows.join(components, "node", "left")
+        return joined.withColumn("component", F.coalesce("component", "node"))
+
+    def extended(tiles: DataFrame) -> DataFrame:
+        more = _links(tiles, sets, similarity).drop("degree")
+        return components if more.isEmpty() else connected_components(components.union(more))
+
+    degrees = links.groupBy("node").agg(F.sum("degree").alias("degree"))
+    components = extended(tiling.blocks_with_hubs(placed(crowded), degrees, block_weight))
+    remaining = materialize(placed(_linkable(crowded, sets, similarity)), "postings")
+    return extended(tiling.block_pairs(remaining, block_weight))
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's sketch, and a ``node`` number that is fixed once the table is written."""
     sketched = per_text(
@@ -95,7 +121,7 @@ def _candidates(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min(F.struct("node", "document", "keys")).alias("first"))
         .select("digest", "n_shingles", "first.*")
     )
-    postings = nodes.selectExpr("node", f"{_WEIGHT} AS weight", "explode(keys) AS key")
+    postings = nodes.selectExpr("node", f"{WEIGHT} AS weight", "explode(keys) AS key")
     shared = with_totals(
         postings,
         ["key"],
@@ -140,58 +166,33 @@ def _prefix_postings(candidates: DataFrame) -> DataFrame:
     return candidates.selectExpr("node", "n_shingles", "signature", exploded)
 
 
-def _block(weight: Column, block_weight: int) -> Column:
-    """A node's block among as many as ``weight`` takes. Each list is dealt differently."""
-    return F.pmod(F.xxhash64("key", "node"), F.ceil(weight / block_weight))
+def _linkable(postings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the postings of nodes that too many shingles of their own keep from any link.
 
-
-def _blocks(postings: DataFrame, block_weight: int) -> DataFrame:
-    """Each block of each list as a tile. Most lists are a single block."""
-    # Meeting again in a second long list ties the blocks of the first together.
-    is_second = (F.col("list_weight") > block_weight) & (F.bit_count("earlier") == 1)
-    return postings.select(
-        F.xxhash64("key", _block(F.col("list_weight"), block_weight)).alias("tile"),
-        F.col("node").alias("side"),
-        F.col("node").alias("component"),
-        F.when(is_second, 0).otherwise(F.col("earlier")).alias("earlier"),
-        *("node", "n_shingles", "signature"),
-    )
-
-
-def _block_pairs(postings: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles that cover every pair of a list except those inside its heaviest component.
-
-    The nodes outside that component fill the first blocks, which meet all blocks.
+    A node is weak if it couldn't link even with a set of its own size that had all its sharable
+    shingles. It would need a smaller partner, which can't be weak too.
     """
-    members = postings.join(components, "node", "left").withColumns(
-        {"component": F.coalesce("component", "node"), "lane": lane("node")}
-    )
-    divided_lists = (
-        members.groupBy("key", "component")
-        .agg(F.sum(F.expr(_WEIGHT)).alias("weight"), lanes_in_use())
-        .groupBy("key")
-        .agg(
-            F.max(F.struct("weight", "component")).alias("core"),
-            F.bit_or("lanes").alias("lanes"),
-            F.count("*").alias("components"),
+    own_shingles = (
+        explode_texts(
+            sets.join(postings.select("node").distinct(), "node"),
+            lambda batch: (owners_of(batch.offsets // 8), {"shingle": batch.data.view(np.int64)}),
+            "shingle long",
+            source="shingles",
         )
-        .where("components > 1")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.max("node").alias("last"))
+        .where("node = last")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
     )
-    in_core = F.col("component") == F.col("core.component")
-    core_weight, outer_weight = F.col("core.weight"), F.col("list_weight") - F.col("core.weight")
-    outer_blocks = F.ceil(outer_weight / block_weight)
-    block = F.when(in_core, outer_blocks + _block(core_weight, block_weight))
-    met = outer_blocks + F.when(in_core, 0).otherwise(F.ceil(core_weight / block_weight))
-    pair = ("block", "other")
+    size = F.col("n_shingles")
+    sharable = size - F.zeroifnull("own")
+    smallest_strong = F.min(F.when(similarity.reached(sharable, size, size), size))
+    sized = postings.join(materialize(own_shingles, "own-shingles"), "node", "left")
     return (
-        members.join(copy_to_lanes(divided_lists), ["key", "lane"])
-        .withColumn("block", block.otherwise(_block(outer_weight, block_weight)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
-        .select(
-            F.xxhash64("key", F.least(*pair), F.greatest(*pair)).alias("tile"),
-            F.expr("IF(block = other, node, block)").alias("side"),
-            *("component", "earlier", "node", "n_shingles", "signature"),
-        )
+        with_totals(sized, ["key"], "node", partner_size=smallest_strong)
+        .where(similarity.reached(sharable, size, F.col("partner_size")))
+        .select(*postings.columns)
     )
 
 
@@ -206,7 +207,7 @@ def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
         return record_batch(Tiles(rows, offsets, similarity).links(), fields)
 
     matching = map_groups(tiles, "tile", count_collisions, tiles.schema)
-    return map_groups(matching.join(sets, "node"), "tile", confirm, _LINKS)
+    return materialize(map_groups(matching.join(sets, "node"), "tile", confirm, _LINKS), "links")
 
 
 def _label_rows(sketches: DataFrame, candidates: DataFrame, components: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def block_features(page: Page) -> list[list[str]]:
     if not page.blocks:
         return []
     headline = _headline(page)
-    body = _body(page.blocks, headline)
+    amounts = _running_text(page.blocks, headline)
+    body = max(amounts, key=amounts.__getitem__)
     story = _story(body, headline)
     described = []
     for place, block in enumerate(page.blocks):
@@ -28,6 +29,9 @@ def block_features(page: Page) -> list[list[str]]:
         where = "headline" if place == headline else _position(place, element, body, story)
         size = min(len(text).bit_length(), 10)
         links = -(-3 * min(block.link_chars, len(text)) // len(text))
+        container = _container(element)
+        share = int(4 * max(map(amounts.__getitem__, _holders(element))) / (amounts[body] or 1))
+        company = min((container.end - container.first).bit_length(), 4)
         features = [
             "bias",
             f"tag={element.tag}",
@@ -39,6 +43,9 @@ def block_features(page: Page) -> list[list[str]]:
             f"zone={element.zone},links={links}",
             f"where={where},tag={element.tag}",
             f"where={where},links={links}",
+            f"where={where},company={company}",
+            f"where={where},headed={headline is not None}",
+            f"share={share},headed={headline is not None}",
             *(f"inside={tag}" for tag in sorted(element.ancestors)),
         ]
         if headline is not None and place < headline:
@@ -71,23 +78,28 @@ def _container(element: Element) -> Element:
     return element
 
 
-def _body(blocks: list[Block], headline: int | None) -> Element:
-    """The container with the most unlinked text, favouring what directly follows the headline."""
+def _holders(element: Element) -> list[Element]:
+    """The container of a block's element; for a paragraph in a bare ``div``, also its parent."""
+    container = _container(element)
+    is_paragraph = container is element and element.end - element.first == 1 and element.parent
+    return [container, element.parent] if is_paragraph else [container]
+
+
+def _running_text(blocks: list[Block], headline: int | None) -> Counter[Element]:
+    """The unlinked text in each container, favouring what directly follows the headline."""
     amounts: Counter[Element] = Counter()
     since_headline = 0
     for place, block in enumerate(blocks):
-        container, amount = _container(block.element), max(len(block.text) - block.link_chars, 0)
+        amount = max(len(block.text) - block.link_chars, 0)
         weight = 0.01 if block.element.zone in (FURNITURE, FORM) else 1
         if headline is not None and place < headline:
-            weight *= 0.2
-        elif headline is not None and place > headline and weight == 1:
-            weight = 4 if since_headline < 60 else 1
-            since_headline += amount
-        amounts[container] += weight * amount
-        # Where paragraphs are bare div elements, their parent is the container.
-        if container is block.element and container.end - container.first == 1 and container.parent:
-            amounts[container.parent] += 0.7 * weight * amount
-    return max(amounts, key=amounts.__getitem__)
+            weight *= 0.1
+        elif headline is not None and weight == 1 and since_headline < 60:
+            weight = 4
+            since_headline += amount * (place > headline)
+        for holder, part in zip(_holders(block.element), (1, 0.9)):
+            amounts[holder] += part * weight * amount
+    return amounts
 
 
 def _story(body: Element, headline: int | None) -> Element:

@@ -2,8 +2,10 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Container
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # HTML elements: those that break the text flow, those without content, and those whose content a
 # reader doesn't see as text.
@@ -61,6 +63,8 @@ class Element:
     # It holds the page's blocks from ``first`` up to ``end``.
     first: int = 0
     end: int = 0
+    # The line and column of its start tag.
+    place: tuple[int, int] = (0, 0)
 
 
 @dataclass(slots=True)
@@ -81,16 +85,33 @@ class Page:
 
 
 def parse_page(html: str) -> Page:
-    """Read any markup, however broken or deeply nested, in one pass."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    return Page(" ".join("".join(parser.title).split()), parser.blocks)
+    """Read any markup, however broken or deeply nested."""
+    page = _BlockParser().read(html)
+    wrappers = _misnamed_wrappers(page.blocks)
+    return _BlockParser(wrappers).read(html) if wrappers else page
+
+
+def _misnamed_wrappers(blocks: list[Block]) -> set[tuple[int, int]]:
+    """Where the elements begin that are named like furniture but hold the headline and most text.
+
+    A class such as ``content-sidebar-wrap`` would otherwise condemn the whole article.
+    """
+    headlines = [b.element for b in blocks if b.element.tag == "h1" and not b.link_chars]
+    if not headlines or any(element.zone != FURNITURE for element in headlines):
+        return set()
+    before = [0, *accumulate(len(block.text) - block.link_chars for block in blocks)]
+    element, found = headlines[-1].parent, set()
+    while element.zone == FURNITURE:
+        if 2 * (before[element.end] - before[element.first]) > before[-1]:
+            found.add(element.place)
+        element = element.parent
+    return found
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self):
+    def __init__(self, misnamed: Container[tuple[int, int]] = ()):
         super().__init__()
+        self._misnamed = misnamed
         self.title: list[str] = []
         self.blocks: list[Block] = []
         self._open = [Element("root")]
@@ -100,6 +121,14 @@ class _BlockParser(HTMLParser):
         self._pending: list[str] = []
         self._link_chars = 0
 
+    def read(self, html: str) -> Page:
+        self.feed(html)
+        self.close()
+        self._close_from(1)
+        self._end_block()
+        self._open[0].end = len(self.blocks)
+        return Page(" ".join("".join(self.title).split()), self.blocks)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block:
@@ -115,6 +144,8 @@ class _BlockParser(HTMLParser):
         unseen = outer.unseen or tag in _UNSEEN_TAGS or bool(hidden and tag not in ("html", "body"))
         if is_block and not unseen:
             self._end_block()
+        if self.getpos() in self._misnamed:
+            attributes = {}
         element = Element(
             tag,
             parent=self._open[self._block_depths[-1]],
@@ -123,6 +154,7 @@ class _BlockParser(HTMLParser):
             unseen=unseen,
             linked=outer.linked or (tag == "a" and "href" in attributes),
             first=len(self.blocks),
+            place=self.getpos(),
         )
         if is_block:
             self._block_depths.append(len(self._open))
@@ -149,12 +181,6 @@ class _BlockParser(HTMLParser):
         """Browsers take ``<![`` for the start of a comment; the base class may raise instead."""
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
-        super().close()
-        self._close_from(1)
-        self._end_block()
-        self._open[0].end = len(self.blocks)
-
     def _end_implied(self, tag: str) -> None:
         if self._depths["p"][-1] == self._block_depths[-1] > 0 and not self._open[-1].unseen:
             self._close_from(self._block_depths[-1])

@@ -39,13 +39,12 @@ def fit_dictionaries(
     Args:
         max_examples: the bound on the sample of each language, of which there may be 500.
     """
-    known = labelled.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
-    sample = bounded_sample(known, "doc_id", max_examples, by="lang")
+    known = labelled.select("lang", "text").dropna().withColumn("key", F.xxhash64("lang", "text"))
+    sample = bounded_sample(known, "key", max_examples, by="lang")
     words = F.array_distinct(F.regexp_extract_all(F.lower(valid_text()), F.lit(_WORD), 0))
     best_first = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
     chosen = (
-        sample.repartition(sample.sparkSession.sparkContext.defaultParallelism, "text")
-        .dropDuplicates(["lang", "text"])
+        sample.repartition(sample.sparkSession.sparkContext.defaultParallelism, "key")
         .select("lang", F.explode(words).alias("word"))
         .groupBy("lang", "word")
         .count()

@@ -81,5 +81,5 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` beside the whole ``row``, whose columns no result can then replace."""
+    """``doc_id`` and ``text`` beside the whole ``row``, whose columns no result can replace."""
     return spread(docs).select("doc_id", "text", F.struct("*").alias("row"))

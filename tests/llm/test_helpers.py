@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ def test_slices_cover_every_text_once_and_are_bounded():
 
     parts = [part for _, part in slices(pa.array(["skipped", *texts])[1:])]
 
-    assert [text for part in parts for text in part.strings().to_pylist()] == [t or "" for t in texts]
+    found = [text for part in parts for text in part.strings().to_pylist()]
+    assert found == [text or "" for text in texts]
     assert all(len(part) <= SLICE_ROWS for part in parts)
     assert all(len(part.data) - part.offsets[1] <= 1 << 20 for part in parts)
 
@@ -54,7 +56,7 @@ def test_groups_that_straddle_batches_arrive_whole(spark):
     rows = session.range(400).selectExpr("bigint(sqrt(id)) AS key")
 
     def sizes(batch, offsets):
-        return pa.record_batch([batch["key"].take(offsets[:-1]), offsets[1:] - offsets[:-1]], ["key", "n"])
+        return pa.record_batch({"key": batch["key"].take(offsets[:-1]), "n": np.diff(offsets)})
 
     assert rows_of(map_groups(rows, "key", sizes, "key long, n long")) == [
         (key, 2 * key + 1) for key in range(20)

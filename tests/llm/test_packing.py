@@ -23,10 +23,11 @@ def fewest_by_brute_force(lengths, capacity):
     def fewest(placed, loads):
         if placed == len(lengths):
             return len(loads)
+        length = lengths[placed]
         return min(
-            fewest(placed + 1, tuple(sorted((*loads[:at], load + lengths[placed], *loads[at + 1 :]))))
+            fewest(placed + 1, tuple(sorted((*loads[:at], load + length, *loads[at + 1 :]))))
             for at, load in enumerate((*loads, 0))
-            if load + lengths[placed] <= capacity
+            if load + length <= capacity
         )
 
     return fewest(0, ())
@@ -102,7 +103,8 @@ def test_sequences_hold_every_document_whole_and_without_gaps(spark):
 
 
 def test_a_hot_length_repeated_rows_and_null_ids_are_placed_however_they_are_split(spark):
-    rows = [(n, 0, 3 if n % 3 else 1 + n % 10) for n in range(3_000)] + [(None, 0, 3), (1, 0, 3)] * 9
+    rows = [(n, 0, 3 if n % 3 else 1 + n % 10) for n in range(3_000)]
+    rows += [(None, 0, 3), (1, 0, 3)] * 9
     pieces = small_table(spark, rows, PIECES)
 
     packed = rows_of(pack(pieces, 10).select("sequence_id", "offset", *pieces.columns))

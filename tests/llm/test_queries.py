@@ -22,7 +22,12 @@ PER_DOCUMENT = [
     queries.quality_scores,
     queries.toxicity_scores,
 ]
-OTHERS = [corpus_pipeline.run, queries.packed_pieces, queries.nearest_embeddings, queries.page_texts]
+OTHERS = [
+    corpus_pipeline.run,
+    queries.packed_pieces,
+    queries.nearest_embeddings,
+    queries.page_texts,
+]
 
 
 def run_all(spark, folder):
@@ -72,7 +77,11 @@ def test_empty_tables_give_empty_results_with_the_same_columns(spark, results, t
 
 @pytest.mark.parametrize(
     ("query", "folds", "fold"),
-    [(queries.document_languages, 4, 2), (queries.quality_scores, 3, 1), (queries.toxicity_scores, 5, 0)],
+    [
+        (queries.document_languages, 4, 2),
+        (queries.quality_scores, 3, 1),
+        (queries.toxicity_scores, 5, 0),
+    ],
 )
 def test_what_is_held_out_has_no_effect(spark, corpus, results, tmp_path, query, folds, fold):
     def held_out(doc_id):
@@ -96,7 +105,8 @@ def test_digests_and_small_answers(results):
     assert empty == (403, 0, *[hashlib.sha256().hexdigest()] * 2)
     assert (403, 1, zlib.crc32(b"\2\0\0\0")) in rows_of(pieces)
     assert rows_of(results[queries.nearest_embeddings]) == [(0, 1, 6, 2048), (0, 2, 5, 992)]
-    assert rows_of(results[queries.page_texts]) == [(None, None, "", 0), *[(1, "u", "é & 😀", 5)] * 2]
+    pages = rows_of(results[queries.page_texts])
+    assert pages == [(None, None, "", 0), *[(1, "u", "é & 😀", 5)] * 2]
 
 
 @pytest.mark.parametrize(
@@ -110,7 +120,8 @@ def test_digests_and_small_answers(results):
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     result, expected = query(spark, data_dir).toArrow(), duck(sql, data_dir)
 
-    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
     assert_same_rows(result, expected)
 
 

@@ -22,7 +22,7 @@ def brute_force(queries, rows, k):
 
 
 def searched(points, queries, k):
-    search = Search(queries, k, np.full(len(queries.ids), NO_SCORE), np.full(len(queries.ids), NO_ID))
+    search = Search(queries, k, *(np.full(len(queries.ids), x) for x in (NO_SCORE, NO_ID)))
     search.visit(Node(points, leaf_rows=8))
     return search
 

@@ -53,8 +53,8 @@ def model(spark):
     docs = corpus["documents"] + [(n, copy, None, None, None) for n in range(1_000, 1_150)]
     labels = corpus["labels"][:300] + [(n, 1, 1) for n in range(1_000, 1_150)]
     labels += [(None, 1, 1), (2, None, None), (3, 1, 1)]
-    tables = small_table(spark, docs, SCHEMAS["documents"]), small_table(spark, labels, SCHEMAS["labels"])
-    return fit_toxicity(*tables)
+    docs = small_table(spark, docs, SCHEMAS["documents"])
+    return fit_toxicity(docs, small_table(spark, labels, SCHEMAS["labels"]))
 
 
 def test_held_out_documents(spark, model):

@@ -63,7 +63,8 @@ def in_month(month, rows, **changes):
 def test_a_backtest_never_looks_ahead(spark):
     first, second = learnable_payments(200, seed=1), learnable_payments(100, seed=2)
     known = in_month("2019-04", second[:70], merchant=first[0]["merchant"])
-    past = [frame(spark, first), frame(spark, known + in_month("2019-06", second[70:], merchant="new"))]
+    unknown = in_month("2019-06", second[70:], merchant="new")
+    past = [frame(spark, first), frame(spark, known + unknown)]
     future = frame(spark, in_month("2020-01", first, merchant="new", is_fraud=0))
 
     spring, winter = rows_of(backtest([future, *past], SMALL))
@@ -90,10 +91,10 @@ def pooled_by_hand(pairs):
 def test_calibration_equals_pooling_by_hand(spark, tmp_path, many_partitions):
     twins = [(0.0, 1 - 1e-9), (1.0, nextafter(1 - 1e-9, 1))] * 90
     log = odd_scores(600) + [{"row_id": -1, "label": y, "score": x, "amt": 1.0} for y, x in twins]
+    folder = write_data_folder(tmp_path, {tables.SCORE_LOG: log})
 
-    rows = evaluation.recalibrate_scores(spark, write_data_folder(tmp_path, {tables.SCORE_LOG: log}))
+    rows = evaluation.recalibrate_scores(spark, folder).collect()
 
-    rows = rows.collect()
     valid = [row for row in rows if row.score is not None and 0 <= row.score <= 1]
     scores, values = pooled_by_hand((row.score, row.label) for row in valid if row.label in (0, 1))
     assert len(rows) == len(log)
@@ -107,4 +108,6 @@ def test_calibration_equals_pooling_by_hand(spark, tmp_path, many_partitions):
 def test_nothing_to_learn_from_gives_no_probabilities(spark, tmp_path):
     folder = write_data_folder(tmp_path, {tables.SCORE_LOG: [{"row_id": 1, "score": 0.5}]})
 
-    assert rows_of(evaluation.recalibrate_scores(spark, folder)) == [(1, None, None, 0.5, None, None)]
+    rows = evaluation.recalibrate_scores(spark, folder)
+
+    assert rows_of(rows) == [(1, None, None, 0.5, None, None)]

@@ -105,8 +105,9 @@ def test_a_null_category_is_not_a_subtotal(run):
 
 def test_amounts_tied_across_a_decile_edge_stay_together(run):
     amounts = [-1.0, *[2.0] * 4, 3.0, *[4.0] * 13, 9.0]
+    train = [{"amt": amount, "is_fraud": int(amount > 8)} for amount in amounts]
 
-    deciles = run(segments.fraud_by_amount_decile, [{"amt": x, "is_fraud": int(x > 8)} for x in amounts])
+    deciles = run(segments.fraud_by_amount_decile, train)
 
     assert rows_of(deciles) == [
         (1, -1, 2, 5, 0, 0),
@@ -210,7 +211,10 @@ def test_calibration_bins_and_their_brier_scores(run):
 def test_a_tied_pair_counts_half_for_its_merchant(run):
     scores = named(
         "merchant label score prediction amt",
-        *[("a", 1, 0.9, 1, 1.0), ("a", 1, 0.3, 0, 7.0), ("a", 0, 0.3, 0, 1.0), ("a", 0, 0.6, 1, 1.0)],
+        ("a", 1, 0.9, 1, 1.0),
+        ("a", 1, 0.3, 0, 7.0),
+        ("a", 0, 0.3, 0, 1.0),
+        ("a", 0, 0.6, 1, 1.0),
         (None, 1, 0.2, 0, nan),
     )
 
@@ -232,7 +236,9 @@ def test_the_review_queue_is_cut_at_twenty_by_score_and_id(run):
 def test_missed_frauds_whose_zero_is_negative(run):
     scores = named("label prediction", (1, -0.0), (1, -0.0), (1, 1.0), (0, -0.0))
 
-    assert rows_of(run(evaluation.missed_fraud_rows, scores=scores).select("row_id")) == [(0,), (1,)]
+    missed = run(evaluation.missed_fraud_rows, scores=scores)
+
+    assert rows_of(missed.select("row_id")) == [(0,), (1,)]
 
 
 def test_a_cards_history_reaches_back_exactly_a_day_across_a_clock_change(run):

@@ -2,6 +2,7 @@
 
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +49,25 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as content:
+        content.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """A small text file's content, or nothing if it is missing or is just being replaced."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    try:
+        with closing(system.open(location)) as content:
+            return bytes(content.readAllBytes()).decode()
+    except Py4JJavaError:
+        return ""
+
+
 def move(spark: SparkSession, file: str, target: str) -> None:
     """Give a file a new path on the same file system, unless there is already a file there.
 

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from cardsift.sources import filesystem
 
 _MARKER = "_COMPLETE"
+_NOTE = "_LATEST"
 
 
 @dataclass(frozen=True)
@@ -31,24 +32,33 @@ class Versions:
         """Whether a version was written to its end."""
         return filesystem.exists(self.spark, f"{self.folder(number)}/{_MARKER}")
 
-    def complete(self, *, required: bool = False) -> list[int]:
-        """The numbers of all complete versions, ascending.
+    def complete(self) -> list[int]:
+        """The numbers of all complete versions, ascending. This lists the whole location."""
+        markers = filesystem.glob(self.spark, f"{self.root}/v[0-9]*/{_MARKER}")
+        return sorted(int(marker.split("/")[-2].removeprefix("v")) for marker in markers)
+
+    def latest(self, *, required: bool = False) -> int | None:
+        """The number of the newest complete version, if there is one.
+
+        A note says where to start looking, so a stream's old versions aren't listed. It may lag
+        behind or be lost without harm.
 
         Raises:
             FileNotFoundError: if one is ``required`` and nothing was published yet.
         """
-        markers = filesystem.glob(self.spark, f"{self.root}/v[0-9]*/{_MARKER}")
-        if required and not markers:
+        note = filesystem.read_note(self.spark, f"{self.root}/{_NOTE}")
+        if note.isdigit() and self.is_complete(number := int(note)):
+            while self.is_complete(number + 1):
+                number += 1
+            return number
+        number = max(self.complete(), default=None)
+        if required and number is None:
             raise FileNotFoundError(f"nothing is published at {self.root}")
-        return sorted(int(marker.split("/")[-2].removeprefix("v")) for marker in markers)
-
-    def latest(self) -> int | None:
-        """The number of the newest complete version, if there is one."""
-        return max(self.complete(), default=None)
+        return number
 
     def latest_folder(self) -> str:
         """Where the newest complete version is. There must be one."""
-        return self.folder(self.complete(required=True)[-1])
+        return self.folder(self.latest(required=True))
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:
@@ -57,6 +67,7 @@ class Versions:
         The folder may hold the remains of an attempt that stopped, so write in overwrite mode.
         """
         if number is None:
-            number = max(self.complete(), default=-1) + 1
+            number = 0 if (latest := self.latest()) is None else latest + 1
         yield self.folder(number)
         filesystem.touch(self.spark, f"{self.folder(number)}/{_MARKER}")
+        filesystem.write_note(self.spark, f"{self.root}/{_NOTE}", str(number))

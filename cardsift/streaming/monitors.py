@@ -161,7 +161,8 @@ class PeriodMonitor(Monitor):
         )
 
     def report(self, counts: DataFrame, batch_id: int) -> DataFrame:
-        added = counts.where("is_new").selectExpr("time_period", "1L AS n", f"{LABEL} AS volume")
+        new = counts.where("is_new")
+        added = new.selectExpr("time_period", "1L AS n", f"bigint({LABEL}) AS volume")
         return self._with_previous(added, batch_id).groupBy("time_period").agg(
             F.expr("sum(n) AS n"),
             F.expr("sum(volume) AS volume"),

@@ -112,7 +112,7 @@ class RefreshingScorer(StreamJob):
         return self.spark.read.schema(schema).parquet(f"{self.output}/rows")
 
     def _score(self, batch: DataFrame) -> DataFrame:
-        newest = self._registry.complete(required=True)[-1]
+        newest = self._registry.latest(required=True)
         if newest != self._version:
             self._model = FraudModel.load(self.spark, self._registry.folder(newest))
             self._version = newest

@@ -80,7 +80,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        needed = self._needed(self._versions.complete(required=True)[-1])
+        needed = self._needed(self._versions.latest(required=True))
         rows = self._read(needed)
         return (self._newest(rows) if len(needed) > 1 else rows).drop("_batch")
 

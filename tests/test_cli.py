@@ -3,6 +3,7 @@
 import pytest
 
 from cardsift.cli import main
+from cardsift.models.fraud_model import FraudModel
 from cardsift.plans.catalog import QUERIES
 from cardsift.schemas import FEED
 from cardsift.sources.versions import Versions
@@ -34,16 +35,21 @@ def test_from_csv_exports_to_a_monitored_stream(spark, tmp_path, capsys):
         main([word.replace("@", f"{tmp_path}/") for word in command.split()])
         return capsys.readouterr().out.replace(" ", "")
 
+    assert "cc_num:long" in run("peek @a.csv --show 2")
     assert "a.csv|201|1|0|0|200|" in run("inspect @a.csv")
     assert "200rowsaccepted" in run("ingest @a.csv @table --renumber")
     assert "200rowsaccepted" in run("prepare @table @train")
     assert "50rowsaccepted" in run("prepare @feed @later --training @train")
     run("balance @train @balanced --scaled")
     assert spark.read.parquet(f"{tmp_path}/balanced/rows").count() == 360
-    assert "|0|forest|" in run("train @table @models --families forest")
-    run("refresh @table @feed @models --family logistic")
+    assert "|0|forest|NULL|NULL|9|5|32|" in run("train @table @models --families forest --trees 9")
+    run("refresh @table @feed @models --family logistic --features amt time_period")
+    assert FraudModel.load(spark, f"{tmp_path}/models").features == ("amt", "time_period")
     assert Versions(spark, f"{tmp_path}/models").complete() == [0, 1]
     assert "|tn|fp|fn|tp|" in run("score @feed @models @scored")
+    run("calibrate @scored @mapping @calibrated --learn @scored")
+    calibrated = spark.read.parquet(f"{tmp_path}/calibrated")
+    assert calibrated.selectExpr("sum(probability)").first()[0] == pytest.approx(5)
     assert "|updated|50|" in run("merge @feed @payments --history @table")
     assert "|label_total|" in run("stream monitor @feed @monitor @models")
 

@@ -164,7 +164,7 @@ def test_workflow_from_csv_and_parquet_after_a_stop(spark, tmp_path, monkeypatch
     def count(part):
         return spark.read.parquet(f"{runs.latest_folder()}/{part}").count()
 
-    assert [path.name for path in (tmp_path / "out").iterdir()] == ["v00000000"]
+    assert [path.name for path in (tmp_path / "out").glob("*/")] == ["v00000000"]
     assert summary[:5] == (300, 540, "logistic", 100, 10)
     frauds = [row["amt"] for row in held_out if row["is_fraud"]]
     assert summary.fraud_amount == pytest.approx(sum(frauds))

@@ -6,6 +6,7 @@ import pytest
 
 from cardsift.schemas import TRANSACTIONS, conform
 from cardsift.sources import workspace
+from cardsift.sources import filesystem
 from cardsift.sources.filesystem import first_data_file
 from cardsift.sources.tables import write_table
 from cardsift.sources.versions import Versions
@@ -84,6 +85,19 @@ def test_a_version_counts_only_once_it_is_complete(spark, tmp_path):
     assert versions.complete() == [0, 1]
 
 
+@pytest.mark.parametrize("note", ["0", "2", "7", ""])
+def test_the_newest_version_is_found_whatever_the_note_says(spark, tmp_path, monkeypatch, note):
+    versions = Versions(spark, str(tmp_path))
+    for _ in range(3):
+        with versions.publish():
+            pass
+    filesystem.write_note(spark, f"{tmp_path}/_LATEST", note)
+    if note in ("0", "2"):
+        monkeypatch.delattr(filesystem, "glob")
+
+    assert versions.latest() == 2
+
+
 def test_markers_and_logs_are_not_data_files(spark, tmp_path):
     (tmp_path / "_log").mkdir()
     (tmp_path / "_log" / "0").touch()

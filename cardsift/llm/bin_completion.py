@@ -5,8 +5,9 @@ of sequences that use it. Its size and the cost of finding it depend on the sequ
 the number of pieces.
 """
 
-from bisect import bisect_left, bisect_right, insort
+from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
+from operator import neg
 
 import numpy as np
 
@@ -125,10 +126,13 @@ class _Search:
 
 
 def _completions(counts: np.ndarray) -> Iterator[tuple[Filling, int]]:
-    """Each choice of pieces for a room of ``len(counts) - 1`` with its waste, least waste first."""
+    """Each choice of pieces for a room of ``len(counts) - 1`` with its waste, least waste first.
+
+    Among equals, the one with the longest short piece leads: short pieces fill more gaps later.
+    """
     room = len(counts) - 1
-    lengths = np.flatnonzero(counts).tolist()
-    # Bit s of sums[i] says that pieces of the i shortest lengths can add up to s.
+    lengths = np.flatnonzero(counts)[::-1].tolist()
+    # Bit s of sums[i] says that pieces of the i longest lengths can add up to s.
     sums, fitting = [1], (2 << room) - 1
     for length in lengths:
         reached = sums[-1]
@@ -141,11 +145,11 @@ def _completions(counts: np.ndarray) -> Iterator[tuple[Filling, int]]:
     def adding_up(total: int, usable: int) -> Iterator[Filling]:
         if total == 0:
             yield ()
-        for place in reversed(range(min(usable, bisect_right(lengths, total)))):
+        for place in range(bisect_left(lengths, -total, key=neg), usable):
             length = lengths[place]
-            for copies in range(min(counts[length], total // length), 0, -1):
+            for copies in range(1, min(counts[length], total // length) + 1):
                 if sums[place] >> (rest := total - copies * length) & 1:
-                    yield from (((length, copies), *tail) for tail in adding_up(rest, place))
+                    yield from ((*longer, (length, copies)) for longer in adding_up(rest, place))
 
     for total in range(sums[-1].bit_length() - 1, -1, -1):
         if sums[-1] >> total & 1:

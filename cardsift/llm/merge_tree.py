@@ -6,7 +6,7 @@ pair's bytes. The trees of many strings are reduced together, one level at a tim
 """
 
 import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,13 +14,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
-from cardsift.llm.texts import Texts, offsets_of, positions_in
-from cardsift.llm.vocabulary import TOKEN, Encoded
-
-# The split pattern of byte-level BPE vocabularies. Each match is encoded by itself.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from cardsift.llm.texts import offsets_of, positions_in
+from cardsift.llm.vocabulary import TOKEN, Encoded, split_matches
 
 _LEAF_BYTES = 8
 # Windows take one array step per merge, so those beyond this size are merged alone, with a heap.
@@ -61,19 +57,16 @@ class TreeEncoder:
         self._pairs = pd.Index(list(merges), np.int64)
         self._merged = np.array([*merges.values(), _NO_MERGE])
 
-    def __call__(self, texts: Sequence[str]) -> Encoded:
+    def __call__(self, texts: pa.Array) -> Encoded:
         """The ids of each text. A match that is itself a token is taken whole."""
-        split = regex.compile(SPLIT_PATTERN).findall
-        by_text = pa.array(list(map(split, texts)), pa.list_(pa.large_string()))
-        matches = Texts.of(by_text.values)
+        matches, text_starts = split_matches(texts)
         size, starts, ends = len(matches.data), matches.offsets[:-1], matches.offsets[1:]
-        whole = pc.index_in(by_text.values.view(pa.large_binary()), self._table)
+        whole = pc.index_in(matches.strings().view(pa.large_binary()), self._table)
         whole = whole.fill_null(-1).to_numpy()
         cover = _Cover(matches.data, *(np.repeat(x, ends - starts) for x in (whole, starts)))
         self._reduce(cover, starts[whole < 0], ends[whole < 0])
         firsts = np.flatnonzero(cover.origin == np.arange(size))
-        offsets = np.searchsorted(firsts, matches.offsets[by_text.offsets.to_numpy()])
-        return cover.token[firsts].astype(TOKEN), offsets
+        return cover.token[firsts].astype(TOKEN), np.searchsorted(firsts, text_starts)
 
     def _reduce(self, cover: _Cover, starts: np.ndarray, ends: np.ndarray) -> None:
         """Encode the leaves of each range, then join halves until each range is one node."""

@@ -8,6 +8,7 @@ no room is lost at the borders of partitions.
 import json
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 from math import isqrt
 from pathlib import Path
 
@@ -20,11 +21,15 @@ from tokenizers import Tokenizer
 from cardsift.llm.batches import Columns, explode_texts, with_fields
 from cardsift.llm.bin_completion import Plan, plan_packing
 from cardsift.llm.texts import Texts, binary_array, offsets_of, owners_of
-from cardsift.llm.vocabulary import BATCH_BYTES, TOKEN, ChunkTokenizer, Encoded
+from cardsift.llm.vocabulary import BATCH_BYTES, TOKEN, ChunkTokenizer, Encoded, split_matches
 from cardsift.sources.workspace import materialize
 
 CAPACITY = 1024
 
+# Byte-level vocabularies spell printable bytes as themselves, and the others from U+0100 upwards.
+_PRINTABLE = np.array([chr(value).isprintable() and value != 0x20 for value in range(256)])
+_ALPHABET = np.where(_PRINTABLE, np.arange(256), 0xFF + np.cumsum(~_PRINTABLE)).astype("<u2")
+
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_path: str | Path, end_id: int, capacity: int = CAPACITY
@@ -103,7 +108,11 @@ def assemble(packed: DataFrame) -> DataFrame:
 
 
 class _ByteLevelTokenizer:
-    """A tokenizer's definition, which is loaded in the task that first uses it."""
+    """A tokenizer's definition, which is loaded in the task that first uses it.
+
+    Matches go straight to its BPE model. The library's own splitting would take several times as
+    long, because it tracks where each character came from.
+    """
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
@@ -120,16 +129,20 @@ class _ByteLevelTokenizer:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def __call__(self, chunks: Sequence[str]) -> Encoded:
-        encoded = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(chunks) + 1))
-        return np.array(encoded.ids, TOKEN), offsets
+        return Tokenizer.from_str(self._definition)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def __call__(self, chunks: pa.Array) -> Encoded:
+        matches, chunk_starts = split_matches(chunks)
+        spelt = _ALPHABET[matches.data].tobytes().decode("utf-16-le")
+        edges = matches.offsets.tolist()
+        encoded = map(self._tokenizer.model.tokenize, (spelt[a:b] for a, b in pairwise(edges)))
+        ids = np.array([token.id for tokens in encoded for token in tokens], TOKEN)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_starts)
 
 
 def _rank_by_length(pieces: DataFrame, counts: Sequence[int]) -> DataFrame:

@@ -123,12 +123,16 @@ class Spans:
         """How many spans of each text are chosen, by a mask or by their numbers."""
         return np.bincount(self.owners[chosen], minlength=len(self.counts))
 
-    def distinct(self) -> tuple[pa.Array, np.ndarray]:
-        """The distinct contents, and for each span the number of its own among them."""
+    def distinct(self, first: pa.Array | None = None) -> tuple[pa.Array, np.ndarray]:
+        """The distinct contents, and for each span the number of its own among them.
+
+        Args:
+            first: distinct contents that keep their numbers, whether or not a span has them.
+        """
         edges = np.append(np.column_stack([self.starts, self.ends]).ravel(), len(self.data))
-        spans_and_gaps = binary_array(self.data, edges)
-        encoded = spans_and_gaps.take(np.arange(0, 2 * len(self), 2)).dictionary_encode()
-        return encoded.dictionary, encoded.indices.to_numpy()
+        contents = binary_array(self.data, edges).take(np.arange(0, 2 * len(self), 2))
+        encoded = (pa.concat_arrays([first, contents]) if first else contents).dictionary_encode()
+        return encoded.dictionary, encoded.indices[len(encoded) - len(self) :].to_numpy()
 
     @cached_property
     def hashes(self) -> np.ndarray:

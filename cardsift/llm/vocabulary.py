@@ -1,11 +1,13 @@
 """Tokenizer files, and tokenizing each distinct word of a batch only once."""
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 from cardsift.llm.texts import Spans, Texts, binary_array
 
@@ -14,9 +16,12 @@ TOKEN = np.dtype("<u4")
 # The more text a batch has, the more of its words repeat.
 BATCH_BYTES = 4 << 20
 
-# A task remembers the first so many chunks that it meets, if they have at most so many bytes.
-_MEMO_ENTRIES, _MEMO_KEY_BYTES = 340_000, 32
-_CHUNKS_PER_CALL = 20_000
+# The split pattern of byte-level BPE vocabularies. Each match is encoded by itself.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# A task remembers the ids of the first chunks that it meets, up to so many bytes of them.
+_MEMO_BYTES = 4 << 20
+_CHUNKS_PER_CALL = 30_000
 
 # The ids of several texts in a row, and the offsets at which each text's ids begin.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -47,28 +52,28 @@ def independent_chunks(texts: Texts) -> Spans:
     return texts.spans(edges[:-1], edges[1:])
 
 
+def split_matches(texts: pa.Array) -> tuple[Texts, np.ndarray]:
+    """The matches of the split pattern, which cover every byte, and where each text begins."""
+    split = regex.compile(SPLIT_PATTERN).findall
+    matches = chain.from_iterable(map(split, texts.to_numpy(zero_copy_only=False)))
+    return Texts.of(pa.array(list(matches), pa.large_string())), Texts.of(texts).offsets
+
+
 class ChunkTokenizer:
     """Tokenizes whole texts with a function that only sees the chunks that are new to the task."""
 
-    def __init__(self, encode_chunks: Callable[[Sequence[str]], Encoded]):
+    def __init__(self, encode_chunks: Callable[[pa.Array], Encoded]):
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def __call__(self, texts: Texts) -> Encoded:
         chunks = independent_chunks(texts)
-        contents, codes = chunks.distinct()
-        stored = self._look_up(contents.to_numpy(zero_copy_only=False).tolist())
-        joined = Texts.of(pa.array(stored, pa.large_binary()).take(codes))
+        contents, codes = chunks.distinct(first=self._known)
+        new = contents[len(self._known) :].view(pa.large_string())
+        calls = (new[at : at + _CHUNKS_PER_CALL] for at in range(0, len(new), _CHUNKS_PER_CALL))
+        new_ids = (binary_array(*self._encode_chunks(some)) for some in calls)
+        ids = pa.concat_arrays([self._known_ids, *new_ids])
+        fitting = np.searchsorted(Texts.of(contents).offsets, _MEMO_BYTES, side="right") - 1
+        self._known, self._known_ids = contents[:fitting], ids[:fitting]
+        joined = Texts.of(ids.take(codes))
         return joined.data.view(TOKEN), joined.offsets[chunks.offsets] // TOKEN.itemsize
-
-    def _look_up(self, contents: list[bytes]) -> list[bytes]:
-        stored = list(map(self._known.get, contents))
-        missing = [place for place, ids in enumerate(stored) if ids is None]
-        for first in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[first : first + _CHUNKS_PER_CALL]
-            encoded = binary_array(*self._encode_chunks([contents[at].decode() for at in places]))
-            for place, ids in zip(places, encoded.to_numpy(zero_copy_only=False), strict=True):
-                stored[place] = ids
-                if len(self._known) < _MEMO_ENTRIES and len(contents[place]) <= _MEMO_KEY_BYTES:
-                    self._known[contents[place]] = ids
-        return stored

@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardsift.llm import bpe
-from cardsift.llm.merge_tree import SPLIT_PATTERN, TreeEncoder
-from cardsift.llm.vocabulary import ChunkTokenizer, tokenizer_file
+from cardsift.llm.merge_tree import TreeEncoder
+from cardsift.llm.vocabulary import SPLIT_PATTERN, ChunkTokenizer, tokenizer_file
 from cardsift.sources.tables import small_table
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, batch, documents, prose

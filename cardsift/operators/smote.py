@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.sql_text import quoted
 from cardsift.operators.columns import finite_values, per_column
 from cardsift.operators.neighbors import NEIGHBORS, nearest_neighbors
-from cardsift.operators.profile import class_sizes, describe, imbalance
+from cardsift.operators.profile import class_sizes, describe
 from cardsift.operators.running import running_totals
 from cardsift.schemas import FEATURES, LABEL, ROW_ID
 from cardsift.sources.workspace import checkpoint
@@ -104,8 +104,13 @@ def smote(
 
 def balance_report(balanced: DataFrame, label: str = LABEL) -> DataFrame:
     """Class counts and their ratio at each ``stage``, 'before' and 'after' :func:`smote`."""
-    before, after = imbalance(balanced.where("NOT is_synthetic"), label), imbalance(balanced, label)
-    return before.selectExpr("'before' AS stage", "*").union(after.selectExpr("'after'", "*"))
+    honest, fraud = (f"{quoted(label)} = {value}" for value in (0, 1))
+    stages = ", ".join(
+        f"'{stage}', count_if({honest} AND {counted}), count_if({fraud} AND {counted})"
+        for stage, counted in (("before", "NOT is_synthetic"), ("after", "true"))
+    )
+    counts = balanced.selectExpr(f"stack(2, {stages}) AS (stage, major, minor)")
+    return counts.selectExpr("*", "major DIV nullif(minor, 0) AS ratio")
 
 
 def balanced_profile(

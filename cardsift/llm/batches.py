@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
+from cardsift.functions.sql_text import quoted
 from cardsift.llm.texts import Texts
 
 # Working arrays take some thirty times the bytes of their texts, and should stay near the CPU.
@@ -64,8 +65,10 @@ def per_text(
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, in place of any that have their names."""
-    names = df.select(struct).schema[0].dataType.names
-    return df.withColumns({name: struct[name] for name in names})
+    names = {name.lower() for name in df.select(struct).schema[0].dataType.names}
+    others = (quoted(name) for name in df.columns if name.lower() not in names)
+    # A generator keeps later filters from being pushed below it, where they would repeat the work.
+    return df.select(*others, F.inline(F.array(struct)))
 
 
 def explode_texts(

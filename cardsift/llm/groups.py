@@ -39,4 +39,4 @@ def map_groups(
 
 def identity() -> Column:
     """What makes rows the same document: their ``doc_id``, which may be null, and their text."""
-    return F.struct("doc_id", F.hash("text").alias("variant"))
+    return F.struct("doc_id", F.xxhash64("text").alias("variant"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cardsift.llm import measures
 from cardsift.llm.batches import per_text, with_fields
-from cardsift.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -77,7 +76,7 @@ CURRENT_POLICY = Policy(
 
 
 def write_ledger(docs: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Measure each whole ``text``, store the ledger at ``path`` and return a fresh read of it.
+    """Measure each whole ``text``, store the ledger at a new ``path``, and read it back.
 
     It has one row per input row, also for a null or repeated ``doc_id``: that id, the measurements
     and ``failure_bits``. A null or empty text measures 0 throughout, and so is too short. Other
@@ -85,7 +84,8 @@ def write_ledger(docs: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> D
     """
     measured = per_text(measures.measure, measures.SCHEMA)
     rows = with_fields(docs.select("doc_id", "text"), measured).drop("text")
-    return write_table(evaluate(rows, rules), path)
+    evaluate(rows, rules).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def evaluate(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:

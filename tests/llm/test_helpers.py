@@ -1,17 +1,15 @@
-"""Slices, samples and group totals stay within their bounds."""
+"""Slices, samples and groups stay within their bounds."""
 
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from cardsift.llm.batches import SLICE_ROWS, slices
+from cardsift.llm.batches import SLICE_ROWS, per_text, slices, with_fields
 from cardsift.llm.groups import map_groups
 from cardsift.llm.sampling import bounded_sample
-from cardsift.operators.lanes import with_totals
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
 def test_slices_cover_every_text_once_and_are_bounded():
@@ -36,18 +34,13 @@ def test_a_sample_is_full_bounded_and_the_same_however_the_rows_are_split(spark)
         bounded_sample(rows, "key", 1, by="key")
 
 
-def test_totals_of_a_hot_group_reach_its_rows_in_many_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.shuffle.partitions", 16)
-    rows = session.range(48_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
+def test_filtering_on_a_result_does_not_repeat_the_work(spark):
+    sizes = per_text(lambda texts: {"n": np.diff(texts.offsets)}, "n long")
 
-    counted = with_totals(rows, ["key"], "id", n=F.count("*")).select("n", F.spark_partition_id())
+    kept = with_fields(spark.range(12).selectExpr("id AS N", "id AS text"), sizes).where("n > 1")
 
-    sizes, tasks = (Counter(column.to_pylist()) for column in counted.toArrow().columns)
-    assert sizes == {1: 32_000, 16_000: 16_000}
-    assert max(tasks.values()) < 2 * 3_000
+    assert rows_of(kept) == [(10, 2), (11, 2)]
+    assert plan_of(kept, "simple").count("ArrowEvalPython") == 1
 
 
 def test_groups_that_straddle_batches_arrive_whole(spark):

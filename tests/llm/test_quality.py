@@ -58,7 +58,7 @@ def ledger(spark, tmp_path_factory):
     texts = [prose(80, 1), prose(300_000, 2), None, junk(0), junk(1), f"{prose(12, 3)} " * 3]
     docs = documents(spark, [*texts, texts[0]], [*range(6), None])
     clashing = docs.selectExpr("*", "'x' AS n_words", "7 AS failure_bits", "0 AS kept")
-    return rules.write_ledger(clashing, str(tmp_path_factory.mktemp("ledger")))
+    return rules.write_ledger(clashing, str(tmp_path_factory.mktemp("rules") / "ledger"))
 
 
 def test_each_fault_sets_its_own_bit(ledger):

@@ -127,9 +127,9 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 def _calibrate(spark: SparkSession, args: Namespace) -> None:
     """Turn scores into probabilities and expected losses, by a saved mapping."""
     if args.learn:
-        Calibration.fit(read_table(spark, args.learn, SCORE_LOG)).save(args.mapping)
+        Calibration.fit(read_table(spark, args.learn, SCORE_LOG)).publish(spark, args.mapping)
     scored = read_table(spark, args.scored, SCORE_LOG)
-    write_table(Calibration.load(args.mapping).apply(scored), args.output)
+    write_table(Calibration.load(spark, args.mapping).apply(scored), args.output)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:

@@ -5,10 +5,11 @@ from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.numeric import finite, is_binary
+from cardsift.sources.versions import Versions
 from cardsift.sources.workspace import checkpoint
 
 _IS_SCORE = "score + 0 BETWEEN 0 AND 1"
@@ -57,11 +58,12 @@ class Calibration:
             .drop("_score", "_mapped")
         )
 
-    def save(self, path: str) -> None:
-        """Replace the mapping at ``path``."""
-        self.mapping.write().overwrite().save(path)
+    def publish(self, spark: SparkSession, path: str) -> None:
+        """Save the mapping as the next version at ``path``."""
+        with Versions(spark, path).publish() as folder:
+            self.mapping.write().overwrite().save(f"{folder}/mapping")
 
     @classmethod
-    def load(cls, path: str) -> Self:
-        """Open a mapping that :meth:`save` wrote."""
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open the newest mapping that was published at ``path``."""
+        return cls(PipelineModel.load(f"{Versions(spark, path).latest_folder()}/mapping"))

@@ -200,5 +200,5 @@ FROM {sql.SCORED} WHERE score BETWEEN 0 AND 1 GROUP BY bin"""
 def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score as a fraud probability and an expected loss, by a mapping saved for later use."""
     scored, path = load(spark, data_dir, SCORE_LOG), new_folder(spark, "calibration")
-    Calibration.fit(scored).save(path)
-    return Calibration.load(path).apply(scored.select("row_id", "amt", "label", "score"))
+    Calibration.fit(scored).publish(spark, path)
+    return Calibration.load(spark, path).apply(scored.select("row_id", "amt", "label", "score"))

@@ -35,6 +35,8 @@ class AppendedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
         self._staging = Versions(spark, filesystem.qualified(spark, f"{path}-staging"))
+        # Readers and followers may start before the first batch.
+        filesystem.make_folder(spark, path)
 
     def append(
         self,
@@ -46,7 +48,6 @@ class AppendedFolder:
         if not self._staging.is_complete(batch_id):
             with self._staging.publish(batch_id) as folder:
                 write(rows(), folder)
-        filesystem.make_folder(self.spark, self.path)
         staged = self._staging.folder(batch_id)
         for file in filesystem.glob(self.spark, f"{staged}/{{part-*,*=*/part-*}}"):
             filesystem.move(self.spark, file, self.path + file.removeprefix(staged))

@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 from cardsift.operators.decisions import card_alerts
 from cardsift.operators.history import PAYMENT_KEY, RECENCY, latest_per_key, with_key, without_key
 from cardsift.schemas import FEED, LABEL, REASON, SCORE_LOG
-from cardsift.sources.filesystem import make_folder
 from cardsift.streaming.base import State, StreamJob
 from cardsift.streaming.sinks import AppendedFolder, KeyedTable
 
@@ -42,21 +41,22 @@ class LatestPayments(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.table = KeyedTable(spark, f"{output}/payments", [PAYMENT_KEY], RECENCY)
-        self._quarantine = AppendedFolder(spark, f"{output}/quarantine")
+        self._quarantine = f"{output}/quarantine"
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        make_folder(self.spark, self._quarantine.path)
-        return rows.writeStream.foreachBatch(self._apply_batch)
+        quarantine = AppendedFolder(self.spark, self._quarantine)
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            if not without_key(batch).isEmpty():
+                quarantine.append(batch_id, lambda: without_key(batch))
+            kept = with_key(batch).select(PAYMENT_KEY, "row_id", "sent_at", "cc_num", "amt", LABEL)
+            self.table.upsert(latest_per_key(kept, [PAYMENT_KEY], RECENCY), batch_id)
+
+        return rows.writeStream.foreachBatch(apply)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     def quarantined(self) -> DataFrame:
         """The messages that named no payment."""
-        return self.spark.read.schema(StructType([*FEED, REASON])).parquet(self._quarantine.path)
-
-    def _apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if not without_key(rows).isEmpty():
-            self._quarantine.append(batch_id, lambda: without_key(rows))
-        kept = with_key(rows).select(PAYMENT_KEY, "row_id", "sent_at", "cc_num", "amt", LABEL)
-        self.table.upsert(latest_per_key(kept, [PAYMENT_KEY], RECENCY), batch_id)
+        return self.spark.read.schema(StructType([*FEED, REASON])).parquet(self._quarantine)

@@ -4,6 +4,8 @@ One card may hold a third of all payments, so no step here gathers a card's rows
 summed per second or per day: a window then spans a card's days, or the seconds of one of its days.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ def activity_history(payments: DataFrame) -> DataFrame:
         ``n_before`` and ``mean_before``, the ``seconds_since_last`` payment, and ``n_24h`` and
         ``amount_24h`` for the payments at most 24 hours earlier.
     """
-    second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', newtime)")
+    # Subtraction stays on the wall clock, where timestampdiff would go through the session's zone.
+    second = F.expr("bigint(newtime - TIMESTAMP_NTZ '1970-01-01')")
     rows = materialize(payments.withColumns({"second": second, "lane": lane(ROW_ID)}), "activity")
     moments = (
         rows.dropna(subset=["cc_num", "second"])
@@ -123,10 +126,10 @@ def fraud_episodes(scored: DataFrame, pause_hours: int = 48) -> DataFrame:
         )
     )
     by_day = Window.partitionBy("cc_num").orderBy("day")
-    pause = F.timestamp_diff("MICROSECOND", F.lag("ended_at").over(by_day), "started_at")
+    pause = F.col("started_at") - F.lag("ended_at").over(by_day)
     so_far = Window.partitionBy("cc_num", "episode").orderBy("day")
     return (
-        days.withColumn("resumes", pause > pause_hours * 3_600_000_000)
+        days.withColumn("resumes", pause > F.lit(timedelta(hours=pause_hours)))
         .withColumn("episode", F.count_if("resumes").over(by_day))
         .withColumn("blocked", F.min("alert").over(so_far) <= F.col("started_at"))
         .groupBy("cc_num", "episode")

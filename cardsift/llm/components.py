@@ -1,5 +1,9 @@
 """Connected components of a table of links."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,31 +11,52 @@ from cardsift.operators.lanes import copy_to_lanes, lane, lanes_in_use
 from cardsift.sources.workspace import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with its ``component``: the smallest node that it can reach.
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
+    """Each ``node`` that can reach a smaller one, with the smallest as its ``component``.
 
     ``links`` has the same two columns, where ``component`` is any node known to be connected. It is
     read twice, so it should be a stored table.
 
-    A round moves each link to the smallest neighbours of its ends, which halves the depth of every
-    tree and hooks trees onto each other. Rounds are stored in the shared folder. The links of a
-    popular node are combined before each shuffle and are joined lane by lane.
+    Each task first contracts its bounded share of the links. Then, until only stars are left, every
+    link moves to the smallest neighbours of its ends, which halves the depth of each tree and hooks
+    trees onto each other. Each step is stored in the shared folder.
     """
-    ends = ("node", "component")
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = edges.where("node != parent")
-    while True:
+    shares = links.select("node", "component").repartition(links.count() // links_per_task + 1)
+    edges = materialize(shares.mapInArrow(_contract, "node long, parent long"), "links")
+    while not _are_stars(edges):
         edges = materialize(_shorten(edges), "links")
-        if edges.where("moved").isEmpty():
-            break
-    roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
-    return edges.select("node", "parent").union(roots).withColumnRenamed("parent", "component")
+    return edges.withColumnRenamed("parent", "component")
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace some links with one from each node to the smallest that they let it reach."""
+    pairs = [np.column_stack(batch.columns) for batch in batches]
+    if not pairs:
+        return
+    nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
+    root = np.arange(len(nodes))
+    while len(ends := root[ends][root[ends[:, 0]] != root[ends[:, 1]]]):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root[root] != root).any():
+            root = root[root]
+    moved = nodes[root] != nodes
+    yield pa.record_batch({"node": nodes[moved], "parent": nodes[root][moved]})
+
+
+def _both_ends(edges: DataFrame) -> DataFrame:
+    return edges.withColumn("end", F.explode(F.array("node", "parent")))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node that has a parent has any other edge."""
+    is_inner = F.expr("count(*) > 1 AND any(end = node) AS is_inner")
+    return not _both_ends(edges).groupBy("end").agg(is_inner).where("is_inner").count()
 
 
 def _shorten(edges: DataFrame) -> DataFrame:
-    # Each edge asks both of its ends for their smallest neighbour, itself included.
-    asked = edges.select("node", "parent", F.explode(F.array("node", "parent")).alias("end"))
-    asked = asked.withColumn("lane", lane("node", "parent"))
+    # Each edge asks both of its ends for their smallest neighbour, itself included. A popular node
+    # answers lane by lane.
+    asked = _both_ends(edges).withColumn("lane", lane("node", "parent"))
     smallest = asked.groupBy("end").agg(F.min("parent").alias("smallest"), lanes_in_use())
     answers = (
         asked.join(copy_to_lanes(smallest), ["end", "lane"])
@@ -42,11 +67,6 @@ def _shorten(edges: DataFrame) -> DataFrame:
         )
     )
     # A node keeps its edge to its smallest neighbour; its other edges pass to that neighbour.
-    source = F.expr("IF(parent = of_node, node, of_node)")
-    moved = answers.select(
-        F.greatest(source, "of_parent").alias("node"),
-        F.least(source, "of_parent").alias("parent"),
-        F.expr("parent != of_node OR parent != of_parent").alias("moved"),
-    )
-    distinct = moved.where("node != parent").groupBy("node", "parent")
-    return distinct.agg(F.max("moved").alias("moved"))
+    ends = F.expr("IF(parent = of_node, node, of_node)"), "of_parent"
+    moved = answers.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    return moved.where("node != parent").distinct()

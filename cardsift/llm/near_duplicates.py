@@ -6,8 +6,8 @@
    Only those are merged, so a node with fewer than T shared values drops out here.
 4. Skip: the longer lists, where stock phrases end up, are never walked. A pair's collisions in them
    are counted from the signatures, and only in the first list that the pair shares.
-5. Pairs with T collisions are confirmed on their full sets. Tasks return a spanning forest, never
-   the pairs, and its connected components are the groups.
+5. Pairs with T collisions are confirmed on their full sets of 64-bit shingle hashes. Tasks return a
+   spanning forest, never the pairs, and its connected components are the groups.
 
 A list that is too long for one task is cut into blocks. These are searched each by itself, then
 against the list's best-linked nodes, and last against each other, skipping nodes that are connected
@@ -74,33 +74,32 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_weight: int) -> Data
     sketches = _sketches(texts, similarity)
     candidates = _candidates(sketches, similarity)
     sets = _full_sets(texts, candidates, similarity)
-    components = _connect(_prefix_postings(candidates), sets, similarity, block_weight)
-    return _label_rows(sketches, candidates, components)
+    components = _connect(candidates, sets, similarity, block_weight)
+    return _label_rows(sketches, components)
 
 
 def _connect(
-    postings: DataFrame, sets: DataFrame, similarity: Similarity, block_weight: int
+    candidates: DataFrame, sets: DataFrame, similarity: Similarity, block_weight: int
 ) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link."""
-    alone = postings.withColumn("component", F.col("node"))
+    """The ``component`` of each ``node`` that isn't the smallest of its group."""
+    alone = _prefix_postings(candidates).withColumn("component", F.col("node"))
     links = _links(tiling.blocks(alone, block_weight), sets, similarity)
     components = connected_components(links)
-    crowded = postings.where(F.col("list_weight") > block_weight)
-    if crowded.isEmpty():
+    in_crowds = candidates.where(F.array_max("prefix.list_weight") > block_weight)
+    if not in_crowds.count():
         return components
+    crowded = _prefix_postings(in_crowds).where(F.col("list_weight") > block_weight)
+    crowded = materialize(crowded, "postings")
 
-    def placed(rows: DataFrame) -> DataFrame:
-        joined = rows.join(components, "node", "left")
-        return joined.withColumn("component", F.coalesce("component", "node"))
-
-    def extended(tiles: DataFrame) -> DataFrame:
+    def extended(known: DataFrame, tiles: DataFrame) -> DataFrame:
         more = _links(tiles, sets, similarity).drop("degree")
-        return components if more.isEmpty() else connected_components(components.union(more))
+        return connected_components(known.union(more)) if more.count() else known
 
     degrees = links.groupBy("node").agg(F.sum("degree").alias("degree"))
-    components = extended(tiling.blocks_with_hubs(placed(crowded), degrees, block_weight))
-    remaining = materialize(placed(_linkable(crowded, sets, similarity)), "postings")
-    return extended(tiling.block_pairs(remaining, block_weight))
+    with_hubs = tiling.blocks_with_hubs(_with_component(crowded, components), degrees, block_weight)
+    components = extended(components, with_hubs)
+    left = _with_component(_linkable(crowded, sets, similarity), components)
+    return extended(components, tiling.block_pairs(materialize(left, "postings"), block_weight))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -172,16 +171,12 @@ def _linkable(postings: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     A node is weak if it couldn't link even with a set of its own size that had all its sharable
     shingles. It would need a smaller partner, which can't be weak too.
     """
+    their_sets = sets.join(postings.select("node").distinct(), "node")
     own_shingles = (
-        explode_texts(
-            sets.join(postings.select("node").distinct(), "node"),
-            lambda batch: (owners_of(batch.offsets // 8), {"shingle": batch.data.view(np.int64)}),
-            "shingle long",
-            source="shingles",
-        )
+        explode_texts(their_sets, _holders, "shingle long, holders long", source="shingles")
         .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.max("node").alias("last"))
-        .where("node = last")
+        .agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
+        .where("holders = 1")
         .groupBy("node")
         .agg(F.count("*").alias("own"))
     )
@@ -196,6 +191,14 @@ def _linkable(postings: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     )
 
 
+def _holders(sets: Texts) -> tuple[np.ndarray, Columns]:
+    """Each shingle of some stored sets once, with the first set that has it and how many do."""
+    shingles, first, holders = np.unique(
+        sets.data.view(np.int64), return_index=True, return_counts=True
+    )
+    return owners_of(sets.offsets // 8)[first], {"shingle": shingles, "holders": holders}
+
+
 def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Count collisions in each tile, fetch the sets of the rows that match, and confirm."""
     fields = arrow_schema(_LINKS)
@@ -210,18 +213,20 @@ def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     return materialize(map_groups(matching.join(sets, "node"), "tile", confirm, _LINKS), "links")
 
 
-def _label_rows(sketches: DataFrame, candidates: DataFrame, components: DataFrame) -> DataFrame:
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = rows.join(components, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def _label_rows(sketches: DataFrame, components: DataFrame) -> DataFrame:
     """Name each group by its smallest ``doc_id``, and pass that on to all rows with each set."""
     rows = sketches.select(
         "document", "document.doc_id", "n_shingles", "digest", "node", lane("node").alias("lane")
     )
-    linked = candidates.join(components, "node").select("digest", "component")
-    distinct_sets = (
-        rows.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.min("node").alias("node"), lanes_in_use())
-        .join(linked, "digest", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    nodes = rows.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.min("node").alias("node"), lanes_in_use()
     )
+    distinct_sets = _with_component(nodes, components)
     named = with_totals(
         materialize(distinct_sets, "groups"), ["component"], "node", group_id=F.min("first_id")
     )

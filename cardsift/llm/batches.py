@@ -27,6 +27,9 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, Te
     firsts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit, prepend=-1))
     for first, end in pairwise([*firsts.tolist(), len(column)]):
         yield first, Texts.of(column[first:end])
+    # Python workers outlive their tasks, and would each keep the most that they ever needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardsift.llm.batches import record_batch, slices, valid_text
+from cardsift.llm.batches import record_batch, slices, valid_text, with_fields
 from cardsift.llm.groups import identity
 from cardsift.llm.texts import STEP, Spans, Texts, mix, owners_of
 
@@ -48,16 +48,13 @@ def remove_repeats(docs: DataFrame, min_sentences: int = 3, min_words: int = 25)
     joined = rows.join(by_document, "document", "left")
     # Only texts with something to cut are sent to Python.
     edited = _cut_out(F.when(F.col("ranges").isNotNull(), valid_text("row.text")), F.col("ranges"))
-    text = F.coalesce("edited.text", "row.text")
-    changes = {
-        "text": text,
-        "removed": F.col("edited.removed"),
-        "n_chars_removed": F.col("edited.n_chars"),
-    }
-    row = F.col("row")
-    for name, value in changes.items():
-        row = row.withField(name, value)
-    return joined.withColumn("edited", edited).select(row.alias("row")).select("row.*")
+    row = (
+        F.col("row")
+        .withField("text", F.coalesce("text", "row.text"))
+        .withField("removed", F.col("removed"))
+        .withField("n_chars_removed", F.col("n_chars"))
+    )
+    return with_fields(joined, edited).select(row.alias("row")).select("row.*")
 
 
 def repeated_ranges(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:

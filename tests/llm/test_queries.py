@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from cardsift.llm import queries, stages
 from cardsift.llm.tables import load
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, duck, labelled_corpus, prose, write_corpus
 
 PER_DOCUMENT = [
@@ -144,6 +144,7 @@ def test_stages_pass_on_columns_that_are_named_like_their_own(spark, folder, sta
 
     result = stage(spark, docs, folder)
 
+    assert plan_of(result, "simple").count("ArrowEvalPython") <= 1
     rows = result.collect()
     assert result.dtypes == docs.dtypes
     assert {row[5:] for row in rows} == {("mine",) * len(names)}

@@ -47,6 +47,9 @@ _FURNITURE_NAMES = frozenset(
 )
 _CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
 _STATE_NAME = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
+_UNFINISHED = re.compile(r"<!--.*|<[a-zA-Z/!?][^>]*", re.DOTALL)
+# Python refuses to read a character number with thousands of digits.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -122,8 +125,11 @@ class _BlockParser(HTMLParser):
         self._link_chars = 0
 
     def read(self, html: str) -> Page:
-        self.feed(html)
-        self.close()
+        self.feed(_ENDLESS_NUMBER.sub("\ufffd", html))
+        # Like a browser, skip a tag or comment that never ends. The base class would try again
+        # from each "<" in it, which takes quadratic time.
+        if not _UNFINISHED.fullmatch(self.rawdata):
+            self.close()
         self._close_from(1)
         self._end_block()
         self._open[0].end = len(self.blocks)

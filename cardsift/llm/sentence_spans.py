@@ -5,6 +5,7 @@ over the whole corpus, and the sentences under any occurrence but the first are
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from cardsift.llm.batches import record_batch, slices, valid_text, with_fields
 from cardsift.llm.groups import identity
 from cardsift.llm.texts import STEP, Spans, Texts, mix, owners_of
 
-# Long sentences are divided where no other end lies within so many words on either side.
-_CLAUSE_REACH = 4
+# A sentence with more words than this counts as several.
+MAX_SENTENCE_WORDS = 12
 # Repeats within so much text are settled before the shuffle.
 _SLICE_BYTES = 4 << 20
 _SPAN = "span long, start int, end int, seen_before boolean"
@@ -33,6 +34,9 @@ def remove_repeats(docs: DataFrame, min_sentences: int = 3, min_words: int = 25)
     shorter than one span stays whole, and one that only repeats others becomes empty. Rows with the
     same id and text are one document, and each gets its result.
 
+    With the defaults, no verbatim repeat of 49 words or more is missed, even in the middle of a
+    sentence, and at most 12 words at either end of it are left.
+
     Every row and column is kept. ``removed`` lists the byte ranges that were cut, and
     ``n_chars_removed`` counts their characters; columns of those names are replaced.
 
@@ -58,11 +62,11 @@ def remove_repeats(docs: DataFrame, min_sentences: int = 3, min_words: int = 25)
 
 
 def repeated_ranges(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
-    """The ``document``, ``start`` and ``end`` of each span that isn't the first of its kind.
+    """Ranges (``document``, ``start``, ``end``) that cover each span but the first of its kind.
 
     Each task first matches the spans of a few megabytes among themselves. Those that lose there
-    need not meet the others and are spread by document, so a passage that every document has
-    brings only one row per such slice to the task that holds its hash.
+    need not meet the others: they are merged and spread by document. So a passage that every
+    document has brings only one row per such slice to the task that holds its hash.
     """
     rows = docs.select(identity().alias("document"), valid_text().alias("text"))
     rows = rows.select("document.*", "text")
@@ -72,9 +76,7 @@ def repeated_ranges(docs: DataFrame, min_sentences: int, min_words: int) -> Data
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_in_corpus_order, batches):
             for first, texts in slices(batch["text"], _SLICE_BYTES):
-                owners, spans = sliding_spans(texts, min_sentences, min_words)
-                spans["seen_before"] = np.ones(len(owners), bool)
-                spans["seen_before"][np.unique(spans["span"], return_index=True)[1]] = False
+                owners, spans = _settle(texts, *sliding_spans(texts, min_sentences, min_words))
                 keys = {name: batch[name].take(owners + first) for name in ("doc_id", "variant")}
                 yield record_batch({**keys, **spans}, fields)
 
@@ -92,21 +94,19 @@ def sentence_offsets(texts: Texts, words: Spans) -> np.ndarray:
     """The number of each sentence's first word, followed by the number of all words.
 
     A sentence ends with a line, or with ``.``, ``!`` or ``?``, which a closing quote or bracket
-    may follow. A long one also ends after each word whose hash is the lowest around it. That
-    depends on nearby words only, so a passage is divided alike wherever it was pasted, even into
-    the middle of a sentence.
+    may follow. Wherever 12 words in a row have no such end, the one with the lowest hash is an end
+    too (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Wherever a passage was pasted, it is
+    therefore divided alike from the end chosen among its first 12 words to that among its last 12.
     """
     data, count = texts.data, len(words)
     closed = np.isin(data[words.ends - 1], list(b"\"')]")) & (words.ends - words.starts > 1)
     is_last = np.append(np.isin(data[words.ends - 1 - closed], list(b".!?")), False)
     is_last[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))) - 1] = True
     is_last[words.offsets - 1] = True
-    height = np.pad(np.where(is_last[:count], np.uint64(0), words.hashes), _CLAUSE_REACH)
-    own, lowest = height[_CLAUSE_REACH:][:count], np.ones(count, bool)
-    for distance in range(1, _CLAUSE_REACH + 1):
-        lowest &= own <= height[_CLAUSE_REACH - distance :][:count]
-        lowest &= own < height[_CLAUSE_REACH + distance :][:count]
-    return np.append(0, np.flatnonzero(is_last[:count] | lowest) + 1)
+    height = np.where(is_last[:count], np.uint64(0), words.hashes)
+    window_lows = _over_windows(np.minimum, np.pad(height, MAX_SENTENCE_WORDS - 1))
+    lowest_of_some_window = height == _over_windows(np.maximum, window_lows)
+    return np.append(0, np.flatnonzero(lowest_of_some_window) + 1)
 
 
 def sliding_spans(
@@ -139,6 +139,35 @@ def sliding_spans(
     }
 
 
+def _over_windows(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """Combine each run of as many values as a sentence can have words."""
+    count = len(values) - MAX_SENTENCE_WORDS + 1
+    return reduce(combine, (values[shift:][:count] for shift in range(MAX_SENTENCE_WORDS)))
+
+
+def _settle(
+    texts: Texts, owners: np.ndarray, spans: dict[str, np.ndarray]
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The first span of each kind, and as ``seen_before`` the stretches that the others cover."""
+    seen_before = np.ones(len(owners), bool)
+    seen_before[np.unique(spans["span"], return_index=True)[1]] = False
+    later = np.flatnonzero(seen_before)
+    # The texts are laid out one byte apart, so that no stretch runs from one into the next.
+    shift = texts.offsets[owners[later]] + owners[later]
+    opens, ends = _stretches(spans["start"][later] + shift, spans["end"][later] + shift)
+    kept, end = ~seen_before, spans["end"].copy()
+    kept[later[opens]], end[later[opens]] = True, ends - shift[opens]
+    columns = {**spans, "end": end, "seen_before": seen_before}
+    return owners[kept], {name: values[kept] for name, values in columns.items()}
+
+
+def _stretches(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge ascending ranges that touch: which range opens each stretch, and where that ends."""
+    reached = np.append(-1, np.maximum.accumulate(ends))
+    opens = np.flatnonzero(starts > reached[:-1])
+    return opens, reached[np.append(opens, len(starts))[1:]]
+
+
 def _shortest_runs(
     offsets: np.ndarray, min_sentences: int, min_words: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -182,8 +211,7 @@ def _cut_out(text: Column, ranges: Column) -> Column:
 
 
 def _without(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[str, list, int]:
-    apart = starts[1:] > ends[:-1]
-    starts, ends = starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist()
-    data = text.encode()
+    opens, ends = _stretches(starts, ends)
+    data, starts, ends = text.encode(), starts[opens].tolist(), ends.tolist()
     left = b"".join(data[end:start] for end, start in zip([0, *ends], [*starts, None])).decode()
     return left, list(zip(starts, ends)), len(text) - len(left)

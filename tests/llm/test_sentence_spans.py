@@ -4,7 +4,15 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from cardsift.llm.sentence_spans import remove_repeats, repeated_ranges, sentence_offsets
+import numpy as np
+import pytest
+
+from cardsift.llm.sentence_spans import (
+    remove_repeats,
+    repeated_ranges,
+    sentence_offsets,
+    sliding_spans,
+)
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, batch, documents, prose, words
 
@@ -74,6 +82,20 @@ def test_passages_pasted_into_the_middle_of_sentences_are_found(spark):
         assert text.startswith(before) and text.endswith(after) and len(text.split()) <= 140 - 25
 
 
+@pytest.mark.parametrize("vocabulary", [1, 3, 20, 5_000])
+def test_every_passage_of_49_words_shares_a_span_wherever_it_is_pasted(vocabulary):
+    draw, pool = random.Random(vocabulary), prose(vocabulary + 1, 8).split()[:-1]
+
+    def pasted(passage):
+        before, after = (prose(draw.randint(1, 30), draw.getrandbits(32))[:-1] for _ in range(2))
+        return draw.choice(" \n").join([before, passage, after])
+
+    for _ in range(1_000):
+        passage = " ".join(draw.choices(pool, k=49))
+        owners, spans = sliding_spans(batch([pasted(passage), pasted(passage)]), 3, 25)
+        assert np.isin(spans["span"][owners == 1], spans["span"][owners == 0]).any(), passage
+
+
 def test_whole_copies_leave_no_scraps(spark):
     texts = [prose(40 + n, n) for n in range(100)]
 
@@ -102,6 +124,13 @@ def test_a_very_long_text_that_repeats_itself(spark):
     assert cleaned(documents(spark, [f"{half} {half}"])) == [f"{half} "]
 
 
+def test_one_word_said_over_and_over_is_a_single_cut(spark):
+    docs = documents(spark, ["again " * 50_000])
+
+    assert repeated_ranges(docs, 3, 25).count() == 1
+    assert cleaned(docs) == ["again "]
+
+
 def test_a_passage_that_every_document_has_crowds_no_task(spark, many_partitions):
     docs = spark.range(0, 20_000, 1, 4).selectExpr("id AS doc_id", "'a b. c d. e f.' AS text")
 

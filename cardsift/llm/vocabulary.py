@@ -7,9 +7,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from cardsift.llm.texts import Spans, Texts, binary_array
+from cardsift.llm.texts import Spans, Texts, binary_array, offsets_of
 
 # Token ids as they are stored: unsigned, 32 bits, little-endian.
 TOKEN = np.dtype("<u4")
@@ -54,9 +55,27 @@ def independent_chunks(texts: Texts) -> Spans:
 
 def split_matches(texts: pa.Array) -> tuple[Texts, np.ndarray]:
     """The matches of the split pattern, which cover every byte, and where each text begins."""
-    split = regex.compile(SPLIT_PATTERN).findall
-    matches = chain.from_iterable(map(split, texts.to_numpy(zero_copy_only=False)))
-    return Texts.of(pa.array(list(matches), pa.large_string())), Texts.of(texts).offsets
+    whole, split = Texts.of(texts), regex.compile(SPLIT_PATTERN).findall
+    characters = Texts(whole.data, np.flatnonzero(np.append(whole.data & 0xC0 != 0x80, True)))
+    plain = Texts(_stand_ins(characters), np.searchsorted(characters.offsets, whole.offsets))
+    matches = chain.from_iterable(map(split, plain.strings().to_numpy(zero_copy_only=False)))
+    edges = offsets_of(np.fromiter(map(len, matches), np.int64))
+    return Texts(whole.data, characters.offsets[edges]), whole.offsets
+
+
+def _stand_ins(characters: Texts) -> np.ndarray:
+    """For each character, one from ASCII that the split pattern treats alike.
+
+    Arrow says what is a letter or a number. The regex package follows a later Unicode version than
+    the tokenizer libraries, and would split differently around the characters added since.
+    """
+    plain = characters.data[characters.offsets[:-1]]
+    wide = np.flatnonzero(plain >= 0x80)
+    others = characters.strings().take(wide)
+    kinds = {"x": pc.utf8_is_alpha, "0": pc.utf8_is_numeric, "\t": pc.utf8_is_space}
+    found = [is_kind(others).to_numpy(zero_copy_only=False) for is_kind in kinds.values()]
+    plain[wide] = np.select(found, list(map(ord, kinds)), ord("#"))
+    return plain
 
 
 class ChunkTokenizer:

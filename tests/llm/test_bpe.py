@@ -1,16 +1,18 @@
 """The tree encoder gives the ids that tiktoken gives, and decoding gives the bytes back."""
 
 import random
+import sys
 from itertools import pairwise, product
 
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cardsift.llm import bpe
 from cardsift.llm.merge_tree import TreeEncoder
-from cardsift.llm.vocabulary import SPLIT_PATTERN, ChunkTokenizer, tokenizer_file
+from cardsift.llm.vocabulary import SPLIT_PATTERN, ChunkTokenizer, split_matches, tokenizer_file
 from cardsift.sources.tables import small_table
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, batch, documents, prose
@@ -58,6 +60,19 @@ def test_every_character_of_the_common_scripts(compare):
     compare([f"a{chr(code)} {chr(code)}1 {chr(code)} " for code in range(0x800)])
 
 
+def test_characters_of_every_plane_are_split_as_both_libraries_split_them(compare):
+    # A contraction stays whole after a letter or a number, but not after any other character.
+    codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 97)]
+    texts = [f"a{chr(code)}'s 1{chr(code)}" for code in codes]
+
+    matches, _ = split_matches(batch(texts).strings())
+
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    expected = [text[start:end] for text in texts for _, (start, end) in split(text)]
+    assert matches.strings().to_pylist() == expected
+    compare(texts)
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_vocabularies_whose_ranks_are_in_no_sensible_order(seed):
     draw = random.Random(seed)

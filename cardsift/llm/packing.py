@@ -16,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType
 from tokenizers import Tokenizer
 
+from cardsift.functions.sql_text import quoted
 from cardsift.llm.batches import Columns, explode_texts, with_fields
 from cardsift.llm.bin_completion import Plan, plan_packing
 from cardsift.llm.texts import Texts, binary_array, offsets_of, owners_of
@@ -69,7 +71,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, max_fillings: int = 5000)
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both run from 0 without gaps.
 
     Pieces are shuffled once, with whatever other columns they have. Those of equal length are told
-    apart by ``doc_id`` and ``piece``, so the result doesn't depend on how the input is split.
+    apart by ``doc_id``, ``piece`` and then their content, so the result depends neither on how the
+    input is split nor on the order in which a retried task gets its rows.
 
     Args:
         max_fillings: how long bin completion may try to improve on best fit. Every piece is placed
@@ -160,7 +163,10 @@ def _rank_by_length(pieces: DataFrame, counts: Sequence[int]) -> DataFrame:
         .count()
         .select("length", "_lane", (so_far - F.col("count")).alias("_before"))
     )
-    in_lane = F.row_number().over(Window.partitionBy("length", "_lane").orderBy("doc_id", "piece"))
+    sortable = BinaryType | NumericType | StringType
+    content = (field.name for field in pieces.schema if isinstance(field.dataType, sortable))
+    order = map(quoted, dict.fromkeys(["doc_id", "piece", *content]))
+    in_lane = F.row_number().over(Window.partitionBy("length", "_lane").orderBy(*order))
     return dealt.join(shifts, ["length", "_lane"]).select(
         pieces["*"], (F.col("_before") + in_lane - 1).alias("_rank")
     )

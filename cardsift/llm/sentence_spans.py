@@ -69,19 +69,22 @@ def repeated_ranges(docs: DataFrame, min_sentences: int, min_words: int) -> Data
     document has brings only one row per such slice to the task that holds its hash.
     """
     rows = docs.select(identity().alias("document"), valid_text().alias("text"))
-    rows = rows.select("document.*", "text")
+    corpus_order = F.asc_nulls_last("doc_id"), "variant"
+    # Which spans lose within a slice decides where they are sent, so a retried task must cut the
+    # same slices, in whatever order its rows arrive.
+    rows = rows.select("document.*", "text").sortWithinPartitions(*corpus_order)
     schema = StructType(rows.schema.fields[:2] + StructType.fromDDL(_SPAN).fields)
     fields = to_arrow_schema(schema)
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(_in_corpus_order, batches):
+        for batch in map(_each_document_once, batches):
             for first, texts in slices(batch["text"], _SLICE_BYTES):
                 owners, spans = _settle(texts, *sliding_spans(texts, min_sentences, min_words))
                 keys = {name: batch[name].take(owners + first) for name in ("doc_id", "variant")}
                 yield record_batch({**keys, **spans}, fields)
 
     salt = F.when(F.col("seen_before"), F.hash("doc_id", "variant"))
-    alike = Window.partitionBy("span", salt).orderBy(F.asc_nulls_last("doc_id"), "variant", "start")
+    alike = Window.partitionBy("span", salt).orderBy(*corpus_order, "start")
     return (
         rows.mapInArrow(hash_spans, schema)
         .withColumn("turn", F.rank().over(alike))
@@ -184,12 +187,11 @@ def _shortest_runs(
     return runs >> 32, runs & 0xFFFFFFFF
 
 
-def _in_corpus_order(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each document of a batch once, earlier ones first."""
+def _each_document_once(batch: pa.RecordBatch) -> pa.RecordBatch:
     keys = ["doc_id", "variant"]
     numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
     documents = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-    return batch.take(documents.sort_by([(key, "ascending") for key in keys])["row_min"].to_numpy())
+    return batch.take(np.sort(documents["row_min"].to_numpy()))
 
 
 def _cut_out(text: Column, ranges: Column) -> Column:

@@ -118,6 +118,16 @@ def test_a_hot_length_repeated_rows_and_null_ids_are_placed_however_they_are_spl
     assert rows_of(resplit.select("sequence_id", "offset", *pieces.columns)) == packed
 
 
+def test_pieces_that_share_an_id_keep_their_places_in_any_order_of_arrival(spark):
+    rows = [(None, 0, 4, bytes([n])) for n in range(20)]
+
+    forward, backward = (
+        pack(small_table(spark, order, f"{PIECES}, ids binary"), 10) for order in (rows, rows[::-1])
+    )
+
+    assert rows_of(forward) == rows_of(backward)
+
+
 @pytest.mark.parametrize("length", [0, 11, None])
 def test_a_piece_that_fits_nowhere_is_an_error(spark, length):
     with pytest.raises(ValueError, match="between 1 and 10"):

@@ -131,6 +131,16 @@ def test_one_word_said_over_and_over_is_a_single_cut(spark):
     assert cleaned(docs) == ["again "]
 
 
+def test_a_retried_task_that_gets_its_rows_in_another_order_gives_the_same_ranges(spark):
+    rows = spark.range(0, 25_000, 1, 1)
+    docs = rows.selectExpr("id AS doc_id", "repeat(concat(id % 7000, ' b. '), 5) AS text")
+
+    first, retried = (repeated_ranges(docs.sortWithinPartitions(by), 3, 6) for by in docs.columns)
+
+    columns = ["document.doc_id", "start", "end"]
+    assert rows_of(first.select(columns)) == rows_of(retried.select(columns))
+
+
 def test_a_passage_that_every_document_has_crowds_no_task(spark, many_partitions):
     docs = spark.range(0, 20_000, 1, 4).selectExpr("id AS doc_id", "'a b. c d. e f.' AS text")
 

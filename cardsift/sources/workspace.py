@@ -4,7 +4,9 @@ Whatever a job needs twice is stored under ``spark.checkpoint.dir``, where every
 it. Losing an executor therefore costs a few tasks, never the job.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -16,7 +18,7 @@ SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    A local session without one gets a temporary folder.
+    A local session without one gets a temporary folder, which lasts until Python exits.
 
     Raises:
         RuntimeError: on a cluster that names none.
@@ -28,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="cardsift-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,12 +1,12 @@
 """Tables, versions and the shared folder."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
 from cardsift.schemas import TRANSACTIONS, conform
-from cardsift.sources import workspace
-from cardsift.sources import filesystem
+from cardsift.sources import filesystem, workspace
 from cardsift.sources.filesystem import first_data_file
 from cardsift.sources.tables import write_table
 from cardsift.sources.versions import Versions
@@ -43,6 +43,20 @@ def test_a_local_session_without_a_folder_gets_one(tmp_path, monkeypatch):
     assert [workspace.shared_folder(session)] == chosen == [str(next(tmp_path.iterdir()))]
 
 
+def test_only_a_folder_that_was_made_for_the_session_is_removed_at_exit(tmp_path, monkeypatch):
+    named, at_exit = tmp_path / "named", ExitStack()
+    named.mkdir()
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    monkeypatch.setattr("atexit.register", at_exit.callback)
+
+    with at_exit:
+        for setting in (None, str(named)):
+            workspace.shared_folder(stand_in_session("local[4]", setting)[0])
+        assert len(list(tmp_path.iterdir())) == 2
+
+    assert list(tmp_path.iterdir()) == [named]
+
+
 @pytest.mark.parametrize(
     ("partitions", "spread", "files"), [(9, False, 4), (2, False, 2), (2, True, 4)]
 )

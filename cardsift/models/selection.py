@@ -6,12 +6,12 @@ draws folds that depend on the partitioning, and runs its folds one after anothe
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
-from itertools import batched, product
+from itertools import batched, chain, product
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Transformer
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +25,9 @@ from cardsift.models.examples import (
     tasks_for,
     training_examples,
 )
+from cardsift.models.memory import FitMemory
 from cardsift.operators.profile import class_sizes
+from cardsift.operators.ranking import roc_areas
 from cardsift.operators.smote import SEED, smote
 from cardsift.schemas import FEATURE_TABLE, LABEL, MODEL_FEATURES
 from cardsift.sources.tables import small_table
@@ -85,6 +87,16 @@ def assign_folds(
     )
 
 
+def _areas(models: Sequence[Transformer], examples: DataFrame, count: int) -> list[float | None]:
+    """Each model's exact ROC area on ``count`` examples, which all score in the same pass."""
+    scored, names = examples.select("features", "label"), []
+    for model in models:
+        names.append(f"margin_{len(names)}")
+        margin = vector_to_array(F.col("rawPrediction"))[1].alias(names[-1])
+        scored = model.transform(scored).select(*scored.columns, margin)
+    return roc_areas(scored, names, count)
+
+
 @dataclass(frozen=True)
 class Search:
     """How candidates are compared. Its methods take the real, unbalanced feature rows.
@@ -181,19 +193,28 @@ class Search:
         splits = in_parallel(
             spark, lambda fold: self._split(folded, counts, fold), folds, self.parallel_fits
         )
+        numbers, memory = range(len(self.candidates)), FitMemory()
 
-        def fit_and_measure(trial: tuple[int, int]) -> _FoldScore:
+        def fit(trial: tuple[int, int]) -> Transformer:
             number, fold = trial
-            candidate, (fit, valid, *sizes) = self.candidates[number], splits[fold]
-            model = candidate.estimator(self.seed).fit(fit)
-            area = BinaryClassificationEvaluator(numBins=0).evaluate
-            on_fit = area(model.transform(fit)) if self.measure_fit else None
-            on_valid = area(model.transform(valid))
-            return _FoldScore(number, fold, candidate.family, *sizes, on_valid, on_fit)
+            split = splits[fold]
+            return memory.fit(self.candidates[number], split.fit, split.n_fit, self.seed)
 
         # The trees stand last and take longest, so they start first.
-        trials = product(reversed(range(len(self.candidates))), folds)
-        return sorted(in_parallel(spark, fit_and_measure, trials, self.parallel_fits))
+        trials = list(product(reversed(numbers), folds))
+        models = dict(zip(trials, in_parallel(spark, fit, trials, self.parallel_fits)))
+
+        def measure(fold: int) -> list[_FoldScore]:
+            own = [models[number, fold] for number in numbers]
+            learnt, valid, n_fit, n_valid, frauds = splits[fold]
+            on_valid = _areas(own, valid, n_valid)
+            on_fit = _areas(own, learnt, n_fit) if self.measure_fit else [None] * len(own)
+            return [
+                _FoldScore(at, fold, c.family, n_fit, n_valid, frauds, on_valid[at], on_fit[at])
+                for at, c in enumerate(self.candidates)
+            ]
+
+        return sorted(chain.from_iterable(in_parallel(spark, measure, folds, self.parallel_fits)))
 
     def _split(self, folded: DataFrame, counts: Sequence[Row], fold: int) -> _Split:
         held_out, others = folded.where(f"fold = {fold}"), folded.where(f"fold != {fold}")

@@ -86,6 +86,8 @@ class ChunkTokenizer:
         self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def __call__(self, texts: Texts) -> Encoded:
+        # What the previous texts left behind would otherwise add to the peak of these.
+        pa.default_memory_pool().release_unused()
         chunks = independent_chunks(texts)
         contents, codes = chunks.distinct(first=self._known)
         new = contents[len(self._known) :].view(pa.large_string())

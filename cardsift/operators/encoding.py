@@ -5,12 +5,13 @@ holds every distinct value in one process, and merchants grow with the data, so
 is a table and encoding is a join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.sql_text import quoted, text_literal
@@ -58,11 +59,14 @@ class Dictionaries:
     Attributes:
         table: the stored result of :func:`frequency_codes`.
         broadcast_bytes: how much of one column's dictionary may be sent to every executor.
+        send_once: leave the dictionaries within that size on the executors. It suits a stream of
+            small batches, for each of which a join would read and broadcast them again.
     """
 
     table: DataFrame
     columns: Sequence[str] = CATEGORICALS
     broadcast_bytes: int = BROADCAST_BYTES
+    send_once: bool = False
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str] = CATEGORICALS) -> Self:
@@ -91,10 +95,11 @@ class Dictionaries:
         encoded, codes = df, {}
         for column in self.columns:
             code, unknown = f"{column}_ix", self.unknown_code(column)
-            entries = self.table.where(f"col_name = {text_literal(column)}").selectExpr(
-                "value AS _text", f"code AS {quoted(code)}"
-            )
-            if self._sizes.get(column, _Size()).total_bytes <= self.broadcast_bytes:
+            if self.send_once and self._is_small(column):
+                codes[code] = self._coders[column](F.expr(f"binary({quoted(column)})"))
+                continue
+            entries = self._entries(column).toDF("_text", code)
+            if self._is_small(column):
                 encoded = _join_broadcast(encoded, column, entries)
             else:
                 frequent, covers_all = self._frequent_values(df, column)
@@ -104,6 +109,12 @@ class Dictionaries:
             codes[code] = F.expr(f"coalesce({quoted(code)}, {unknown}D)")
         return encoded.withColumns(codes)
 
+    def _entries(self, column: str) -> DataFrame:
+        return self.table.where(f"col_name = {text_literal(column)}").select("value", "code")
+
+    def _is_small(self, column: str) -> bool:
+        return self._sizes.get(column, _Size()).total_bytes <= self.broadcast_bytes
+
     def _frequent_values(self, df: DataFrame, column: str) -> tuple[DataFrame, bool]:
         """As many of the rows' own values as may be broadcast, and whether that is all of them.
 
@@ -125,6 +136,24 @@ class Dictionaries:
         sizes = self.table.groupBy("col_name").agg(F.count("*"), F.sum(entry))
         return {name: _Size(*size) for name, *size in sizes.collect()}
 
+    @cached_property
+    def _coders(self) -> dict[str, Callable[[Column], Column]]:
+        small = filter(self._is_small, self.columns)
+        return {name: _coder(self._entries(name), self.unknown_code(name)) for name in small}
+
+
+def _coder(entries: DataFrame, unknown: int) -> Callable[[Column], Column]:
+    """Broadcast a small dictionary, and return a function from the bytes of a text to its code."""
+    texts, codes = entries.selectExpr("binary(value)", "code").toArrow().to_pydict().values()
+    sent = entries.sparkSession.sparkContext.broadcast(dict(zip(texts, codes)))
+
+    @F.arrow_udf("double")
+    def code_of(values: pa.Array) -> pa.Array:
+        known, given = sent.value, values.to_numpy(zero_copy_only=False)
+        return pa.array([known.get(text, unknown) for text in given], pa.float64())
+
+    return code_of
+
 
 def _join_broadcast(df: DataFrame, column: str, entries: DataFrame) -> DataFrame:
     return df.join(F.broadcast(entries), F.expr(f"{quoted(column)} = _text"), "left").drop("_text")

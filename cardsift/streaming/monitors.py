@@ -4,6 +4,7 @@ None has a watermark: a row counts however late it arrives.
 """
 
 from abc import abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,8 @@ class FraudMonitor(Monitor):
         self._model_path, self._model = model, None
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        self._model = FraudModel.load(self.spark, self._model_path)
+        model = FraudModel.load(self.spark, self._model_path)
+        self._model = replace(model, dictionaries=replace(model.dictionaries, send_once=True))
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             self._publish(self.count(batch), batch_id)

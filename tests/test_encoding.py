@@ -96,3 +96,15 @@ def test_a_hot_value_crowds_no_task_even_without_adaptive_execution(spark, hot):
     per_task = Counter(placed["task"].to_pylist())
     assert len(per_task) == 16 and max(per_task.values()) < 1.5 * median(per_task.values())
     assert placed.sort_by("row_id")["k_ix"] == small.encode(rows(hot)).toArrow()["k_ix"]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [300, 1 << 20])
+def test_dictionaries_that_are_sent_once_give_the_same_codes(spark, odd_dir, broadcast_bytes):
+    joined, payments = Dictionaries.fit(load(spark, odd_dir, TRAIN)), load(spark, odd_dir, TEST)
+
+    sent = replace(joined, broadcast_bytes=broadcast_bytes, send_once=True)
+
+    assert_same_rows(
+        sent.encode(payments).select("row_id", *CODES),
+        joined.encode(payments).select("row_id", *CODES),
+    )

@@ -21,7 +21,7 @@ from cardsift.streaming import monitors
 from cardsift.streaming.rows import Archive, FeatureFeed, RefreshingScorer, Scorer
 from cardsift.streaming.sinks import AppendedFolder, KeyedTable
 from cardsift.streaming.upserts import CardAlerts, LatestPayments
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.samples import learnable_payments, message, odd_tables, write_rows
 
 
@@ -258,3 +258,19 @@ def test_a_monitor_behind_a_feed_without_usable_rows_shows_zeros(spark, tmp_path
     monitor = monitors.FeatureRowMonitor(spark, str(tmp_path / "monitor"), registry)
 
     assert [row.n for row in monitor.catch_up(feed.output).collect()] == [0] * 4
+
+
+def test_fraud_monitor_does_not_read_its_dictionaries_for_every_batch(spark, tmp_path, registry):
+    plans = []
+
+    class Recording(monitors.FraudMonitor):
+        def report(self, counts, batch_id):
+            plans.append(plan_of(counts))
+            return super().report(counts, batch_id)
+
+    for number in (1, 2):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", [message(number)], SCHEMAS[FEED])
+    counts = Recording(spark, str(tmp_path / "out"), registry).catch_up(str(tmp_path / "inbox"))
+
+    assert sum(row.n for row in counts.collect()) == 2
+    assert ["BroadcastExchange" in plan for plan in plans] == [False, False]

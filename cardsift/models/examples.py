@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.evaluation_order import once
 from cardsift.operators.features import feature_array
 from cardsift.schemas import FEATURES, LABEL, MODEL_FEATURES, ROW_ID, SchemaError
 from cardsift.sources.workspace import checkpoint
@@ -99,7 +100,7 @@ def predict(
         .select(
             *rows.columns,
             F.expr(f"double({LABEL}) AS label"),
-            F.when(is_usable, vector_to_array(F.col("probability"))[1]).alias("score"),
+            once(F.when(is_usable, vector_to_array(F.col("probability"))[1])).alias("score"),
         )
         .withColumn("prediction", F.expr(f"double(score > {DECISION_THRESHOLD}D)"))
     )

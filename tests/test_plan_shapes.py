@@ -4,11 +4,17 @@ import re
 
 import pytest
 
+from cardsift.models.candidates import RIDGE
+from cardsift.models.examples import predict, training_examples
 from cardsift.operators.csv_lines import accepted_transactions, parse_lines
+from cardsift.operators.decisions import confusion_counts
 from cardsift.operators.history import RECENCY, latest_per_key
 from cardsift.plans import evaluation, features, loading, profiling, segments
 from cardsift.plans.tables import CSV_LINES, FEED, load
+from cardsift.schemas import FEATURE_TABLE
+from cardsift.sources.workspace import materialize
 from tests.comparing import plan_of
+from tests.samples import frame, learnable_features
 
 
 def steps(plan, name):
@@ -66,3 +72,12 @@ def test_top_rows_of_a_group_are_cut_before_the_shuffle(spark, data_dir):
         latest_per_key(load(spark, data_dir, FEED), ["trans_num"], RECENCY),
     ):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(df))
+
+
+def test_counting_decisions_scores_each_row_once(spark):
+    rows = materialize(frame(spark, learnable_features(100, seed=1), FEATURE_TABLE), "features")
+    scored = predict(RIDGE.estimator().fit(training_examples(rows)), rows)
+
+    calls = plan_of(confusion_counts(scored)).count("UDF(")
+
+    assert 0 < calls == plan_of(scored.select("score")).count("UDF(")

@@ -51,7 +51,8 @@ def roc_areas(
     rows = df.where(is_binary(label)).selectExpr(*values, f"{quoted(label)} = 1 AS is_fraud")
     ranges, bounds = max(math.ceil(count / range_rows), 1), [[] for _ in scores]
     if ranges > 1:
-        sample = rows.sample(min(ranges * _SAMPLE_PER_RANGE / count, 1.0), seed=0)
+        # Spark applies a filter before it computes the scores, but DataFrame.sample only after.
+        sample = rows.where(F.rand(seed=0) < ranges * _SAMPLE_PER_RANGE / count)
         shares = [at / ranges for at in range(1, ranges)]
         bounds = sample.approxQuantile(names, shares, 0.1 / ranges)
 

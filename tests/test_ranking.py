@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
 from cardsift.models import selection
 from cardsift.models.candidates import CANDIDATES, RIDGE, boosting, forest
@@ -65,3 +66,17 @@ def test_a_search_measures_all_candidates_of_a_fold_together(rows, monkeypatch):
     Search([RIDGE, CANDIDATES[8], forest(1, 1)]).cross_validate(rows)
 
     assert passes == [3, 3]
+
+
+def test_only_a_sample_is_scored_to_find_the_ranges(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted_score(number):
+        scored.add(1)
+        return float(number)
+
+    df = spark.range(6_000).select(F.expr("id DIV 3000 AS label"), counted_score("id").alias("s"))
+
+    assert roc_areas(df, ["s"], 6_000, range_rows=3_000) == [1.0]
+    assert 6_000 < scored.value < 7_000

@@ -11,11 +11,13 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Transformer
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsift.concurrency import in_parallel
+from cardsift.functions.sql_text import double_literal
 from cardsift.models.candidates import CANDIDATES, PARALLEL_FITS, Candidate
 from cardsift.models.examples import (
     TooFewExamples,
@@ -89,12 +91,28 @@ def assign_folds(
 
 def _areas(models: Sequence[Transformer], examples: DataFrame, count: int) -> list[float | None]:
     """Each model's exact ROC area on ``count`` examples, which all score in the same pass."""
-    scored, names = examples.select("features", "label"), []
-    for model in models:
-        names.append(f"margin_{len(names)}")
-        margin = vector_to_array(F.col("rawPrediction"))[1].alias(names[-1])
-        scored = model.transform(scored).select(*scored.columns, margin)
-    return roc_areas(scored, names, count)
+    named = {f"margin_{at}": model for at, model in enumerate(models)}
+    linear = {name: m for name, m in named.items() if isinstance(m, LogisticRegressionModel)}
+    # Unpacking a vector costs far more than a weighted sum, so the linear models share that step.
+    values = (f"coalesce(unpacked[{at}], 0D) AS x_{at}" for at in range(models[0].numFeatures))
+    margins = (f"{_linear_margin(model)} AS {name}" for name, model in linear.items())
+    scored = (
+        examples.withColumn("unpacked", vector_to_array(F.col("features")))
+        .selectExpr("features", "label", *values)
+        .selectExpr("features", "label", *margins)
+    )
+    for name, model in named.items():
+        if name not in linear:
+            margin = vector_to_array(F.col("rawPrediction"))[1].alias(name)
+            scored = model.transform(scored).select(*scored.columns, margin)
+    return roc_areas(scored, list(named), count)
+
+
+def _linear_margin(model: LogisticRegressionModel) -> str:
+    """SQL for a logistic model's log odds of the features ``x_0``, ``x_1`` and so on."""
+    weights = enumerate(model.coefficients.toArray())
+    terms = (f"x_{at} * {double_literal(weight)}" for at, weight in weights if weight)
+    return " + ".join([*terms, double_literal(model.intercept)])
 
 
 @dataclass(frozen=True)

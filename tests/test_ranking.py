@@ -6,12 +6,13 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from cardsift.models import selection
-from cardsift.models.candidates import CANDIDATES, RIDGE, boosting, forest
+from cardsift.models.candidates import CANDIDATES, LOGISTIC_GRID, RIDGE, boosting, forest
 from cardsift.models.examples import training_examples
 from cardsift.models.selection import Search
 from cardsift.operators import ranking
 from cardsift.operators.ranking import roc_areas
 from cardsift.schemas import FEATURE_TABLE
+from tests.comparing import plan_of
 from tests.samples import frame, learnable_features
 
 
@@ -80,3 +81,19 @@ def test_only_a_sample_is_scored_to_find_the_ranges(spark):
 
     assert roc_areas(df, ["s"], 6_000, range_rows=3_000) == [1.0]
     assert 6_000 < scored.value < 7_000
+
+
+def test_logistic_models_unpack_each_example_once_between_them(rows, monkeypatch):
+    examples, plans = training_examples(rows), []
+    models = [candidate.estimator().fit(examples) for candidate in LOGISTIC_GRID[1:6]]
+
+    def recording_areas(df, scores, count):
+        plans.append(plan_of(df))
+        return roc_areas(df, scores, count)
+
+    monkeypatch.setattr(selection, "roc_areas", recording_areas)
+    found = selection._areas(models, examples, 410)
+
+    area = BinaryClassificationEvaluator(numBins=0).evaluate
+    assert found == pytest.approx([area(model.transform(examples)) for model in models], abs=1e-12)
+    assert [plan.count("UDF(") for plan in plans] == [1]

@@ -11,14 +11,27 @@ from cardsift.models.fraud_model import FraudModel
 from cardsift.models.selection import Search, Selection
 from cardsift.operators.encoding import Dictionaries
 from cardsift.operators.features import fit_features
-from cardsift.operators.history import amended_history
+from cardsift.operators.history import PAYMENT_KEY, amended_history
 from cardsift.operators.smote import SEED, smote
-from cardsift.schemas import FEED, MODEL_FEATURES, TRANSACTIONS, conform
+from cardsift.schemas import (
+    CATEGORICALS,
+    FEED,
+    LABEL,
+    MODEL_FEATURES,
+    PAYMENT_TIME,
+    RAW_FEATURES,
+    ROW_ID,
+    TRANSACTIONS,
+    conform,
+)
 from cardsift.sources.tables import write_table
 from cardsift.sources.versions import Versions
 
 logger = logging.getLogger(__name__)
 
+# Amending shuffles and stores the whole history, so names and addresses are left behind first.
+_AMENDED = (ROW_ID, PAYMENT_KEY, PAYMENT_TIME, *RAW_FEATURES, *CATEGORICALS, LABEL)
+
 
 def train_model(payments: DataFrame, registry: str, search: Search = Search()) -> Selection:
     """Prepare and balance the payments, pick the best candidate and publish it as a new version."""
@@ -46,7 +59,8 @@ def refresh_model(
     """
     payments = conform(history, TRANSACTIONS, "the history")
     if feed is not None:
-        payments = amended_history(payments, conform(feed, FEED, "the feed"))
+        messages = conform(feed, FEED, "the feed").select(*_AMENDED, "sent_at")
+        payments = amended_history(payments.select(*_AMENDED), messages)
     dictionaries, rows = fit_features(payments)
     balanced = smote(rows, seed=seed, scaled=scaled)
     examples = training_examples(balanced, features=features, rows_per_task=rows_per_task)

@@ -6,9 +6,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from cardsift.operators.running import running_totals
+from cardsift.operators.running import renumbered, running_totals
 from cardsift.sources.tables import small_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 
 @pytest.mark.parametrize("split", [False, True])
@@ -37,3 +37,13 @@ def test_one_group_is_summed_by_several_tasks(spark, many_partitions):
     right = [count for _, count in per_task.collect()]
     assert sum(right) == 4_000
     assert max(right) < 2_500
+
+
+@pytest.mark.parametrize("size", [0, 1, 1_000])
+def test_renumbered_rows_are_read_without_another_shuffle(spark, many_partitions, size):
+    df = spark.range(size).selectExpr("-7 * id AS number", "id AS place")
+
+    ranked = renumbered(df, "number", ["number"])
+
+    assert_same_rows(ranked, [(size - 1 - place, place) for place in range(size)])
+    assert " Exchange" not in plan_of(ranked)

@@ -28,6 +28,7 @@ from cardsift.models.examples import (
     training_examples,
 )
 from cardsift.models.memory import FitMemory
+from cardsift.models.newton import LogOdds, NewtonLogistic, packed
 from cardsift.operators.profile import class_sizes
 from cardsift.operators.ranking import roc_areas
 from cardsift.operators.smote import SEED, smote
@@ -37,6 +38,9 @@ from cardsift.sources.workspace import checkpoint
 
 _MIN_ROWS_PER_DECK = 1_000
 
+_Model = Transformer | LogOdds
+_Linear = LogisticRegressionModel | LogOdds
+
 
 class _FoldScore(NamedTuple):
     """How one candidate, fitted on ``n_fit`` rows of the other folds, did on one fold."""
@@ -89,12 +93,13 @@ def assign_folds(
     )
 
 
-def _areas(models: Sequence[Transformer], examples: DataFrame, count: int) -> list[float | None]:
+def _areas(models: Sequence[_Model], examples: DataFrame, count: int) -> list[float | None]:
     """Each model's exact ROC area on ``count`` examples, which all score in the same pass."""
     named = {f"margin_{at}": model for at, model in enumerate(models)}
-    linear = {name: m for name, m in named.items() if isinstance(m, LogisticRegressionModel)}
+    linear = {name: m for name, m in named.items() if isinstance(m, _Linear)}
+    width = max((len(model.coefficients) for model in linear.values()), default=0)
     # Unpacking a vector costs far more than a weighted sum, so the linear models share that step.
-    values = (f"coalesce(unpacked[{at}], 0D) AS x_{at}" for at in range(models[0].numFeatures))
+    values = (f"coalesce(unpacked[{at}], 0D) AS x_{at}" for at in range(width))
     margins = (f"{_linear_margin(model)} AS {name}" for name, model in linear.items())
     scored = (
         examples.withColumn("unpacked", vector_to_array(F.col("features")))
@@ -108,7 +113,7 @@ def _areas(models: Sequence[Transformer], examples: DataFrame, count: int) -> li
     return roc_areas(scored, list(named), count)
 
 
-def _linear_margin(model: LogisticRegressionModel) -> str:
+def _linear_margin(model: _Linear) -> str:
     """SQL for a logistic model's log odds of the features ``x_0``, ``x_1`` and so on."""
     weights = enumerate(model.coefficients.toArray())
     terms = (f"x_{at} * {double_literal(weight)}" for at, weight in weights if weight)
@@ -212,15 +217,17 @@ class Search:
             spark, lambda fold: self._split(folded, counts, fold), folds, self.parallel_fits
         )
         numbers, memory = range(len(self.candidates)), FitMemory()
+        logistic = [at for at in numbers if self.candidates[at].family == "logistic"]
 
-        def fit(trial: tuple[int, int]) -> Transformer:
-            number, fold = trial
-            split = splits[fold]
-            return memory.fit(self.candidates[number], split.fit, split.n_fit, self.seed)
+        def fit(trial: tuple[list[int], int]) -> list[tuple[tuple[int, int], _Model]]:
+            group, fold = trial
+            fitted = self._fit([self.candidates[at] for at in group], splits[fold], memory)
+            return [((at, fold), model) for at, model in zip(group, fitted)]
 
         # The trees stand last and take longest, so they start first.
-        trials = list(product(reversed(numbers), folds))
-        models = dict(zip(trials, in_parallel(spark, fit, trials, self.parallel_fits)))
+        groups = [*([at] for at in reversed(numbers) if at not in logistic), logistic]
+        trials = product(filter(None, groups), folds)
+        models = dict(chain.from_iterable(in_parallel(spark, fit, trials, self.parallel_fits)))
 
         def measure(fold: int) -> list[_FoldScore]:
             own = [models[number, fold] for number in numbers]
@@ -234,6 +241,15 @@ class Search:
 
         return sorted(chain.from_iterable(in_parallel(spark, measure, folds, self.parallel_fits)))
 
+    def _fit(self, group: Sequence[Candidate], split: _Split, memory: FitMemory) -> list[_Model]:
+        """Fit candidates of one family. Logistic ones share a single copy of the examples."""
+        if group[0].family != "logistic":
+            return [memory.fit(candidate, split.fit, split.n_fit, self.seed) for candidate in group]
+        spark, needed = split.fit.sparkSession, split.n_fit * group[0].cached_bytes
+        estimators = [NewtonLogistic(c.reg_param, c.elastic_net) for c in group]
+        with memory.room(spark, needed), packed(split.fit, len(self.features)) as examples:
+            return in_parallel(spark, lambda e: e.fit(examples), estimators, self.parallel_fits)
+
     def _split(self, folded: DataFrame, counts: Sequence[Row], fold: int) -> _Split:
         held_out, others = folded.where(f"fold = {fold}"), folded.where(f"fold != {fold}")
         held, left = [0, 0], [0, 0]

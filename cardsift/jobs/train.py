@@ -64,7 +64,7 @@ def refresh_model(
     dictionaries, rows = fit_features(payments)
     balanced = smote(rows, seed=seed, scaled=scaled)
     examples = training_examples(balanced, features=features, rows_per_task=rows_per_task)
-    classifier = candidate.estimator(seed).fit(examples)
+    classifier = candidate.fit(examples, seed=seed)
     with Versions(history.sparkSession, registry).publish() as folder:
         FraudModel(dictionaries, classifier, tuple(features)).save(folder)
     logger.info("saved the refitted %s model to %s", candidate.family, folder)

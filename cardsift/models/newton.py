@@ -17,10 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Estimator
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+
+from cardsift.models.examples import feature_values
 
 _MAX_PASSES = 100
 _MAX_SWEEPS = 1_000
@@ -79,7 +79,7 @@ def packed(examples: DataFrame, width: int) -> Iterator[PackedExamples]:
         ValueError: if a feature or label is null or not finite.
     """
     blocks = (
-        examples.withColumn("unpacked", vector_to_array(F.col("features")))
+        examples.withColumn("unpacked", feature_values())
         .selectExpr(*(f"unpacked[{at}] AS x_{at}" for at in range(width)), "label")
         .mapInArrow(_blocks, "rows int, values binary")
         .rdd.persist(StorageLevel.MEMORY_AND_DISK)

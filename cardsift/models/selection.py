@@ -172,14 +172,15 @@ class Search:
         """
         if self.balance_folds:
             scores = self._fold_scores(self._folded(rows))
-            examples = self._examples(balanced or self._balanced(rows))
+            examples, count = self._examples(balanced or self._balanced(rows)), None
         else:
             examples = self._folded(balanced or self._balanced(rows))
             scores = self._fold_scores(examples)
+            count = scores[0].n_fit + scores[0].n_valid
         by_candidate = list(batched(scores, self.folds))
         means = [fmean(score.auc_roc for score in own) for own in by_candidate]
         winner = self.candidates[means.index(max(means))]
-        classifier = winner.estimator(self.seed).fit(examples)
+        classifier = winner.fit(examples, count, self.seed)
         leaderboard = self._leaderboard(rows.sparkSession, by_candidate, means)
         return Selection(winner, classifier, tuple(self.features), leaderboard)
 
@@ -245,7 +246,7 @@ class Search:
         """Fit candidates of one family. Logistic ones share a single copy of the examples."""
         if group[0].family != "logistic":
             return [memory.fit(candidate, split.fit, split.n_fit, self.seed) for candidate in group]
-        spark, needed = split.fit.sparkSession, split.n_fit * group[0].cached_bytes
+        spark, needed = split.fit.sparkSession, group[0].cached_bytes(split.n_fit)
         estimators = [NewtonLogistic(c.reg_param, c.elastic_net) for c in group]
         with memory.room(spark, needed), packed(split.fit, len(self.features)) as examples:
             return in_parallel(spark, lambda e: e.fit(examples), estimators, self.parallel_fits)

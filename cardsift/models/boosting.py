@@ -2,8 +2,9 @@
 
 Spark ML keeps several objects per example and walks them all for every level of every tree. Here an
 example is a byte per feature in a block of arrays. Bins, loss, steps and split rule are those of
-``GBTClassifier``, and the result is its model class. From the second tree on, Spark ML lets rounding
-errors choose between equally good splits. Here the first is taken, so the models can part there.
+``GBTClassifier``, and the result is its model class. From the second tree on, Spark ML lets
+rounding errors choose between equally good splits. Here the first is taken, so the models can part
+at such a tie.
 """
 
 import json

@@ -243,13 +243,13 @@ class Search:
         return sorted(chain.from_iterable(in_parallel(spark, measure, folds, self.parallel_fits)))
 
     def _fit(self, group: Sequence[Candidate], split: _Split, memory: FitMemory) -> list[_Model]:
-        """Fit candidates of one family. Logistic ones share a single copy of the examples."""
+        """Fit candidates of one family. Logistic ones share one copy and their passes over it."""
         if group[0].family != "logistic":
             return [memory.fit(candidate, split.fit, split.n_fit, self.seed) for candidate in group]
         spark, needed = split.fit.sparkSession, group[0].cached_bytes(split.n_fit)
         estimators = [NewtonLogistic(c.reg_param, c.elastic_net) for c in group]
         with memory.room(spark, needed), packed(split.fit, len(self.features)) as examples:
-            return in_parallel(spark, lambda e: e.fit(examples), estimators, self.parallel_fits)
+            return in_parallel(spark, lambda e: e.fit(examples), estimators, len(estimators))
 
     def _split(self, folded: DataFrame, counts: Sequence[Row], fold: int) -> _Split:
         held_out, others = folded.where(f"fold = {fold}"), folded.where(f"fold != {fold}")

@@ -1,5 +1,7 @@
 """Logistic fits on one packed copy of their examples, on small made-up rows."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -70,3 +72,18 @@ def test_the_logistic_candidates_read_their_fold_once(spark, monkeypatch, balanc
     scores = Search(LOGISTIC_GRID[:3], balance_folds).cross_validate(features).collect()
 
     assert read.value == sum(score.n_fit for score in scores if score.candidate_id == 0)
+
+
+def test_the_whole_grid_runs_together_however_few_copies_may_be_cached(spark, monkeypatch):
+    together, fit = Barrier(len(LOGISTIC_GRID), timeout=30), NewtonLogistic._fit
+
+    def joint_fit(estimator, examples):
+        together.wait()
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(NewtonLogistic, "_fit", joint_fit)
+    features = frame(spark, learnable_features(410, seed=1), FEATURE_TABLE)
+
+    scores = Search(LOGISTIC_GRID, balance_folds=True, parallel_fits=2).cross_validate(features)
+
+    assert scores.count() == 18
